@@ -1,0 +1,31 @@
+"""Join helpers.
+
+``join_dimension`` broadcasts a dimension only after checking that it really
+is small (a bounded ``limit(n + 1).count()``); a dimension over the bound is
+joined by the regular shuffle join, so a grown table never lands whole on
+every executor.  Without a hint, Spark still broadcasts by its own size
+estimate (``spark.sql.autoBroadcastJoinThreshold``) and AQE re-plans at
+runtime from real shuffle sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we broadcast on our own initiative.
+DIMENSION_BROADCAST_ROWS = 100_000
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """True when ``df`` has no more than ``rows`` rows (reads at most rows + 1)."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | object,
+                   how: str = "left", max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact to a dimension, broadcasting the dimension when it is proven small."""
+    side = F.broadcast(dim) if has_at_most(dim, max_rows) else dim
+    return fact.join(side, on=on, how=how)
