@@ -246,8 +246,9 @@ TABLES: dict[str, tuple[tuple[str, ...], str]] = {
 }
 
 
-def with_tables(body: str, *names: str) -> str:
-    """Prepend the named tables (and what they read) as CTEs to one statement."""
+def with_tables(body: str, *names: str, extra: str = "") -> str:
+    """Prepend the named tables (and what they read) as CTEs to one statement;
+    ``extra`` holds further CTE definitions that may read them."""
     order: list[str] = []
 
     def add(n: str) -> None:
@@ -257,9 +258,14 @@ def with_tables(body: str, *names: str) -> str:
             order.append(n)
     for n in names:
         add(n)
-    if not order:
+    ctes = [f"{n} AS ({TABLES[n][1]})" for n in order] + ([extra.strip()] if extra.strip() else [])
+    head = body.lstrip()
+    if head[:5].upper() == "WITH ":
+        ctes.append(head[5:])
+        return "WITH " + ",\n".join(ctes)
+    if not ctes:
         return body
-    return "WITH " + ",\n".join(f"{n} AS ({TABLES[n][1]})" for n in order) + "\n" + body
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 # ------------------------------------------------------ warehouse builds
@@ -279,3 +285,321 @@ BUILD_PLAY_BY_PLAY_SQL = with_tables("SELECT * FROM events_b", "events_b")
 BUILD_ODDS_SNAPSHOTS_SQL = with_tables("SELECT * FROM odds_b", "odds_b")
 BUILD_MAIN_LINES_SQL = with_tables("SELECT * FROM main_lines_b", "main_lines_b")
 BUILD_MARKET_ODDS_SQL = with_tables("SELECT * FROM market_odds_b", "market_odds_b")
+
+
+# ------------------------------------------------------------ team reports
+
+_REGULAR_TG = """team_games_b t JOIN games_b g USING (game_id)
+    WHERE g.season_type = 'Regular' AND g.season_year IS NOT NULL"""
+
+SCORING_BY_SEASON_SQL = with_tables(f"""
+SELECT g.season_year, round(avg(t.pts), 3) AS ppg, count(*) AS team_games
+FROM {_REGULAR_TG}
+GROUP BY g.season_year HAVING count(*) > 100""", "team_games_b", "games_b")
+
+ATTEMPTS_BY_SEASON_SQL = with_tables(f"""
+SELECT g.season_year, round(avg(t.fg3a), 3) AS fg3a_per_game, count(*) AS team_games
+FROM {_REGULAR_TG} AND t.fg3a IS NOT NULL
+GROUP BY g.season_year HAVING count(*) > 100""", "team_games_b", "games_b")
+
+PACE_VS_RATING_SQL = with_tables(f"""
+SELECT a.season_year, a.team_id, c.team_city || ' ' || c.team_name AS team, a.pace,
+       a.off_rating, a.games
+FROM (SELECT g.season_year, t.team_id, round(avg(t.pace), 3) AS pace,
+             round(avg(t.off_rating), 3) AS off_rating, count(*) AS games
+      FROM {_REGULAR_TG} AND t.pace IS NOT NULL AND t.off_rating IS NOT NULL
+      GROUP BY g.season_year, t.team_id HAVING count(*) >= 30) a
+LEFT JOIN team_current_b c USING (team_id)""", "team_games_b", "games_b", "team_current_b")
+
+_TREND_VALUES = {
+    "pace": "t.pace", "off_rating": "t.off_rating", "def_rating": "t.def_rating",
+    "pct_fga_3pt": "CASE WHEN t.fga <> 0 THEN t.fg3a / t.fga END",
+    "pct_fga_2pt": "CASE WHEN t.fga <> 0 THEN (t.fga - t.fg3a) / t.fga END",
+    "pct_pts_3pt": "CASE WHEN t.pts <> 0 THEN 3 * t.fg3m / t.pts END",
+    "pct_pts_ft": "CASE WHEN t.pts <> 0 THEN t.ftm / t.pts END",
+    "pct_pts_2pt": "CASE WHEN t.pts <> 0 THEN 2 * (t.fgm - t.fg3m) / t.pts END",
+}
+SEASON_TRENDS_SQL = with_tables(
+    "SELECT season_year, measure, round(avg(v), 4) AS value, count(v) AS n FROM ("
+    + " UNION ALL ".join(f"SELECT g.season_year, '{m}' AS measure, CAST({e} AS DOUBLE) AS v "
+                         f"FROM {_REGULAR_TG}" for m, e in _TREND_VALUES.items())
+    + ") GROUP BY season_year, measure HAVING count(v) > 100", "team_games_b", "games_b")
+
+SCORING_INFLATION_YOY_SQL = with_tables(f"""
+SELECT season_year, ppg, lag(season_year) OVER w AS prev_season, ppg - lag(ppg) OVER w AS delta,
+       round(CASE WHEN lag(ppg) OVER w <> 0 THEN 100 * (ppg - lag(ppg) OVER w) / lag(ppg) OVER w END, 3)
+       AS pct_change
+FROM (SELECT g.season_year, round(avg(t.pts), 3) AS ppg FROM {_REGULAR_TG} AND t.pts IS NOT NULL
+      GROUP BY g.season_year)
+WINDOW w AS (ORDER BY season_year)""", "team_games_b", "games_b")
+
+TEAM_SEASON_TOTALS_SQL = with_tables("""
+SELECT t.team_id, g.season_year, count(*) AS games, count(*) FILTER (WHERE t.wl = 'W') AS wins,
+       count(*) FILTER (WHERE t.wl = 'L') AS losses, round(avg(t.pts), 3) AS ppg,
+       round(avg(t.off_rating), 3) AS off_rtg, round(avg(t.def_rating), 3) AS def_rtg,
+       round(avg(t.net_rating), 3) AS net_rtg, round(avg(t.pace), 3) AS pace,
+       round(CASE WHEN sum(t.fga) FILTER (WHERE t.fgm IS NOT NULL AND t.fg3m IS NOT NULL AND t.fga IS NOT NULL) <> 0
+             THEN (sum(t.fgm) FILTER (WHERE t.fgm IS NOT NULL AND t.fg3m IS NOT NULL AND t.fga IS NOT NULL)
+                   + 0.5 * sum(t.fg3m) FILTER (WHERE t.fgm IS NOT NULL AND t.fg3m IS NOT NULL AND t.fga IS NOT NULL))
+                  / sum(t.fga) FILTER (WHERE t.fgm IS NOT NULL AND t.fg3m IS NOT NULL AND t.fga IS NOT NULL) END, 4)
+       AS efg
+FROM team_games_b t JOIN games_b g USING (game_id) WHERE g.season_year IS NOT NULL
+GROUP BY t.team_id, g.season_year""", "team_games_b", "games_b")
+
+OFF_RATING_LEADERS_SQL = with_tables(f"""
+SELECT CAST(row_number() OVER (ORDER BY off_rtg DESC NULLS LAST, team ASC NULLS LAST, team_id) AS INTEGER)
+       AS rank, team, off_rtg, games
+FROM (SELECT c.team_city || ' ' || c.team_name AS team, round(a.r, 2) AS off_rtg, a.games, a.team_id
+      FROM (SELECT t.team_id, avg(t.off_rating) AS r, count(*) AS games FROM {_REGULAR_TG}
+            AND g.season_year = '2024-25' GROUP BY t.team_id HAVING count(*) > 30) a
+      JOIN team_current_b c USING (team_id))
+QUALIFY rank <= 15""", "team_games_b", "games_b", "team_current_b")
+
+ROLLING_SEASONS_SQL = with_tables("""
+SELECT team_id, season_year, games, points,
+       round(sum(points) OVER w / sum(games) OVER w, 3) AS rolling_ppg,
+       CAST(count(*) OVER w AS INTEGER) AS seasons_used
+FROM (SELECT t.team_id, g.season_year, count(*) AS games, sum(t.pts) AS points
+      FROM team_games_b t JOIN games_b g USING (game_id)
+      WHERE g.season_year IS NOT NULL AND t.pts IS NOT NULL GROUP BY ALL)
+WINDOW w AS (PARTITION BY team_id ORDER BY season_year ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)""",
+    "team_games_b", "games_b")
+
+COLUMN_COVERAGE_BY_SEASON_SQL = with_tables(
+    "SELECT season_year, column_name, rows, non_null, round(non_null / rows, 4) AS coverage FROM ("
+    + " UNION ALL ".join(
+        f"SELECT g.season_year, '{c}' AS column_name, count(*) AS rows, count(t.{c}) AS non_null "
+        f"FROM team_games_b t LEFT JOIN games_b g USING (game_id) GROUP BY g.season_year"
+        for c in ("pts", "off_rating", "def_rating", "net_rating", "pace", "bench_points"))
+    + " UNION ALL SELECT season_year, 'attendance', count(*), count(attendance) FROM games_b "
+      "GROUP BY season_year)", "team_games_b", "games_b")
+
+COACH_SUMMARY_SQL = with_tables("""
+SELECT t.coach_id, count(*) AS games, count(*) FILTER (WHERE t.wl = 'W') AS wins,
+       count(DISTINCT t.team_id) AS teams, count(DISTINCT g.season_year) AS seasons,
+       round(avg(t.net_rating), 3) AS avg_net_rating
+FROM team_games_b t LEFT JOIN games_b g USING (game_id) WHERE t.coach_id IS NOT NULL
+GROUP BY t.coach_id""", "team_games_b", "games_b")
+
+# The two teams with the most games in the latest season that has decided games.
+_BUSIEST = """
+busy_games AS (SELECT * FROM games_b WHERE home_score IS NOT NULL AND away_score IS NOT NULL
+               AND season_year IS NOT NULL),
+busy_season AS (SELECT max(season_year) AS season FROM busy_games),
+busy_sides AS (SELECT home_team_id AS team_id FROM busy_games, busy_season WHERE season_year = season
+               UNION ALL SELECT away_team_id FROM busy_games, busy_season WHERE season_year = season),
+busy AS (SELECT team_id, row_number() OVER (ORDER BY count(*) DESC, team_id ASC NULLS FIRST) AS pick
+         FROM busy_sides GROUP BY team_id QUALIFY pick <= 2)"""
+
+def _long(src: str, ids: str, stats, places: int = 4) -> str:
+    """Wide -> long: one row per (ids, stat) with the value rounded."""
+    return " UNION ALL ".join(
+        f"SELECT '{st}' AS stat, {ids}, round(CAST({st} AS DOUBLE), {places}) AS value FROM {src}"
+        for st in stats)
+
+
+COMPARE_TEAMS_SQL = with_tables(
+    _long("s", "team_id", ("games", "wins", "ppg", "off_rtg", "def_rtg", "net_rtg", "pace", "fg3a_pg")), "team_games_b", "games_b", extra=_BUSIEST + """,
+s AS (SELECT t.team_id, count(*) AS games, count(*) FILTER (WHERE t.wl = 'W') AS wins,
+             avg(t.pts) AS ppg, avg(t.off_rating) AS off_rtg, avg(t.def_rating) AS def_rtg,
+             avg(t.net_rating) AS net_rtg, avg(t.pace) AS pace, avg(t.fg3a) AS fg3a_pg
+      FROM team_games_b t JOIN games_b g USING (game_id), busy_season
+      WHERE t.team_id IN (SELECT team_id FROM busy) AND g.season_year = busy_season.season
+      GROUP BY t.team_id)""")
+
+
+# ----------------------------------------------------------- period reports
+
+PERIOD_PROFILE_SQL = with_tables("""
+SELECT p.team_id, g.season_year, p.period, count(*) AS games, round(avg(p.pts), 3) AS avg_pts,
+       round(avg(p.fga), 3) AS avg_fga, round(avg(p.fg3m), 3) AS avg_fg3m,
+       round(avg(p.tov), 3) AS avg_tov,
+       round(CASE WHEN sum(p.fga) FILTER (WHERE p.fgm IS NOT NULL AND p.fga IS NOT NULL) <> 0
+             THEN sum(p.fgm) FILTER (WHERE p.fgm IS NOT NULL AND p.fga IS NOT NULL)
+                  / sum(p.fga) FILTER (WHERE p.fgm IS NOT NULL AND p.fga IS NOT NULL) END, 4) AS fg_pct
+FROM team_periods_b p JOIN games_b g USING (game_id)
+WHERE g.season_year IS NOT NULL AND p.period BETWEEN 1 AND 4
+GROUP BY p.team_id, g.season_year, p.period""", "team_periods_b", "games_b")
+
+TEAM_PERIOD_HEATMAP_SQL = with_tables("""
+SELECT g.season_year, c.team_abbrev AS team,
+       coalesce(round(avg(p.pts) FILTER (WHERE p.period = 1), 1), 0.0) AS q1,
+       coalesce(round(avg(p.pts) FILTER (WHERE p.period = 2), 1), 0.0) AS q2,
+       coalesce(round(avg(p.pts) FILTER (WHERE p.period = 3), 1), 0.0) AS q3,
+       coalesce(round(avg(p.pts) FILTER (WHERE p.period = 4), 1), 0.0) AS q4
+FROM team_periods_b p JOIN games_b g USING (game_id) JOIN team_current_b c USING (team_id)
+WHERE g.season_year IS NOT NULL GROUP BY g.season_year, c.team_abbrev""",
+    "team_periods_b", "games_b", "team_current_b")
+
+BEST_PERIOD_TEAMS_SQL = with_tables("""
+SELECT season_year, period, CAST(rank AS INTEGER) AS rank, team, avg_pts, games FROM (
+    SELECT g.season_year, p.period, p.team_id, c.team_city || ' ' || c.team_name AS team,
+           round(avg(p.pts), 3) AS avg_pts, count(*) AS games,
+           row_number() OVER (PARTITION BY g.season_year, p.period ORDER BY round(avg(p.pts), 3)
+               DESC NULLS LAST, c.team_city || ' ' || c.team_name ASC NULLS LAST, p.team_id) AS rank
+    FROM team_periods_b p JOIN games_b g USING (game_id) JOIN team_current_b c USING (team_id)
+    WHERE g.season_year IS NOT NULL AND p.period IN (1, 4)
+    GROUP BY g.season_year, p.period, p.team_id, c.team_city || ' ' || c.team_name
+    HAVING count(*) > 30)
+WHERE rank <= 10""", "team_periods_b", "games_b", "team_current_b")
+
+COMEBACK_WINS_SQL = with_tables("""
+WITH half AS (SELECT game_id, team_id, sum(pts) AS half_pts FROM team_periods_b
+              WHERE period IN (1, 2) GROUP BY game_id, team_id),
+pairs AS (SELECT a.game_id, a.team_id, CAST(a.half_pts - b.half_pts AS INTEGER) AS half_deficit
+          FROM half a JOIN half b ON a.game_id = b.game_id AND a.team_id <> b.team_id
+          WHERE a.game_id IN (SELECT game_id FROM half GROUP BY game_id HAVING count(*) = 2))
+SELECT p.game_id, p.team_id, g.game_date, g.season_year, c.team_abbrev, p.half_deficit,
+       t.pts AS final_pts
+FROM pairs p JOIN team_games_b t ON t.game_id = p.game_id AND t.team_id = p.team_id AND t.wl = 'W'
+LEFT JOIN games_b g ON g.game_id = p.game_id LEFT JOIN team_current_b c ON c.team_id = p.team_id
+WHERE p.half_deficit <= -15""",
+    "team_periods_b", "team_games_b", "games_b", "team_current_b")
+
+GAME_PERIOD_SCORES_SQL = with_tables("""
+SELECT p.game_id, p.team_id, p.period,
+       CASE WHEN p.team_id = g.home_team_id THEN 'home' WHEN p.team_id = g.away_team_id THEN 'away' END
+       AS side, p.pts,
+       CAST(sum(p.pts) OVER (PARTITION BY p.game_id, p.team_id ORDER BY p.period
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cum_pts
+FROM team_periods_b p LEFT JOIN games_b g USING (game_id)""", "team_periods_b", "games_b")
+
+PERIOD_POINTS_QUANTILES_SQL = with_tables("""
+SELECT period, count(*) AS n, CAST(quantile_cont(pts, 0.25) AS DOUBLE) AS p25,
+       CAST(quantile_cont(pts, 0.5) AS DOUBLE) AS p50, CAST(quantile_cont(pts, 0.75) AS DOUBLE) AS p75
+FROM team_periods_b WHERE pts IS NOT NULL GROUP BY period""", "team_periods_b")
+
+
+# --------------------------------------------------------- schedule reports
+
+_SIDES = """(SELECT game_id, home_team_id AS team_id, away_team_id AS opponent_id,
+                    home_score AS team_pts, away_score AS opp_pts, true AS is_home, {cols} FROM {src}
+             UNION ALL
+             SELECT game_id, away_team_id, home_team_id, away_score, home_score, false, {cols}
+             FROM {src})"""
+
+
+def _sides(src: str, cols: str) -> str:
+    return _SIDES.format(src=src, cols=cols)
+
+
+BACK_TO_BACKS_SQL = with_tables(f"""
+SELECT team_id, season_year, count(*) AS games,
+       count(*) FILTER (WHERE b2b) AS back_to_backs
+FROM (SELECT team_id, season_year,
+             date_diff('day', lag(game_date) OVER (PARTITION BY team_id, season_year
+                                                   ORDER BY game_date), game_date) = 1 AS b2b
+      FROM (SELECT DISTINCT team_id, season_year, game_date FROM {_sides(
+          "(SELECT * FROM games_b WHERE game_date IS NOT NULL AND season_year IS NOT NULL)",
+          "game_date, season_year")}))
+GROUP BY team_id, season_year""", "games_b")
+
+_DECIDED = ("(SELECT * FROM games_b WHERE home_score IS NOT NULL AND away_score IS NOT NULL "
+            "AND home_score <> away_score{extra})")
+
+MONTHLY_RECORD_SQL = with_tables(f"""
+SELECT team_id, month, count(*) AS games, count(*) FILTER (WHERE team_pts > opp_pts) AS wins,
+       count(*) FILTER (WHERE team_pts < opp_pts) AS losses,
+       round(count(*) FILTER (WHERE team_pts > opp_pts) / count(*), 4) AS win_pct
+FROM (SELECT *, CAST(date_trunc('month', game_date) AS DATE) AS month FROM {_sides(
+    _DECIDED.format(extra=" AND game_date IS NOT NULL"), "game_date")})
+GROUP BY team_id, month""", "games_b")
+
+TEAM_GAME_LOG_SQL = with_tables(f"""
+SELECT team_id, game_id, game_date, season_year, CASE WHEN is_home THEN 'vs' ELSE '@' END AS venue,
+       opponent_id, team_pts, opp_pts, result,
+       count(*) FILTER (WHERE result = 'W') OVER w AS wins_to_date,
+       count(*) FILTER (WHERE result = 'L') OVER w AS losses_to_date
+FROM (SELECT *, CASE WHEN team_pts > opp_pts THEN 'W' WHEN team_pts < opp_pts THEN 'L' END AS result
+      FROM {_sides("(SELECT * FROM games_b WHERE game_date IS NOT NULL)",
+                   "game_date, season_year, game_datetime_est")})
+WINDOW w AS (PARTITION BY team_id, season_year ORDER BY game_datetime_est ASC NULLS LAST,
+             game_id ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""", "games_b")
+
+SCHEDULE_DENSITY_SQL = with_tables(f"""
+WITH s AS (SELECT season_year, team_id,
+                  CAST(game_date - CAST((dayofweek(game_date) + 6) % 7 AS INTEGER) AS DATE) AS monday
+           FROM {_sides("(SELECT * FROM games_b WHERE game_date IS NOT NULL AND season_year IS NOT NULL)",
+                        "game_date, season_year")}),
+counts AS (SELECT season_year, team_id, monday, count(*) AS games FROM s GROUP BY ALL),
+weeks AS (SELECT season_year, CAST(unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS DATE)
+                 AS monday FROM s GROUP BY season_year),
+teams AS (SELECT DISTINCT season_year, team_id FROM counts)
+SELECT t.season_year, t.team_id, CAST(isoyear(w.monday) AS INTEGER) AS iso_year,
+       CAST(week(w.monday) AS INTEGER) AS week, coalesce(c.games, 0) AS games
+FROM teams t JOIN weeks w USING (season_year)
+LEFT JOIN counts c ON c.season_year = t.season_year AND c.team_id IS NOT DISTINCT FROM t.team_id
+                  AND c.monday = w.monday""", "games_b")
+
+COMMON_OPPONENTS_SQL = with_tables(f"""
+SELECT opponent_id,
+       count(*) FILTER (WHERE team_id = (SELECT team_id FROM busy WHERE pick = 1)) AS a_games,
+       count(*) FILTER (WHERE team_id = (SELECT team_id FROM busy WHERE pick = 1)
+                        AND team_pts > opp_pts) AS a_wins,
+       count(*) FILTER (WHERE team_id = (SELECT team_id FROM busy WHERE pick = 2)) AS b_games,
+       count(*) FILTER (WHERE team_id = (SELECT team_id FROM busy WHERE pick = 2)
+                        AND team_pts > opp_pts) AS b_wins
+FROM {_sides("(SELECT * FROM busy_games WHERE season_year = (SELECT season FROM busy_season))",
+             "season_year")}
+WHERE team_id IN (SELECT team_id FROM busy) AND opponent_id IS NOT NULL
+  AND opponent_id NOT IN (SELECT team_id FROM busy)
+GROUP BY opponent_id HAVING a_games > 0 AND b_games > 0""", "games_b", extra=_BUSIEST)
+
+_LATEST_DAY = "(SELECT max(game_date) AS d FROM games_b)"
+
+ON_THIS_DAY_SQL = with_tables(f"""
+SELECT CAST(row_number() OVER (ORDER BY game_date DESC NULLS LAST, game_id) AS INTEGER) AS rank,
+       game_id, game_date, home_team_id, away_team_id, home_score, away_score, season_year, game_type
+FROM games_b, {_LATEST_DAY} x
+WHERE home_score IS NOT NULL AND month(game_date) = month(x.d) AND day(game_date) = day(x.d)
+QUALIFY rank <= 15""", "games_b")
+
+UPCOMING_GAMES_SQL = with_tables(f"""
+SELECT CAST(row_number() OVER (ORDER BY game_datetime_est, game_id) AS INTEGER) AS rank, game_id,
+       game_datetime_est, season_year, home_team_id, away_team_id, arena_name
+FROM scheduled_b, {_LATEST_DAY} x
+WHERE game_datetime_est >= CAST(x.d AS TIMESTAMP) - INTERVAL 1 DAY
+QUALIFY rank <= 25""", "scheduled_b", "games_b")
+
+GAME_HEADER_SQL = with_tables("""
+SELECT g.game_id, g.game_date, g.season_year, g.season_type,
+       h.team_city || ' ' || h.team_name AS home_team, a.team_city || ' ' || a.team_name AS away_team,
+       g.home_score, g.away_score, g.arena_name, g.attendance, o.officials
+FROM games_b g
+LEFT JOIN team_current_b h ON h.team_id = g.home_team_id
+LEFT JOIN team_current_b a ON a.team_id = g.away_team_id
+LEFT JOIN (SELECT game_id, string_agg(official_name, ', ' ORDER BY official_name) AS officials
+           FROM officials_b GROUP BY game_id) o ON o.game_id = g.game_id""",
+    "games_b", "team_current_b", "officials_b")
+
+LEAGUE_KPIS_SQL = with_tables("""
+SELECT (SELECT count(*) FROM games_b) AS games, (SELECT count(*) FROM players_b) AS players,
+       (SELECT count(*) FROM franchises_b) AS franchises, (SELECT count(*) FROM events_b) AS events,
+       (SELECT max(game_date) FROM games_b) AS latest_game,
+       (SELECT season_year FROM games_b WHERE game_date IS NOT NULL
+        ORDER BY game_date DESC, season_year DESC NULLS LAST LIMIT 1) AS current_season""",
+    "games_b", "players_b", "franchises_b", "events_b")
+
+
+# ------------------------------------------------------------ venue reports
+
+ARENA_GAMES_SQL = with_tables("""
+SELECT a.arena_id, a.arena_name, a.arena_city, a.arena_state, count(g.game_id) AS games,
+       min(g.season_year) AS first_season, max(g.season_year) AS last_season
+FROM arenas_b a LEFT JOIN games_b g ON g.arena_id = a.arena_id
+GROUP BY a.arena_id, a.arena_name, a.arena_city, a.arena_state""", "arenas_b", "games_b")
+
+MULTI_TENANT_ARENAS_SQL = with_tables("""
+SELECT a.arena_name, a.arena_city, count(DISTINCT g.home_team_id) AS distinct_home_teams,
+       count(*) AS games
+FROM arenas_b a JOIN games_b g ON g.arena_id = a.arena_id
+GROUP BY a.arena_name, a.arena_city HAVING count(DISTINCT g.home_team_id) > 1""",
+    "arenas_b", "games_b")
+
+ARENA_ATTENDANCE_SQL = with_tables("""
+SELECT CAST(row_number() OVER (ORDER BY avg_att DESC NULLS LAST, arena_name ASC NULLS LAST)
+            AS INTEGER) AS rank, arena_name, avg_att, games
+FROM (SELECT a.arena_name, round(avg(g.attendance), 1) AS avg_att, count(*) AS games
+      FROM arenas_b a JOIN games_b g ON g.arena_id = a.arena_id WHERE g.attendance > 0
+      GROUP BY a.arena_name HAVING count(*) > 5)
+QUALIFY rank <= 25""", "arenas_b", "games_b")
