@@ -48,9 +48,13 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(F.trim(c) != "", c)
 
 
+# Surrounding white space: ASCII spaces, tabs and line breaks, and the no-break space.
+_EDGE_SPACE = "^[\\s\u00a0]+|[\\s\u00a0]+$"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space (spaces, tabs, line breaks, no-break spaces)."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
 def game_key(c: Column | str) -> Column:

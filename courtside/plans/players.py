@@ -38,8 +38,8 @@ def position_code() -> Column:
 
 def player_bio(players: DataFrame) -> DataFrame:
     """Biography card fields for every player."""
-    name = F.trim(F.concat(F.coalesce(F.col("first_name"), F.lit("")), F.lit(" "),
-                           F.coalesce(F.col("last_name"), F.lit(""))))
+    name = strip_ws(F.concat(F.coalesce(F.col("first_name"), F.lit("")), F.lit(" "),
+                             F.coalesce(F.col("last_name"), F.lit(""))))
     draft = F.when(F.col("draft_year").isNull(), F.lit("Undrafted")).otherwise(F.concat(
         F.col("draft_year").cast("string"), F.lit(" R"),
         F.coalesce(F.col("draft_round").cast("string"), F.lit("?")), F.lit(" #"),

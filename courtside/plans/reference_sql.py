@@ -50,7 +50,7 @@ def _ts(c: str) -> str:
 
 
 def _strip(c: str) -> str:
-    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({c}, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')"
 
 
 def _blank_null(c: str) -> str:
@@ -603,3 +603,158 @@ FROM (SELECT a.arena_name, round(avg(g.attendance), 1) AS avg_att, count(*) AS g
       FROM arenas_b a JOIN games_b g ON g.arena_id = a.arena_id WHERE g.attendance > 0
       GROUP BY a.arena_name HAVING count(*) > 5)
 QUALIFY rank <= 25""", "arenas_b", "games_b")
+
+
+# ----------------------------------------------------------- player reports
+
+_POSITION = ("(CASE WHEN is_guard THEN 'G' ELSE '' END || CASE WHEN is_forward THEN 'F' ELSE '' END "
+             "|| CASE WHEN is_center THEN 'C' ELSE '' END)")
+
+PLAYER_BIO_SQL = with_tables(f"""
+SELECT person_id,
+       CASE WHEN {_strip("coalesce(first_name, '') || ' ' || coalesce(last_name, '')")} = ''
+            THEN '(unknown)'
+            ELSE {_strip("coalesce(first_name, '') || ' ' || coalesce(last_name, '')")} END AS name,
+       {_POSITION} AS position,
+       CASE WHEN draft_year IS NULL THEN 'Undrafted'
+            ELSE CAST(draft_year AS VARCHAR) || ' R' || coalesce(CAST(draft_round AS VARCHAR), '?')
+                 || ' #' || coalesce(CAST(draft_number AS VARCHAR), '?') END AS draft,
+       CAST(from_year AS VARCHAR) || '-' || CAST(to_year AS VARCHAR) AS years,
+       birth_date, country, height_inches, body_weight_lbs
+FROM players_b""", "players_b")
+
+CAREER_BY_SEASON_SQL = with_tables(f"""
+WITH a AS (SELECT p.person_id, g.season_year, count(*) AS gp, sum(p.points) AS pts,
+                  avg(p.points) AS ppg, avg(p.reb) AS rpg, avg(p.assists) AS apg,
+                  avg(p.num_minutes) AS mpg, avg(p.fg_pct) AS fg_pct, avg(p.fg3_pct) AS fg3_pct,
+                  avg(p.ft_pct) AS ft_pct
+           FROM player_games_b p JOIN games_b g USING (game_id) WHERE g.season_year IS NOT NULL
+           GROUP BY p.person_id, g.season_year)
+SELECT person_id, season_year, stat, value FROM ({_long(
+    "a", "person_id, season_year",
+    ("gp", "pts", "ppg", "rpg", "apg", "mpg", "fg_pct", "fg3_pct", "ft_pct"))})""",
+    "player_games_b", "games_b")
+
+CAREER_TOTALS_SQL = with_tables("""
+SELECT p.person_id, count(p.num_minutes) AS gp, coalesce(sum(p.points), 0) AS points,
+       coalesce(sum(p.reb), 0) AS rebounds, coalesce(sum(p.assists), 0) AS assists,
+       coalesce(sum(p.steals), 0) AS steals, coalesce(sum(p.blocks), 0) AS blocks,
+       sum(p.fgm) AS fgm, sum(p.fga) AS fga, sum(p.fg3m) AS fg3m, sum(p.fg3a) AS fg3a,
+       sum(p.ftm) AS ftm, sum(p.fta) AS fta,
+       round(CASE WHEN sum(p.fga) <> 0 THEN sum(p.fgm) / sum(p.fga) END, 4) AS fg_pct,
+       count(DISTINCT g.season_year) AS seasons
+FROM player_games_b p LEFT JOIN games_b g USING (game_id) GROUP BY p.person_id""",
+    "player_games_b", "games_b")
+
+TOP_SINGLE_GAMES_SQL = with_tables("""
+SELECT CAST(row_number() OVER (ORDER BY p.points DESC, p.game_id, p.person_id) AS INTEGER) AS rank,
+       p.person_id, p.game_id, pl.first_name || ' ' || pl.last_name AS player, g.game_date, p.points,
+       CAST(p.fgm AS VARCHAR) || '-' || CAST(p.fga AS VARCHAR) AS fg,
+       CAST(p.fg3m AS VARCHAR) || '-' || CAST(p.fg3a AS VARCHAR) AS fg3,
+       CAST(p.ftm AS VARCHAR) || '-' || CAST(p.fta AS VARCHAR) AS ft
+FROM player_games_b p JOIN players_b pl USING (person_id) LEFT JOIN games_b g USING (game_id)
+WHERE p.points IS NOT NULL QUALIFY rank <= 25""", "player_games_b", "players_b", "games_b")
+
+COMPARE_PLAYERS_SQL = with_tables(f"""
+WITH ids AS (SELECT person_id FROM player_games_b GROUP BY person_id
+             ORDER BY sum(points) DESC NULLS LAST, person_id LIMIT 2),
+a AS (SELECT person_id, avg(points) AS ppg, avg(reb) AS rpg, avg(assists) AS apg,
+             avg(steals) AS spg, avg(blocks) AS bpg, avg(num_minutes) AS mpg, avg(fg_pct) AS fg_pct,
+             avg(fg3_pct) AS fg3_pct, avg(ft_pct) AS ft_pct, count(*) AS gp, sum(points) AS total_pts
+      FROM player_games_b WHERE person_id IN (SELECT person_id FROM ids) GROUP BY person_id)
+SELECT l.stat, l.person_id, pl.first_name || ' ' || pl.last_name AS player, l.value
+FROM ({_long("a", "person_id", ("ppg", "rpg", "apg", "spg", "bpg", "mpg", "fg_pct", "fg3_pct",
+                                "ft_pct", "gp", "total_pts"))}) l
+LEFT JOIN players_b pl USING (person_id)""", "player_games_b", "players_b")
+
+CAREER_MILESTONES_SQL = with_tables("""
+WITH r AS (SELECT p.person_id, p.game_id, g.game_date,
+                  CAST(sum(coalesce(p.points, 0)) OVER w AS BIGINT) AS running_points,
+                  row_number() OVER w AS seq,
+                  ((coalesce(p.points, 0) >= 10)::INT + (coalesce(p.reb, 0) >= 10)::INT
+                   + (coalesce(p.assists, 0) >= 10)::INT + (coalesce(p.steals, 0) >= 10)::INT
+                   + (coalesce(p.blocks, 0) >= 10)::INT) >= 3 AS td
+           FROM player_games_b p JOIN games_b g USING (game_id)
+           WINDOW w AS (PARTITION BY p.person_id ORDER BY g.game_date ASC NULLS LAST, p.game_id
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+m AS (SELECT person_id, 'points_' || CAST(t AS VARCHAR) AS milestone, game_id, game_date, running_points, seq
+      FROM r, (VALUES (10000), (20000), (30000)) v(t) WHERE running_points >= t
+      UNION ALL
+      SELECT person_id, 'triple_double', game_id, game_date, running_points, seq FROM r WHERE td)
+SELECT person_id, milestone, game_id, game_date, running_points FROM m
+QUALIFY row_number() OVER (PARTITION BY person_id, milestone ORDER BY seq) = 1""",
+    "player_games_b", "games_b")
+
+_SEASON_POINTS = """player_games_b p JOIN games_b g USING (game_id)
+    WHERE g.season_year IS NOT NULL AND p.points IS NOT NULL"""
+
+PLAYER_VS_POSITION_SQL = with_tables(f"""
+WITH per AS (SELECT p.person_id, g.season_year, {_POSITION.replace('is_', 'pl.is_')} AS position,
+                    avg(p.points) AS ppg, count(*) AS gp
+             FROM {_SEASON_POINTS.replace('USING (game_id)', 'USING (game_id) JOIN players_b pl USING (person_id)')}
+             GROUP BY ALL),
+pos AS (SELECT position, season_year, avg(ppg) AS pos_avg FROM per GROUP BY ALL)
+SELECT person_id, season_year, position, gp, round(ppg, 3) AS ppg, round(pos_avg, 3) AS pos_avg,
+       round(ppg - pos_avg, 3) AS diff
+FROM per JOIN pos USING (position, season_year)""", "player_games_b", "games_b", "players_b")
+
+ERA_RELATIVE_SQL = with_tables(f"""
+WITH per AS (SELECT p.person_id, g.season_year, avg(p.points) AS ppg FROM {_SEASON_POINTS} GROUP BY ALL),
+lg AS (SELECT g.season_year, avg(p.points) AS league FROM {_SEASON_POINTS} GROUP BY ALL)
+SELECT person_id, season_year,
+       CAST(dense_rank() OVER (PARTITION BY person_id ORDER BY season_year) AS INTEGER) AS career_year,
+       round(ppg, 3) AS ppg, round(league, 3) AS league_ppg,
+       round(CASE WHEN league <> 0 THEN ppg / league END, 4) AS ratio
+FROM per JOIN lg USING (season_year)""", "player_games_b", "games_b")
+
+TEAMMATE_PAIRS_SQL = with_tables("""
+WITH a AS (SELECT DISTINCT game_id, team_id, person_id FROM player_games_b WHERE num_minutes IS NOT NULL)
+SELECT x.person_id AS person_a, y.person_id AS person_b, count(DISTINCT x.game_id) AS games,
+       min(x.game_id) AS first_game, max(x.game_id) AS last_game
+FROM a x JOIN a y ON x.game_id = y.game_id AND x.team_id = y.team_id AND x.person_id < y.person_id
+GROUP BY x.person_id, y.person_id HAVING count(DISTINCT x.game_id) >= 1""", "player_games_b")
+
+SEASON_RANKS_SQL = with_tables("""
+SELECT season_year, person_id, points, games,
+       CAST(rank() OVER (PARTITION BY season_year ORDER BY points DESC) AS INTEGER) AS pts_rank
+FROM (SELECT g.season_year, p.person_id, sum(p.points) AS points, count(p.points) AS games
+      FROM player_games_b p JOIN games_b g USING (game_id) WHERE g.season_year IS NOT NULL
+      GROUP BY ALL HAVING count(p.points) >= 1)""", "player_games_b", "games_b")
+
+APPROX_ACTIVE_PLAYERS_SQL = with_tables("""
+SELECT g.season_year, count(DISTINCT p.person_id) AS players_approx, count(*) AS rows
+FROM player_games_b p JOIN games_b g USING (game_id)
+WHERE g.season_year IS NOT NULL AND p.num_minutes IS NOT NULL GROUP BY g.season_year""",
+    "player_games_b", "games_b")
+
+TEAM_CONTRIBUTIONS_SQL = with_tables("""
+WITH per AS (SELECT p.team_id, g.season_year, p.person_id, pl.first_name || ' ' || pl.last_name AS player,
+                    sum(p.points) AS pts, round(sum(p.num_minutes), 2) AS minutes, count(*) AS gp
+             FROM player_games_b p JOIN games_b g USING (game_id) JOIN players_b pl USING (person_id)
+             WHERE g.season_year IS NOT NULL GROUP BY ALL HAVING sum(p.points) > 0)
+SELECT team_id, season_year, person_id, player, pts, minutes, gp,
+       round(pts / sum(pts) OVER (PARTITION BY team_id, season_year), 4) AS share
+FROM per""", "player_games_b", "games_b", "players_b")
+
+PLAYER_BOX_BY_GAME_SQL = with_tables("""
+SELECT p.game_id, p.person_id, p.team_id,
+       CASE WHEN p.is_home THEN 'home' WHEN NOT p.is_home THEN 'away' END AS side,
+       pl.first_name || ' ' || pl.last_name AS player,
+       CAST(row_number() OVER (PARTITION BY p.game_id, p.team_id ORDER BY p.starting_position IS NULL,
+            p.num_minutes DESC NULLS LAST, p.person_id) AS INTEGER) AS line_order,
+       p.num_minutes, p.points, p.reb, p.assists, p.plus_minus
+FROM player_games_b p LEFT JOIN players_b pl USING (person_id)""", "player_games_b", "players_b")
+
+IRON_MAN_SHARE_SQL = with_tables("""
+SELECT season_year, round(count(*) FILTER (WHERE gp >= 75) / count(*), 4) AS pct_75plus,
+       count(*) AS players
+FROM (SELECT g.season_year, p.person_id, count(*) AS gp
+      FROM player_games_b p JOIN games_b g USING (game_id)
+      WHERE g.season_type = 'Regular' AND g.season_year IS NOT NULL GROUP BY ALL)
+GROUP BY season_year HAVING count(*) > 100""", "player_games_b", "games_b")
+
+DUPLICATE_PLAYER_NAMES_SQL = f"""
+SELECT name_key, count(DISTINCT person_id) AS persons, list_sort(list(DISTINCT person_id)) AS person_ids
+FROM (SELECT lower({_strip("regexp_replace(first_name || ' ' || last_name, '\\s+', ' ', 'g')")})
+             AS name_key, person_id FROM players)
+WHERE name_key IS NOT NULL GROUP BY name_key HAVING count(DISTINCT person_id) >= 2"""
