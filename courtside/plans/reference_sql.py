@@ -918,3 +918,204 @@ FROM events_b e JOIN players_b p USING (person_id), who
 WHERE e.shot_value = 3 AND e.is_field_goal AND p.first_name = who.first_name
   AND p.last_name = who.last_name
 GROUP BY e.shot_result""", "events_b", "players_b")
+
+
+# ------------------------------------------------------------- odds reports
+
+_CLOSE = """(SELECT * FROM {src} WHERE NOT is_open AND snapshot_date IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY snapshot_date DESC,
+                last_fetched DESC NULLS LAST, odds_date DESC) = 1)"""
+
+ODDS_MARGIN_FIT_SQL = with_tables("""
+SELECT season_year, count(*) AS games, round(regr_slope(y, x), 6) AS slope,
+       round(regr_intercept(y, x), 6) AS intercept, round(corr(x, y), 6) AS r
+FROM (SELECT g.season_year, 1 / o.decimal_home AS x, g.home_score - g.away_score AS y
+      FROM odds_b o JOIN games_b g USING (game_id)
+      WHERE o.is_open AND o.decimal_home > 1 AND g.home_score IS NOT NULL
+        AND g.away_score IS NOT NULL AND g.season_year IS NOT NULL)
+GROUP BY season_year HAVING count(*) >= 2 AND min(x) <> max(x)""", "odds_b", "games_b")
+
+MAIN_LINE_RESOLUTION_SQL = with_tables("""
+SELECT is_preseason, count(*) AS total, count(team1_id) AS team1_resolved,
+       count(team2_id) AS team2_resolved,
+       count(*) FILTER (WHERE team1_id IS NOT NULL AND team2_id IS NOT NULL) AS both_resolved,
+       round(count(*) FILTER (WHERE team1_id IS NOT NULL AND team2_id IS NOT NULL) / count(*), 4)
+       AS resolved_share
+FROM main_lines_b GROUP BY is_preseason""", "main_lines_b")
+
+MARKET_DIVERSITY_SQL = with_tables("""
+SELECT CAST(row_number() OVER (ORDER BY distinct_markets DESC, total_quotes DESC, matchup ASC NULLS LAST)
+            AS INTEGER) AS rank, matchup, distinct_markets, total_quotes, first_seen, last_seen
+FROM (SELECT matchup, count(DISTINCT market) AS distinct_markets, count(*) AS total_quotes,
+             min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen
+      FROM market_odds_b GROUP BY matchup)
+QUALIFY rank <= 25""", "market_odds_b")
+
+MARKET_FREQUENCY_SQL = with_tables("""
+SELECT CAST(row_number() OVER (ORDER BY quotes DESC, market ASC NULLS LAST) AS INTEGER) AS rank,
+       market, quotes
+FROM (SELECT market, count(*) AS quotes FROM market_odds_b GROUP BY market)
+QUALIFY rank <= 30""", "market_odds_b")
+
+ODDS_COVERAGE_BY_SEASON_SQL = with_tables("""
+SELECT c.season_year, c.games_with_open_line, t.games_in_season,
+       round(c.games_with_open_line / t.games_in_season, 4) AS coverage
+FROM (SELECT g.season_year, count(DISTINCT o.game_id) AS games_with_open_line
+      FROM odds_b o JOIN games_b g USING (game_id) WHERE o.is_open GROUP BY g.season_year) c
+LEFT JOIN (SELECT season_year, count(*) AS games_in_season FROM games_b GROUP BY season_year) t
+       ON t.season_year IS NOT DISTINCT FROM c.season_year""", "odds_b", "games_b")
+
+CLOSING_LINE_VALUE_SQL = with_tables(f"""
+WITH u AS (SELECT * FROM odds_b WHERE decimal_home > 1),
+r AS (SELECT o.game_id, g.season_year, 1 / o.decimal_home AS op, 1 / c.decimal_home AS cp
+      FROM u o JOIN {_CLOSE.format(src='u')} c USING (game_id) JOIN games_b g USING (game_id)
+      WHERE o.is_open)
+SELECT game_id, season_year, round(op, 6) AS open_p, round(cp, 6) AS close_p, round(cp - op, 6) AS clv,
+       round((rank() OVER (PARTITION BY season_year ORDER BY cp - op) - 1)
+             / count(*) OVER (PARTITION BY season_year), 4) AS clv_pct_rank
+FROM r""", "odds_b", "games_b")
+
+LINE_MOVEMENT_SQL = with_tables("""
+WITH r AS (SELECT game_id, decimal_home,
+                  row_number() OVER w AS seq,
+                  decimal_home <> lag(decimal_home) OVER w AS moved
+           FROM odds_b WHERE decimal_home IS NOT NULL
+           WINDOW w AS (PARTITION BY game_id ORDER BY is_open DESC, snapshot_date ASC NULLS LAST,
+                        last_fetched ASC NULLS FIRST, odds_date ASC NULLS LAST))
+SELECT game_id, count(*) AS snapshots, round(arg_min(decimal_home, seq), 6) AS first_home,
+       round(arg_max(decimal_home, seq), 6) AS last_home,
+       round(arg_max(decimal_home, seq) - arg_min(decimal_home, seq), 6) AS delta,
+       count(*) FILTER (WHERE moved) AS moves
+FROM r GROUP BY game_id""", "odds_b")
+
+HOME_DOG_ROI_SQL = with_tables(f"""
+SELECT g.season_year, count(*) AS bets, count(*) FILTER (WHERE g.home_score > g.away_score) AS wins,
+       round(sum(CASE WHEN g.home_score > g.away_score THEN c.decimal_home - 1 ELSE -1 END), 4) AS profit,
+       round(sum(CASE WHEN g.home_score > g.away_score THEN c.decimal_home - 1 ELSE -1 END) / count(*), 4)
+       AS roi
+FROM {_CLOSE.format(src='odds_b')} c JOIN games_b g USING (game_id)
+WHERE c.decimal_home > 1 AND c.decimal_away > 1 AND c.decimal_home > c.decimal_away
+  AND c.decimal_home - c.decimal_away > 0
+  AND g.home_score IS NOT NULL AND g.away_score IS NOT NULL AND g.home_score <> g.away_score
+GROUP BY g.season_year""", "odds_b", "games_b")
+
+_OPEN_RESULTS = """(SELECT o.game_id, o.decimal_home, o.decimal_away, g.season_year, g.game_date,
+                          g.home_team_id, g.away_team_id, g.home_score, g.away_score
+                   FROM odds_b o JOIN games_b g USING (game_id)
+                   WHERE o.is_open AND o.decimal_home > 1 AND o.decimal_away > 1
+                     AND g.home_score IS NOT NULL AND g.away_score IS NOT NULL
+                     AND g.home_score <> g.away_score AND g.season_year IS NOT NULL)"""
+
+FAVOURITE_RECORD_SQL = with_tables(f"""
+SELECT season_year, count(*) AS games,
+       count(*) FILTER (WHERE (decimal_home < decimal_away) = (home_score > away_score)) AS favourite_wins,
+       round(count(*) FILTER (WHERE (decimal_home < decimal_away) = (home_score > away_score)) / count(*), 4)
+       AS favourite_win_pct,
+       count(*) FILTER (WHERE decimal_home < decimal_away) AS home_favourite_games
+FROM {_OPEN_RESULTS} WHERE decimal_home <> decimal_away GROUP BY season_year""", "odds_b", "games_b")
+
+BIGGEST_UPSETS_SQL = with_tables(f"""
+SELECT CAST(row_number() OVER (ORDER BY winner_odds DESC, game_id) AS INTEGER) AS rank, *
+FROM (SELECT game_id, season_year, game_date,
+             CASE WHEN home_score > away_score THEN home_team_id ELSE away_team_id END AS winner_id,
+             CASE WHEN home_score > away_score THEN decimal_home ELSE decimal_away END AS winner_odds,
+             CASE WHEN home_score > away_score THEN decimal_away ELSE decimal_home END AS loser_odds,
+             CAST(abs(home_score - away_score) AS INTEGER) AS margin
+      FROM {_OPEN_RESULTS})
+WHERE winner_odds > loser_odds QUALIFY rank <= 25""", "odds_b", "games_b")
+
+
+# -------------------------------------------------------- officials reports
+
+OFFICIAL_GAME_COUNTS_SQL = with_tables("""
+SELECT CAST(row_number() OVER (ORDER BY games DESC, official_name) AS INTEGER) AS rank, official_name, games
+FROM (SELECT official_name, count(*) AS games FROM officials_b GROUP BY official_name)
+QUALIFY rank <= 25""", "officials_b")
+
+OFFICIAL_PACE_SQL = with_tables("""
+SELECT o.official_name, round(avg(t.pace), 3) AS avg_pace, round(avg(t.pf), 3) AS avg_pf,
+       count(DISTINCT o.game_id) AS games
+FROM officials_b o JOIN team_games_b t USING (game_id) WHERE t.pace IS NOT NULL
+GROUP BY o.official_name HAVING count(DISTINCT o.game_id) >= 25""", "officials_b", "team_games_b")
+
+COMMON_CREWS_SQL = with_tables("""
+SELECT CAST(row_number() OVER (ORDER BY games DESC, crew) AS INTEGER) AS rank, crew, games
+FROM (SELECT crew, count(*) AS games FROM (
+          SELECT game_id, string_agg(official_name, ' / ' ORDER BY official_name) AS crew
+          FROM officials_b GROUP BY game_id HAVING count(*) = 3) GROUP BY crew)
+QUALIFY rank <= 15""", "officials_b")
+
+OFFICIAL_TEAM_AFFINITY_SQL = with_tables(f"""
+WITH s AS (SELECT game_id, team_id, team_pts > opp_pts AS win FROM {_sides(
+    _DECIDED.format(extra=""), "season_year")}),
+rate AS (SELECT team_id, avg(CASE WHEN win THEN 1.0 ELSE 0.0 END) AS rate FROM s GROUP BY team_id),
+p AS (SELECT o.official_name, s.team_id, count(*) AS games, count(*) FILTER (WHERE s.win) AS wins
+      FROM officials_b o JOIN s USING (game_id) GROUP BY ALL HAVING count(*) >= 10)
+SELECT official_name, p.team_id, games, wins, round(wins / games, 4) AS observed,
+       round(rate, 4) AS team_rate, round(CASE WHEN rate <> 0 THEN (wins / games) / rate END, 4) AS lift
+FROM p JOIN rate ON rate.team_id = p.team_id""", "games_b", "officials_b")
+
+
+# ----------------------------------------------------------- quality reports
+
+def _orphans(rule: str, child: str, key: str, parent: str, pkey: str) -> str:
+    return f"""SELECT '{rule}' AS rule, count(*) AS child_rows,
+       count(*) FILTER (WHERE c.{key} IS NULL) AS null_keys,
+       count(*) FILTER (WHERE c.{key} IS NOT NULL AND c.{key} NOT IN
+                        (SELECT {pkey} FROM {parent} WHERE {pkey} IS NOT NULL)) AS orphans
+FROM {child} c"""
+
+
+INTEGRITY_REPORT_SQL = with_tables(
+    "SELECT rule, child_rows, null_keys, orphans, round(CASE WHEN child_rows > 0 "
+    "THEN 100.0 * orphans / child_rows ELSE 0 END, 3) AS orphan_pct FROM ("
+    + " UNION ALL ".join([
+        _orphans("event_game", "events_b", "game_id", "games_b", "game_id"),
+        _orphans("player_game_game", "player_games_b", "game_id", "games_b", "game_id"),
+        _orphans("player_game_person", "player_games_b", "person_id", "players_b", "person_id"),
+        _orphans("team_game_game", "team_games_b", "game_id", "games_b", "game_id")]) + ")",
+    "events_b", "player_games_b", "team_games_b", "games_b", "players_b")
+
+_DAMAGED = "(contains({c}, 'Ã') OR contains({c}, 'Â') OR contains({c}, 'â€') OR contains({c}, chr(160)))"
+
+MOJIBAKE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS rows_scanned, "
+    f"count(*) FILTER (WHERE {_DAMAGED.format(c=c)}) AS damaged, "
+    f"min({c}) FILTER (WHERE {_DAMAGED.format(c=c)}) AS example FROM {t}"
+    for t, c in (("players", "first_name"), ("players", "last_name"), ("players", "school"),
+                 ("franchises", "team_city"), ("franchises", "team_name"),
+                 ("games", "arena_name"), ("games", "officials")))
+
+SOURCE_COVERAGE_SQL = "WITH " + ", ".join(
+    f"k_{t} AS (SELECT DISTINCT {_key('game_id')} AS k FROM {t} WHERE NOT {_overlong('game_id')})"
+    for t in ("games", "team_box", "player_box", "play_by_play", "game_odds")) + " " + " UNION ALL ".join(
+    f"SELECT 'games' AS left_table, '{t}' AS right_table, "
+    f"(SELECT count(*) FROM k_games WHERE k IN (SELECT k FROM k_{t})) AS both, "
+    f"(SELECT count(*) FROM k_games WHERE k NOT IN (SELECT k FROM k_{t})) AS only_left, "
+    f"(SELECT count(*) FROM k_{t} WHERE k NOT IN (SELECT k FROM k_games)) AS only_right"
+    for t in ("team_box", "player_box", "play_by_play", "game_odds"))
+
+
+# -------------------------------------------------------------- chat reports
+
+CHAT_HISTORY_CONTEXT_SQL = """
+SELECT conv_id, turn, role,
+       array_to_string(list('[' || coalesce(role, 'unknown') || ': "' || substr(coalesce(text, ''), 1, 200)
+                            || '"]') OVER (PARTITION BY conv_id ORDER BY turn ASC NULLS FIRST,
+                                           role ASC NULLS FIRST, text ASC NULLS FIRST
+                                           ROWS BETWEEN 5 PRECEDING AND CURRENT ROW), chr(10)) AS context
+FROM conversations WHERE turn IS NOT NULL"""
+
+_DENY = ("CREATE", "DROP", "ALTER", "INSERT", "UPDATE", "DELETE", "TRUNCATE", "REPLACE", "GRANT",
+         "REVOKE", "EXEC", "EXECUTE", "LOAD", "IMPORT", "ATTACH", "DETACH")
+
+TEXT_POLICY_SCAN_SQL = f"""
+WITH r AS (SELECT conv_id, turn, upper({_strip('text')}) LIKE 'SELECT%' AS starts_select,
+                  list_sort(list_filter([{', '.join(repr(w) for w in _DENY)}],
+                      lambda w: regexp_matches(text, '(?i)(^|[^\\p{{L}}\\p{{N}}_])' || w || '([^\\p{{L}}\\p{{N}}_]|$)')))
+                  AS words
+           FROM conversations WHERE text IS NOT NULL)
+SELECT conv_id, turn, starts_select,
+       CASE WHEN len(words) > 0 THEN array_to_string(words, ', ') END AS hits,
+       starts_select AND len(words) = 0 AS safe
+FROM r"""
