@@ -1119,3 +1119,69 @@ SELECT conv_id, turn, starts_select,
        CASE WHEN len(words) > 0 THEN array_to_string(words, ', ') END AS hits,
        starts_select AND len(words) = 0 AS safe
 FROM r"""
+
+_ERROR_RULES = (
+    ("syntax_error", "\\bsyntax\\s+error\\b|\\bparser\\s+error\\b"),
+    ("missing_column", "\\bcolumn\\b.*\\b(not found|does not exist|not exist)\\b"),
+    ("missing_table", "\\btable\\b.*\\b(not found|does not exist|not exist)\\b"),
+    ("type_mismatch", "\\b(type mismatch|cannot be cast|conversion failed|invalid type)\\b"),
+    ("permission", "\\b(permission|not authorized|not allowed|access denied)\\b"),
+)
+
+CHAT_ERROR_LABELS_SQL = (
+    "WITH l AS (SELECT CASE WHEN text IS NULL OR text = '' THEN 'unknown' "
+    + " ".join(f"WHEN regexp_matches(lower(text), '(?s){p}') THEN '{n}'" for n, p in _ERROR_RULES)
+    + " ELSE 'unknown' END AS label FROM conversations) "
+    "SELECT n.label, count(l.label) AS messages FROM (VALUES "
+    + ", ".join(f"('{n}')" for n, _ in _ERROR_RULES) + ", ('unknown')) n(label) "
+    "LEFT JOIN l ON l.label = n.label GROUP BY n.label")
+
+STREAM_HOURLY_ACTION_COUNTS_SQL = with_tables("""
+SELECT date_trunc('hour', time_actual) AS window_start,
+       date_trunc('hour', time_actual) + INTERVAL 1 HOUR AS window_end, action_type,
+       count(*) AS events
+FROM (SELECT DISTINCT game_id, action_number, action_type, time_actual FROM events_b
+      WHERE time_actual IS NOT NULL)
+GROUP BY ALL""", "events_b")
+
+BUILD_WAREHOUSE_SQL = with_tables(" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {cte}" for name, cte in (
+        ("build_players", "players_b"), ("build_franchises", "franchises_b"),
+        ("team_current", "team_current_b"), ("build_arenas", "arenas_b"), ("build_dates", "dates_b"),
+        ("build_games", "games_b"), ("build_game_officials", "officials_b"),
+        ("build_scheduled_games", "scheduled_b"), ("build_team_game_stats", "team_games_b"),
+        ("build_team_game_periods", "team_periods_b"), ("build_player_game_stats", "player_games_b"),
+        ("build_play_by_play", "events_b"), ("build_odds_snapshots", "odds_b"),
+        ("build_main_lines", "main_lines_b"), ("build_market_odds", "market_odds_b"))),
+    "players_b", "franchises_b", "team_current_b", "arenas_b", "dates_b", "games_b", "officials_b",
+    "scheduled_b", "team_games_b", "team_periods_b", "player_games_b", "events_b", "odds_b",
+    "main_lines_b", "market_odds_b")
+
+_NOT_WORD = "[^\\p{L}\\p{N}_]"
+_RE_QUOTE = "regexp_replace({c}, '([.^$*+?()\\[\\]{{}}|\\\\-])', '\\\\\\1', 'g')"
+
+MESSAGE_ENTITY_TAGS_SQL = with_tables(f"""
+WITH m AS (SELECT conv_id, turn, text, lower(text) AS lc FROM conversations WHERE text IS NOT NULL),
+ph AS (SELECT 'player' AS entity_type, person_id AS entity_id,
+              {_strip("regexp_replace(first_name || ' ' || last_name, '\\s+', ' ', 'g')")} AS entity
+       FROM players_b),
+dict AS (SELECT entity_type, entity_id, entity, lower(entity) AS phrase FROM ph WHERE entity IS NOT NULL
+         UNION ALL SELECT 'team', team_id, team_city || ' ' || team_name, lower(team_name) FROM team_current_b
+         UNION ALL SELECT 'team', team_id, team_city || ' ' || team_name, lower(team_city || ' ' || team_name)
+                   FROM team_current_b),
+cand AS MATERIALIZED (SELECT m.conv_id, m.turn, m.lc, d.entity_type, d.entity_id, d.entity, d.phrase
+                      FROM m, dict d
+                      WHERE d.phrase IS NOT NULL AND trim(d.phrase) <> '' AND contains(m.lc, d.phrase)),
+named AS (SELECT conv_id, turn, entity_type, entity_id, entity FROM cand
+          WHERE regexp_matches(lc, '(^|{_NOT_WORD})' || {_RE_QUOTE.format(c="phrase")} || '({_NOT_WORD}|$)')),
+acand AS MATERIALIZED (SELECT m.conv_id, m.turn, m.text, t.team_id, t.team_city || ' ' || t.team_name AS entity,
+                              t.team_abbrev
+                       FROM m, team_current_b t
+                       WHERE t.team_abbrev IS NOT NULL AND t.team_abbrev <> '' AND contains(m.text, t.team_abbrev)),
+abbr AS (SELECT conv_id, turn, 'team' AS entity_type, team_id AS entity_id, entity FROM acand
+         WHERE regexp_matches(text, '(^|{_NOT_WORD})' || {_RE_QUOTE.format(c="team_abbrev")} || '({_NOT_WORD}|$)')),
+seasons AS (SELECT conv_id, turn, 'season' AS entity_type, CAST(NULL AS BIGINT) AS entity_id,
+                   unnest(regexp_extract_all(text, '(^|{_NOT_WORD})(\\d{{4}}-\\d{{2}})({_NOT_WORD}|$)', 2)) AS entity
+            FROM m)
+SELECT DISTINCT * FROM (SELECT * FROM named UNION ALL SELECT * FROM abbr UNION ALL SELECT * FROM seasons)""",
+    "players_b", "team_current_b")
