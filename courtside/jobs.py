@@ -109,7 +109,8 @@ def build_warehouse(spark, source_dir):
 
 def integrity_report(spark, source_dir):
     t = Tables(spark, source_dir)
-    return quality.integrity_report(t.events, t.player_games, t.team_games, t.games, t.players)
+    return quality.integrity_report(t.events_for(), t.player_games, t.team_games, t.games,
+                                    t.players)
 
 
 # --------------------------------------------------------------- streaming
@@ -172,7 +173,7 @@ def game_header(spark, source_dir):
 
 def league_kpis(spark, source_dir):
     t = Tables(spark, source_dir)
-    return schedule.league_kpis(t.games, t.players, t.franchises, t.events)
+    return schedule.league_kpis(t.games, t.players, t.franchises, t.events_for())
 
 
 def back_to_backs(spark, source_dir):
@@ -423,33 +424,37 @@ def iron_man_share(spark, source_dir):
 # ------------------------------------------------------------------- events
 
 def action_distribution(spark, source_dir):
-    return events.action_distribution(Tables(spark, source_dir).events)
+    return events.action_distribution(Tables(spark, source_dir).events_for("action_type"))
 
 
 def margin_timeline(spark, source_dir):
-    return events.margin_timeline(Tables(spark, source_dir).events)
+    return events.margin_timeline(Tables(spark, source_dir).events_for(
+        "period", "seconds_elapsed", "score_home", "score_away"))
 
 
 def scoring_runs(spark, source_dir):
-    return events.scoring_runs(Tables(spark, source_dir).events)
+    return events.scoring_runs(Tables(spark, source_dir).events_for("score_home", "score_away"))
 
 
 def empirical_win_probability(spark, source_dir):
     t = Tables(spark, source_dir)
-    return events.empirical_win_probability(t.events, t.games)
+    return events.empirical_win_probability(
+        t.events_for("score_home", "score_away", "seconds_elapsed"), t.games)
 
 
 def clutch_events(spark, source_dir):
-    return events.clutch_events(Tables(spark, source_dir).events)
+    return events.clutch_events(Tables(spark, source_dir).events_for(
+        "period", "seconds_elapsed", "team_id", "person_id", "action_type", "score_home",
+        "score_away"))
 
 
 def event_search(spark, source_dir):
-    return events.event_search(Tables(spark, source_dir).events)
+    return events.event_search(Tables(spark, source_dir).events_for(*events.EVENT_BROWSER_COLUMNS))
 
 
 def export_game_events(spark, source_dir):
     """Export the events of the two games with the most events."""
-    ev = Tables(spark, source_dir).events
+    ev = Tables(spark, source_dir).events_for(*events.EXPORT_COLUMNS)
     ids = [r.game_id for r in ev.groupBy("game_id").count()
            .orderBy(F.desc("count"), "game_id").limit(2).collect()]
     return events.export_game_events(ev, ids, output_dir(spark, source_dir, "exports", "events"))
@@ -457,59 +462,64 @@ def export_game_events(spark, source_dir):
 
 def lineup_stints(spark, source_dir):
     t = Tables(spark, source_dir)
-    return events.lineup_stints(t.events, t.games)
+    return events.lineup_stints(t.events_for(
+        "team_id", "person_id", "action_type", "seconds_elapsed", "score_home", "score_away"),
+        t.games)
 
 
 # -------------------------------------------------------------------- shots
 
 def shot_chart_points(spark, source_dir):
-    return shots.shot_chart_points(Tables(spark, source_dir).events)
+    return shots.shot_chart_points(Tables(spark, source_dir).events_for(*shots.SHOT_COLUMNS))
 
 
 def shot_summary(spark, source_dir):
     t = Tables(spark, source_dir)
-    return shots.shot_summary(t.events, t.games)
+    return shots.shot_summary(t.events_for(*shots.SHOT_COLUMNS), t.games)
 
 
 def shot_distance_histogram(spark, source_dir):
-    return shots.shot_distance_histogram(Tables(spark, source_dir).events)
+    return shots.shot_distance_histogram(
+        Tables(spark, source_dir).events_for(*shots.SHOT_COLUMNS))
 
 
 def shot_zone_breakdown(spark, source_dir):
-    return shots.shot_zone_breakdown(Tables(spark, source_dir).events)
+    return shots.shot_zone_breakdown(Tables(spark, source_dir).events_for(*shots.SHOT_COLUMNS))
 
 
 def zone_vs_league(spark, source_dir):
     t = Tables(spark, source_dir)
-    return shots.zone_vs_league(t.events, t.games)
+    return shots.zone_vs_league(t.events_for(*shots.SHOT_COLUMNS), t.games)
 
 
 def zone_by_season(spark, source_dir):
     t = Tables(spark, source_dir)
-    return shots.zone_by_season(t.events, t.games)
+    return shots.zone_by_season(t.events_for(*shots.SHOT_COLUMNS), t.games)
 
 
 def shot_grid_heatmap(spark, source_dir):
-    return shots.shot_grid_heatmap(Tables(spark, source_dir).events)
+    return shots.shot_grid_heatmap(Tables(spark, source_dir).events_for(*shots.SHOT_COLUMNS))
 
 
 def shot_hexbin(spark, source_dir):
-    return shots.shot_hexbin(Tables(spark, source_dir).events)
+    return shots.shot_hexbin(Tables(spark, source_dir).events_for(*shots.SHOT_COLUMNS))
 
 
 def shot_density_contours(spark, source_dir):
-    return shots.shot_density_contours(Tables(spark, source_dir).events)
+    return shots.shot_density_contours(
+        Tables(spark, source_dir).events_for(*shots.SHOT_COLUMNS))
 
 
 def three_point_splits(spark, source_dir):
     """Three-point splits of the player with the most three-point attempts."""
     t = Tables(spark, source_dir)
-    top = (t.events.where((F.col("shot_value") == 3) & F.col("is_field_goal"))
+    ev = t.events_for(*shots.SHOT_COLUMNS)
+    top = (ev.where((F.col("shot_value") == 3) & F.col("is_field_goal"))
            .join(t.players.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
                  .select("person_id", "first_name", "last_name"), "person_id")
            .groupBy("first_name", "last_name").count()
            .orderBy(F.desc("count"), "first_name", "last_name").first())
-    return shots.three_point_splits(t.events, t.players, top.first_name, top.last_name)
+    return shots.three_point_splits(ev, t.players, top.first_name, top.last_name)
 
 
 # --------------------------------------------------------------------- odds

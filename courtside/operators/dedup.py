@@ -32,6 +32,8 @@ def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ties, so the choice is deterministic and reruns give the same table.
     """
     order = list(order)
+    if not order and set(df.columns) <= set(keys):
+        return df.dropDuplicates(list(keys))
     if tiebreak_rest:
         used = set(keys)
         order += [ascending(c) for c in df.columns if c not in used]

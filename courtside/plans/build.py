@@ -10,19 +10,20 @@ row counts come from the written Parquet files (footer metadata).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from courtside.plans import warehouse as wh
 from courtside.plans.tables import Tables
 
-# (report name, stored table name, builder).  A builder gets the raw-feed
-# tables and the already written ones, so later steps read their dimensions
-# from storage instead of recomputing them.
+# (report name, stored table name, builder).  Every builder reads only the raw
+# feeds, so the tables are independent and can be written concurrently.
 BUILD_STEPS = (
     ("build_players", "players", lambda raw, done: raw.players),
     ("build_franchises", "franchises", lambda raw, done: raw.franchises),
-    ("team_current", "team_current", lambda raw, done: wh.team_current(done.franchises)),
+    ("team_current", "team_current", lambda raw, done: raw.team_current),
     ("build_arenas", "arenas", lambda raw, done: raw.arenas),
     ("build_dates", "dates", lambda raw, done: raw.dates),
     ("build_games", "games", lambda raw, done: raw.games_full),
@@ -34,7 +35,7 @@ BUILD_STEPS = (
     ("build_play_by_play", "events", lambda raw, done: raw.events),
     ("build_odds_snapshots", "odds_snapshots", lambda raw, done: raw.odds),
     ("build_main_lines", "main_lines",
-     lambda raw, done: wh.build_main_lines(raw.raw("main_lines"), done.team_current)),
+     lambda raw, done: raw.main_lines),
     ("build_market_odds", "market_odds", lambda raw, done: raw.market_odds),
 )
 EVENTS_STEP = "build_play_by_play"
@@ -70,21 +71,26 @@ def write_rejected_games(spark: SparkSession, source_dir: str, out_dir: str) ->
     return write_table(wh.rejected_games(t.raw("games")), f"{out_dir}/rejected_games")
 
 
+# Tables written at the same time: independent Spark jobs share the executors,
+# so small tables do not wait behind the event table.
+CONCURRENT_WRITES = 4
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
                     skip_events: bool = False, keep: bool = False) -> DataFrame:
     """Build every table from the raw feeds into ``out_dir``; one report row per table."""
     raw = Tables(spark, source_dir)
-    done = Tables(spark, source_dir, warehouse_dir=out_dir)
-    report = []
-    for name, table, build in BUILD_STEPS:
-        if skip_events and name == EVENTS_STEP:
-            continue
+    steps = [s for s in BUILD_STEPS if not (skip_events and s[0] == EVENTS_STEP)]
+
+    def run(step) -> tuple[str, int]:
+        name, table, build = step
         path = f"{out_dir}/{table}"
         if keep and path_exists(spark, path):
-            rows = spark.read.parquet(path).count()
-        else:
-            rows = write_table(build(raw, done), path)
-        report.append((name, rows))
+            return name, spark.read.parquet(path).count()
+        return name, write_table(build(raw, raw), path)
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        report = list(pool.map(run, steps))
     write_rejected_games(spark, source_dir, out_dir)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

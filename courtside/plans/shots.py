@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from courtside.functions import court
 from courtside.plans.common import rounded
 
+# Event columns the shot reports read.
+SHOT_COLUMNS = ("person_id", "team_id", "period", "is_field_goal", "shot_value", "shot_distance",
+                "shot_result", "x_legacy", "y_legacy")
 # Bins of the distance histogram.
 HISTOGRAM_BINS = 40
 

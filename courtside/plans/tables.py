@@ -12,9 +12,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators.dedup import keep_best
 from courtside.plans import warehouse as wh
 from courtside.sources.raw import read_raw
 
+EVENT_KEYS = ("game_id", "action_number")
+
 
 class Tables:
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None = None):
@@ -89,6 +92,21 @@ class Tables:
     def events(self) -> DataFrame:
         return self._built("events", lambda: wh.build_play_by_play(self.raw("play_by_play")))
 
+    def events_for(self, *columns: str) -> DataFrame:
+        """Events with only the given columns, one row per (game, action number).
+
+        Repeats of an event may keep any one of their rows, so a report that
+        reads a few columns de-duplicates over those columns alone: the Parquet
+        scan then reads only them instead of every column of the feed
+        (descriptions included), and the shuffle carries only them.
+        """
+        wanted = set(columns)
+        cols = [c for c in wh.EVENT_COLUMNS if c in wanted and c not in EVENT_KEYS]
+        if self.warehouse_dir is not None:
+            return self.events.select(*EVENT_KEYS, *cols)
+        typed = wh.type_events(self.raw("play_by_play")).select(*EVENT_KEYS, *cols)
+        return keep_best(typed, EVENT_KEYS, [])
+
     @cached_property
     def odds(self) -> DataFrame:
         return self._built("odds_snapshots", lambda: wh.build_odds_snapshots(self.raw("game_odds")))
