@@ -7,6 +7,7 @@ significant digits, dates and timestamps by their ISO text, lists element-wise.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -17,6 +18,8 @@ def _norm(v, digits: int):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

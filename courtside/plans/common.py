@@ -16,12 +16,29 @@ def with_game(facts: DataFrame, games: DataFrame, columns: Sequence[str] = ("sea
     return facts.select(*kept).join(g, "game_id", how)
 
 
+# Decimal type for exact sums of feed measures (ratings, pace, minutes, odds):
+# they are short decimals, and an exact sum makes averages independent of the
+# order in which partitions are combined, so reruns round identically.
+EXACT = "decimal(24,6)"
+
+
 def rounded(c: Column, places: int) -> Column:
-    return F.round(c.cast("double"), places)
+    """Round half away from zero (exactly, for decimal input) and return a double."""
+    return F.round(c, places).cast("double")
+
+
+def exact_avg(c: Column | str) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.avg(c.cast(EXACT))
+
+
+def exact_sum(c: Column | str) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast(EXACT))
 
 
 def avg_round(name: str, places: int) -> Column:
-    return rounded(F.avg(name), places).alias(name)
+    return rounded(exact_avg(name), places).alias(name)
 
 
 def count_true(cond: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.dedup import ascending, descending
 from courtside.operators.ranking import top_k
-from courtside.plans.common import both_sides, count_true, rounded
+from courtside.plans.common import both_sides, count_true, exact_avg, rounded
 
 # Officials per game that form a crew.
 CREW_SIZE = 3
@@ -25,7 +25,7 @@ def official_pace(game_officials: DataFrame, team_games: DataFrame,
     tg = team_games.where(F.col("pace").isNotNull()).select("game_id", "pace", "pf")
     rows = game_officials.join(tg, "game_id")
     agg = rows.groupBy("official_name").agg(
-        rounded(F.avg("pace"), 3).alias("avg_pace"), rounded(F.avg("pf"), 3).alias("avg_pf"),
+        rounded(exact_avg("pace"), 3).alias("avg_pace"), rounded(F.avg("pf"), 3).alias("avg_pf"),
         F.countDistinct("game_id").alias("games"))
     return agg.where(F.col("games") >= min_games)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtside.functions.parse import strip_ws
 from courtside.operators.dedup import ascending, descending
 from courtside.operators.ranking import top_k
-from courtside.plans.common import count_true, long_form, rounded, with_game
+from courtside.plans.common import count_true, exact_avg, exact_sum, long_form, rounded, with_game
 
 # Running career points that mark a milestone.
 POINT_MILESTONES = (10_000, 20_000, 30_000)
@@ -60,8 +60,8 @@ def career_by_season(player_games: DataFrame, games: DataFrame) -> DataFrame:
     agg = rows.groupBy("person_id", "season_year").agg(
         F.count(F.lit(1)).alias("gp"), F.sum("points").alias("pts"),
         F.avg("points").alias("ppg"), F.avg("reb").alias("rpg"), F.avg("assists").alias("apg"),
-        F.avg("num_minutes").alias("mpg"), F.avg("fg_pct").alias("fg_pct"),
-        F.avg("fg3_pct").alias("fg3_pct"), F.avg("ft_pct").alias("ft_pct"))
+        exact_avg("num_minutes").alias("mpg"), exact_avg("fg_pct").alias("fg_pct"),
+        exact_avg("fg3_pct").alias("fg3_pct"), exact_avg("ft_pct").alias("ft_pct"))
     long = long_form(agg, ["person_id", "season_year"], [(s, F.col(s)) for s in CAREER_STATS])
     return long.select("person_id", "season_year", "stat", rounded(F.col("value"), 4).alias("value"))
 
@@ -110,7 +110,8 @@ def compare_players(player_games: DataFrame, players: DataFrame,
     """Career averages of chosen players side by side, one row per (stat, player)."""
     rows = player_games.where(F.col("person_id").isin(list(ids)))
     agg = rows.groupBy("person_id").agg(
-        *[F.avg(src).alias(stat) for stat, src in COMPARE_STATS],
+        *[(exact_avg(src) if src in ("num_minutes", "fg_pct", "fg3_pct", "ft_pct") else F.avg(src))
+          .alias(stat) for stat, src in COMPARE_STATS],
         F.count(F.lit(1)).alias("gp"), F.sum("points").alias("total_pts"))
     stats = [s for s, _ in COMPARE_STATS] + ["gp", "total_pts"]
     long = long_form(agg, ["person_id"], [(s, F.col(s)) for s in stats])
@@ -158,8 +159,10 @@ def player_vs_position(player_games: DataFrame, players: DataFrame,
     """Each player's season scoring against the average of same-position players."""
     rows = _season_ppg(player_games, games).join(
         players.select("person_id", position_code().alias("position")), "person_id")
+    # Decimal averages: the group average of averages does not depend on the
+    # order in which partial sums meet, so reruns round the same way.
     per = rows.groupBy("person_id", "season_year", "position").agg(
-        F.avg("points").alias("ppg_raw"), F.count(F.lit(1)).alias("gp"))
+        exact_avg("points").alias("ppg_raw"), F.count(F.lit(1)).alias("gp"))
     pos = per.groupBy("position", "season_year").agg(F.avg("ppg_raw").alias("pos_raw"))
     out = per.join(pos, ["position", "season_year"])
     return out.select("person_id", "season_year", "position", "gp",
@@ -237,7 +240,7 @@ def team_contributions(player_games: DataFrame, players: DataFrame,
     rows = rows.join(players.select("person_id", player_name().alias("player")), "person_id")
     per = rows.groupBy("team_id", "season_year", "person_id", "player").agg(
         F.sum("points").cast("bigint").alias("pts"),
-        rounded(F.sum("num_minutes"), 2).alias("minutes"), F.count(F.lit(1)).alias("gp"))
+        rounded(exact_sum("num_minutes"), 2).alias("minutes"), F.count(F.lit(1)).alias("gp"))
     per = per.where(F.col("pts") > 0)
     team_total = per.groupBy("team_id", "season_year").agg(F.sum("pts").alias("team_pts"))
     out = per.join(team_total, ["team_id", "season_year"])

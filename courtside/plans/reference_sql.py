@@ -73,6 +73,24 @@ _PERIOD_START = "(CASE WHEN p <= 4 THEN (p - 1) * 720 ELSE 2880 + (p - 5) * 300
 _PERIOD_LEN = "(CASE WHEN p <= 4 THEN 720 ELSE 300 END)"
 
 
+def _xavg(col: str, places: int) -> str:
+    """Average of a short-decimal measure, rounded half away from zero, computed
+    exactly: the values are summed as integer millionths and the quotient is
+    rounded with integer arithmetic."""
+    total = f"sum(CAST(round({col} * 1000000) AS HUGEINT))"
+    n = f"count({col})"
+    scale = 10 ** places
+    return (f"(CASE WHEN {n} > 0 THEN sign({total}) * ((abs({total}) * {2 * scale} + {n} * 1000000) "
+            f"// ({n} * 2000000)) / {float(scale)} END)")
+
+
+def _xsum(col: str, places: int) -> str:
+    """Sum of a short-decimal measure, exact, rounded half away from zero."""
+    total = f"sum(CAST(round(({col}) * 1000000) AS HUGEINT))"
+    scale = 10 ** places
+    return (f"(sign({total}) * ((abs({total}) * {2 * scale} + 1000000) // 2000000) / {float(scale)})")
+
+
 # ---------------------------------------------------------------- tables
 
 _TEAM_TYPED = ", ".join(
@@ -305,8 +323,8 @@ GROUP BY g.season_year HAVING count(*) > 100""", "team_games_b", "games_b")
 PACE_VS_RATING_SQL = with_tables(f"""
 SELECT a.season_year, a.team_id, c.team_city || ' ' || c.team_name AS team, a.pace,
        a.off_rating, a.games
-FROM (SELECT g.season_year, t.team_id, round(avg(t.pace), 3) AS pace,
-             round(avg(t.off_rating), 3) AS off_rating, count(*) AS games
+FROM (SELECT g.season_year, t.team_id, {_xavg("t.pace", 3)} AS pace,
+             {_xavg("t.off_rating", 3)} AS off_rating, count(*) AS games
       FROM {_REGULAR_TG} AND t.pace IS NOT NULL AND t.off_rating IS NOT NULL
       GROUP BY g.season_year, t.team_id HAVING count(*) >= 30) a
 LEFT JOIN team_current_b c USING (team_id)""", "team_games_b", "games_b", "team_current_b")
@@ -320,7 +338,8 @@ _TREND_VALUES = {
     "pct_pts_2pt": "CASE WHEN t.pts <> 0 THEN 2 * (t.fgm - t.fg3m) / t.pts END",
 }
 SEASON_TRENDS_SQL = with_tables(
-    "SELECT season_year, measure, round(avg(v), 4) AS value, count(v) AS n FROM ("
+    f"SELECT season_year, measure, CASE WHEN measure IN ('pace', 'off_rating', 'def_rating') "
+    f"THEN {_xavg('v', 4)} ELSE round(avg(v), 4) END AS value, count(v) AS n FROM ("
     + " UNION ALL ".join(f"SELECT g.season_year, '{m}' AS measure, CAST({e} AS DOUBLE) AS v "
                          f"FROM {_REGULAR_TG}" for m, e in _TREND_VALUES.items())
     + ") GROUP BY season_year, measure HAVING count(v) > 100", "team_games_b", "games_b")
@@ -333,11 +352,11 @@ FROM (SELECT g.season_year, round(avg(t.pts), 3) AS ppg FROM {_REGULAR_TG} AND t
       GROUP BY g.season_year)
 WINDOW w AS (ORDER BY season_year)""", "team_games_b", "games_b")
 
-TEAM_SEASON_TOTALS_SQL = with_tables("""
+TEAM_SEASON_TOTALS_SQL = with_tables(f"""
 SELECT t.team_id, g.season_year, count(*) AS games, count(*) FILTER (WHERE t.wl = 'W') AS wins,
        count(*) FILTER (WHERE t.wl = 'L') AS losses, round(avg(t.pts), 3) AS ppg,
-       round(avg(t.off_rating), 3) AS off_rtg, round(avg(t.def_rating), 3) AS def_rtg,
-       round(avg(t.net_rating), 3) AS net_rtg, round(avg(t.pace), 3) AS pace,
+       {_xavg("t.off_rating", 3)} AS off_rtg, {_xavg("t.def_rating", 3)} AS def_rtg,
+       {_xavg("t.net_rating", 3)} AS net_rtg, {_xavg("t.pace", 3)} AS pace,
        round(CASE WHEN sum(t.fga) FILTER (WHERE t.fgm IS NOT NULL AND t.fg3m IS NOT NULL AND t.fga IS NOT NULL) <> 0
              THEN (sum(t.fgm) FILTER (WHERE t.fgm IS NOT NULL AND t.fg3m IS NOT NULL AND t.fga IS NOT NULL)
                    + 0.5 * sum(t.fg3m) FILTER (WHERE t.fgm IS NOT NULL AND t.fg3m IS NOT NULL AND t.fga IS NOT NULL))
@@ -349,8 +368,8 @@ GROUP BY t.team_id, g.season_year""", "team_games_b", "games_b")
 OFF_RATING_LEADERS_SQL = with_tables(f"""
 SELECT CAST(row_number() OVER (ORDER BY off_rtg DESC NULLS LAST, team ASC NULLS LAST, team_id) AS INTEGER)
        AS rank, team, off_rtg, games
-FROM (SELECT c.team_city || ' ' || c.team_name AS team, round(a.r, 2) AS off_rtg, a.games, a.team_id
-      FROM (SELECT t.team_id, avg(t.off_rating) AS r, count(*) AS games FROM {_REGULAR_TG}
+FROM (SELECT c.team_city || ' ' || c.team_name AS team, a.r AS off_rtg, a.games, a.team_id
+      FROM (SELECT t.team_id, {_xavg("t.off_rating", 2)} AS r, count(*) AS games FROM {_REGULAR_TG}
             AND g.season_year = '2024-25' GROUP BY t.team_id HAVING count(*) > 30) a
       JOIN team_current_b c USING (team_id))
 QUALIFY rank <= 15""", "team_games_b", "games_b", "team_current_b")
@@ -374,10 +393,10 @@ COLUMN_COVERAGE_BY_SEASON_SQL = with_tables(
     + " UNION ALL SELECT season_year, 'attendance', count(*), count(attendance) FROM games_b "
       "GROUP BY season_year)", "team_games_b", "games_b")
 
-COACH_SUMMARY_SQL = with_tables("""
+COACH_SUMMARY_SQL = with_tables(f"""
 SELECT t.coach_id, count(*) AS games, count(*) FILTER (WHERE t.wl = 'W') AS wins,
        count(DISTINCT t.team_id) AS teams, count(DISTINCT g.season_year) AS seasons,
-       round(avg(t.net_rating), 3) AS avg_net_rating
+       {_xavg("t.net_rating", 3)} AS avg_net_rating
 FROM team_games_b t LEFT JOIN games_b g USING (game_id) WHERE t.coach_id IS NOT NULL
 GROUP BY t.coach_id""", "team_games_b", "games_b")
 
@@ -399,10 +418,10 @@ def _long(src: str, ids: str, stats, places: int = 4) -> str:
 
 
 COMPARE_TEAMS_SQL = with_tables(
-    _long("s", "team_id", ("games", "wins", "ppg", "off_rtg", "def_rtg", "net_rtg", "pace", "fg3a_pg")), "team_games_b", "games_b", extra=_BUSIEST + """,
+    _long("s", "team_id", ("games", "wins", "ppg", "off_rtg", "def_rtg", "net_rtg", "pace", "fg3a_pg")), "team_games_b", "games_b", extra=_BUSIEST + f""",
 s AS (SELECT t.team_id, count(*) AS games, count(*) FILTER (WHERE t.wl = 'W') AS wins,
-             avg(t.pts) AS ppg, avg(t.off_rating) AS off_rtg, avg(t.def_rating) AS def_rtg,
-             avg(t.net_rating) AS net_rtg, avg(t.pace) AS pace, avg(t.fg3a) AS fg3a_pg
+             avg(t.pts) AS ppg, {_xavg("t.off_rating", 4)} AS off_rtg, {_xavg("t.def_rating", 4)} AS def_rtg,
+             {_xavg("t.net_rating", 4)} AS net_rtg, {_xavg("t.pace", 4)} AS pace, avg(t.fg3a) AS fg3a_pg
       FROM team_games_b t JOIN games_b g USING (game_id), busy_season
       WHERE t.team_id IN (SELECT team_id FROM busy) AND g.season_year = busy_season.season
       GROUP BY t.team_id)""")
@@ -626,8 +645,8 @@ FROM players_b""", "players_b")
 CAREER_BY_SEASON_SQL = with_tables(f"""
 WITH a AS (SELECT p.person_id, g.season_year, count(*) AS gp, sum(p.points) AS pts,
                   avg(p.points) AS ppg, avg(p.reb) AS rpg, avg(p.assists) AS apg,
-                  avg(p.num_minutes) AS mpg, avg(p.fg_pct) AS fg_pct, avg(p.fg3_pct) AS fg3_pct,
-                  avg(p.ft_pct) AS ft_pct
+                  {_xavg("p.num_minutes", 4)} AS mpg, {_xavg("p.fg_pct", 4)} AS fg_pct,
+                  {_xavg("p.fg3_pct", 4)} AS fg3_pct, {_xavg("p.ft_pct", 4)} AS ft_pct
            FROM player_games_b p JOIN games_b g USING (game_id) WHERE g.season_year IS NOT NULL
            GROUP BY p.person_id, g.season_year)
 SELECT person_id, season_year, stat, value FROM ({_long(
@@ -659,8 +678,8 @@ COMPARE_PLAYERS_SQL = with_tables(f"""
 WITH ids AS (SELECT person_id FROM player_games_b GROUP BY person_id
              ORDER BY sum(points) DESC NULLS LAST, person_id LIMIT 2),
 a AS (SELECT person_id, avg(points) AS ppg, avg(reb) AS rpg, avg(assists) AS apg,
-             avg(steals) AS spg, avg(blocks) AS bpg, avg(num_minutes) AS mpg, avg(fg_pct) AS fg_pct,
-             avg(fg3_pct) AS fg3_pct, avg(ft_pct) AS ft_pct, count(*) AS gp, sum(points) AS total_pts
+             avg(steals) AS spg, avg(blocks) AS bpg, {_xavg("num_minutes", 4)} AS mpg, {_xavg("fg_pct", 4)} AS fg_pct,
+             {_xavg("fg3_pct", 4)} AS fg3_pct, {_xavg("ft_pct", 4)} AS ft_pct, count(*) AS gp, sum(points) AS total_pts
       FROM player_games_b WHERE person_id IN (SELECT person_id FROM ids) GROUP BY person_id)
 SELECT l.stat, l.person_id, pl.first_name || ' ' || pl.last_name AS player, l.value
 FROM ({_long("a", "person_id", ("ppg", "rpg", "apg", "spg", "bpg", "mpg", "fg_pct", "fg3_pct",
@@ -727,9 +746,9 @@ FROM player_games_b p JOIN games_b g USING (game_id)
 WHERE g.season_year IS NOT NULL AND p.num_minutes IS NOT NULL GROUP BY g.season_year""",
     "player_games_b", "games_b")
 
-TEAM_CONTRIBUTIONS_SQL = with_tables("""
+TEAM_CONTRIBUTIONS_SQL = with_tables(f"""
 WITH per AS (SELECT p.team_id, g.season_year, p.person_id, pl.first_name || ' ' || pl.last_name AS player,
-                    sum(p.points) AS pts, round(sum(p.num_minutes), 2) AS minutes, count(*) AS gp
+                    sum(p.points) AS pts, {_xsum("p.num_minutes", 2)} AS minutes, count(*) AS gp
              FROM player_games_b p JOIN games_b g USING (game_id) JOIN players_b pl USING (person_id)
              WHERE g.season_year IS NOT NULL GROUP BY ALL HAVING sum(p.points) > 0)
 SELECT team_id, season_year, person_id, player, pts, minutes, gp,
@@ -990,9 +1009,8 @@ FROM r GROUP BY game_id""", "odds_b")
 
 HOME_DOG_ROI_SQL = with_tables(f"""
 SELECT g.season_year, count(*) AS bets, count(*) FILTER (WHERE g.home_score > g.away_score) AS wins,
-       round(sum(CASE WHEN g.home_score > g.away_score THEN c.decimal_home - 1 ELSE -1 END), 4) AS profit,
-       round(sum(CASE WHEN g.home_score > g.away_score THEN c.decimal_home - 1 ELSE -1 END) / count(*), 4)
-       AS roi
+       {_xsum("CASE WHEN g.home_score > g.away_score THEN c.decimal_home - 1 ELSE -1 END", 4)} AS profit,
+       {_xavg("CASE WHEN g.home_score > g.away_score THEN c.decimal_home - 1 ELSE -1 END", 4)} AS roi
 FROM {_CLOSE.format(src='odds_b')} c JOIN games_b g USING (game_id)
 WHERE c.decimal_home > 1 AND c.decimal_away > 1 AND c.decimal_home > c.decimal_away
   AND c.decimal_home - c.decimal_away > 0
@@ -1032,8 +1050,8 @@ SELECT CAST(row_number() OVER (ORDER BY games DESC, official_name) AS INTEGER) A
 FROM (SELECT official_name, count(*) AS games FROM officials_b GROUP BY official_name)
 QUALIFY rank <= 25""", "officials_b")
 
-OFFICIAL_PACE_SQL = with_tables("""
-SELECT o.official_name, round(avg(t.pace), 3) AS avg_pace, round(avg(t.pf), 3) AS avg_pf,
+OFFICIAL_PACE_SQL = with_tables(f"""
+SELECT o.official_name, {_xavg("t.pace", 3)} AS avg_pace, round(avg(t.pf), 3) AS avg_pf,
        count(DISTINCT o.game_id) AS games
 FROM officials_b o JOIN team_games_b t USING (game_id) WHERE t.pace IS NOT NULL
 GROUP BY o.official_name HAVING count(DISTINCT o.game_id) >= 25""", "officials_b", "team_games_b")
