@@ -61,8 +61,10 @@ def scoring_runs(events: DataFrame, min_points: int = 8) -> DataFrame:
     home_rise = F.col("score_home") - F.lag("score_home").over(w)
     away_rise = F.col("score_away") - F.lag("score_away").over(w)
     rows = events.select("game_id", "action_number", home_rise.alias("hr"), away_rise.alias("ar"))
-    side = (F.when((F.col("hr") > 0) & ~(F.col("ar") > 0), "home")
-            .when((F.col("ar") > 0) & ~(F.col("hr") > 0), "away"))
+    # A score rises only when both it and the previous one are known.
+    home_up = F.coalesce(F.col("hr") > 0, F.lit(False))
+    away_up = F.coalesce(F.col("ar") > 0, F.lit(False))
+    side = F.when(home_up & ~away_up, "home").when(away_up & ~home_up, "away")
     scoring = rows.select("game_id", "action_number", side.alias("side"),
                           F.when(side == "home", F.col("hr")).otherwise(F.col("ar")).alias("pts"))
     scoring = scoring.where(F.col("side").isNotNull())

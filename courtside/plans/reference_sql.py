@@ -134,6 +134,25 @@ _MAIN_LINE_RAW = ("team1", "team2", "snapshot_time", "team1_moneyline", "team2_m
 _SCHEDULE_ROWS = ("game_id", "game_datetime_est", "season_year", "home_team_id", "away_team_id",
                   "arena_name", "arena_city", "arena_state", "week_number", "series_game_number")
 
+def events_for(*columns: str) -> str:
+    """Events with only the given columns, one row per (game, action number); a
+    repeat is chosen by those columns alone (any repeat may stand for an event)."""
+    cols = [c for c in wh.EVENT_COLUMNS if c in set(columns) and c not in ("game_id", "action_number")]
+    select = ", ".join(["game_id", "action_number", *cols])
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in cols) or "game_id"
+    return (f"SELECT {select} FROM (SELECT {_EVENT_TYPED} FROM (SELECT *, CAST(period AS INTEGER) AS p "
+            f"FROM play_by_play) WHERE action_number IS NOT NULL) "
+            f"QUALIFY row_number() OVER (PARTITION BY game_id, action_number ORDER BY {order}) = 1")
+
+
+def with_events(body: str, columns, *names: str, extra: str = "") -> str:
+    """``with_tables`` for reports over events: ``events_b`` in the body reads the
+    events projected to ``columns``."""
+    ev = f"events_p AS ({events_for(*columns)})"
+    return with_tables(body.replace("events_b", "events_p"), *names,
+                       extra=ev + (",\n" + extra.strip() if extra.strip() else ""))
+
+
 TABLES: dict[str, tuple[tuple[str, ...], str]] = {
     "players_b": ((), f"""
         SELECT CAST(person_id AS BIGINT) AS person_id, first_name, last_name,
@@ -781,13 +800,20 @@ WHERE name_key IS NOT NULL GROUP BY name_key HAVING count(DISTINCT person_id) >=
 
 # ------------------------------------------------------------ event reports
 
-ACTION_DISTRIBUTION_SQL = with_tables("""
+_EVENT_BROWSER_COLUMNS = ("period", "clock", "team_tri_code", "player_name", "action_type",
+                          "description", "score_home", "score_away")
+_EXPORT_COLUMNS = ("period", "clock", "team_id", "person_id", "action_type", "description",
+                   "score_home", "score_away")
+_SHOT_COLUMNS = ("person_id", "team_id", "period", "is_field_goal", "shot_value", "shot_distance",
+                 "shot_result", "x_legacy", "y_legacy")
+
+ACTION_DISTRIBUTION_SQL = with_events("""
 SELECT CAST(row_number() OVER (ORDER BY events DESC, action_type ASC NULLS LAST) AS INTEGER) AS rank,
        action_type, events
 FROM (SELECT action_type, count(*) AS events FROM events_b GROUP BY action_type)
-QUALIFY rank <= 15""", "events_b")
+QUALIFY rank <= 15""", ("action_type",))
 
-MARGIN_TIMELINE_SQL = with_tables("""
+MARGIN_TIMELINE_SQL = with_events("""
 WITH r AS (SELECT game_id, action_number, period, seconds_elapsed, score_home, score_away,
                   score_home - score_away AS margin, sign(score_home - score_away) AS sgn
            FROM events_b WHERE score_home IS NOT NULL AND score_away IS NOT NULL)
@@ -795,9 +821,9 @@ SELECT game_id, action_number, period, seconds_elapsed, score_home, score_away,
        coalesce(sgn <> 0 AND sgn <> last(CASE WHEN sgn <> 0 THEN sgn END IGNORE NULLS) OVER (
            PARTITION BY game_id ORDER BY action_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
            false) AS lead_change
-FROM r""", "events_b")
+FROM r""", ("period", "seconds_elapsed", "score_home", "score_away"))
 
-SCORING_RUNS_SQL = with_tables("""
+SCORING_RUNS_SQL = with_events("""
 WITH r AS (SELECT game_id, action_number,
                   score_home - lag(score_home) OVER (PARTITION BY game_id ORDER BY action_number) AS hr,
                   score_away - lag(score_away) OVER (PARTITION BY game_id ORDER BY action_number) AS ar
@@ -814,9 +840,9 @@ n AS (SELECT *, sum(start) OVER (PARTITION BY game_id ORDER BY action_number
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM f)
 SELECT game_id, min(action_number) AS start_action, max(action_number) AS end_action, side,
        CAST(sum(pts) AS INTEGER) AS points, count(*) AS events
-FROM n GROUP BY game_id, run, side HAVING sum(pts) >= 8""", "events_b")
+FROM n GROUP BY game_id, run, side HAVING sum(pts) >= 8""", ("score_home", "score_away"))
 
-EMPIRICAL_WIN_PROBABILITY_SQL = with_tables("""
+EMPIRICAL_WIN_PROBABILITY_SQL = with_events("""
 SELECT CAST(floor(e.seconds_elapsed / 240) AS BIGINT) AS time_bucket,
        CAST(greatest(-20, least(20, e.score_home - e.score_away)) AS INTEGER) AS margin_bucket,
        count(*) AS events, count(DISTINCT e.game_id) AS games,
@@ -824,9 +850,9 @@ SELECT CAST(floor(e.seconds_elapsed / 240) AS BIGINT) AS time_bucket,
 FROM events_b e JOIN games_b g USING (game_id)
 WHERE e.score_home - e.score_away IS NOT NULL AND e.seconds_elapsed IS NOT NULL
   AND g.home_score IS NOT NULL AND g.away_score IS NOT NULL AND g.home_score <> g.away_score
-GROUP BY ALL""", "events_b", "games_b")
+GROUP BY ALL""", ("score_home", "score_away", "seconds_elapsed"), "games_b")
 
-CLUTCH_EVENTS_SQL = with_tables(f"""
+CLUTCH_EVENTS_SQL = with_events(f"""
 SELECT game_id, action_number, period, seconds_elapsed, team_id, person_id, action_type, margin_before
 FROM (SELECT *, period AS p,
              CAST(coalesce(lag(score_home) OVER w, 0) - coalesce(lag(score_away) OVER w, 0) AS INTEGER)
@@ -834,18 +860,18 @@ FROM (SELECT *, period AS p,
              CASE WHEN row_number() OVER w = 1 THEN 0 END AS first_flag
       FROM events_b WINDOW w AS (PARTITION BY game_id ORDER BY action_number))
 WHERE p >= 4 AND {_PERIOD_LEN} - (seconds_elapsed - {_PERIOD_START}) <= 300
-  AND abs(margin_before) <= 5""", "events_b")
+  AND abs(margin_before) <= 5""", ("period", "seconds_elapsed", "team_id", "person_id", "action_type", "score_home", "score_away"))
 
-EVENT_SEARCH_SQL = with_tables("""
+EVENT_SEARCH_SQL = with_events("""
 SELECT game_id, action_number, period, clock, team_tri_code, player_name, action_type, description,
        score_home, score_away
-FROM events_b ORDER BY game_id, period, action_number LIMIT 500""", "events_b")
+FROM events_b ORDER BY game_id, period, action_number LIMIT 500""", _EVENT_BROWSER_COLUMNS)
 
-EXPORT_GAME_EVENTS_SQL = with_tables("""
+EXPORT_GAME_EVENTS_SQL = with_events("""
 SELECT game_id, action_number, period, clock, team_id, person_id, action_type, description,
        score_home, score_away
 FROM events_b WHERE game_id IN (SELECT game_id FROM events_b GROUP BY game_id
-                                ORDER BY count(*) DESC, game_id LIMIT 2)""", "events_b")
+                                ORDER BY count(*) DESC, game_id LIMIT 2)""", _EXPORT_COLUMNS)
 
 
 # ------------------------------------------------------------- shot reports
@@ -860,31 +886,31 @@ _SHOTS = f"""(SELECT *, coalesce(shot_result = 'Made', false) AS is_made,
                     CASE WHEN shot_result = 'Made' THEN coalesce(shot_value, 2) ELSE 0 END AS pts
              FROM events_b WHERE is_field_goal)"""
 
-SHOT_CHART_POINTS_SQL = with_tables(f"""
+SHOT_CHART_POINTS_SQL = with_events(f"""
 SELECT game_id, action_number, person_id, team_id, period, court_x, court_y, shot_value,
-       shot_distance, is_made FROM {_SHOTS}""", "events_b")
+       shot_distance, is_made FROM {_SHOTS}""", _SHOT_COLUMNS)
 
-SHOT_SUMMARY_SQL = with_tables(f"""
+SHOT_SUMMARY_SQL = with_events(f"""
 SELECT s.person_id, g.season_year, count(*) AS fga, count(*) FILTER (WHERE s.is_made) AS fgm,
        round(count(*) FILTER (WHERE s.is_made) / count(*), 4) AS fg_pct, sum(s.pts) AS points,
        round(sum(s.pts) / count(*), 4) AS pps
-FROM {_SHOTS} s LEFT JOIN games_b g USING (game_id) GROUP BY ALL""", "events_b", "games_b")
+FROM {_SHOTS} s LEFT JOIN games_b g USING (game_id) GROUP BY ALL""", _SHOT_COLUMNS, "games_b")
 
-SHOT_DISTANCE_HISTOGRAM_SQL = with_tables(f"""
+SHOT_DISTANCE_HISTOGRAM_SQL = with_events(f"""
 WITH s AS (SELECT * FROM {_SHOTS} WHERE shot_distance IS NOT NULL),
 b AS (SELECT min(shot_distance) AS lo, max(shot_distance) AS hi, (max(shot_distance) - min(shot_distance)) / 40 AS w FROM s)
 SELECT bin, shot_result, lo + bin * w AS bin_start, count(*) AS shots
 FROM (SELECT CAST(CASE WHEN w = 0 THEN 0 ELSE least(floor((shot_distance - lo) / w), 39) END AS INTEGER)
              AS bin, shot_result, lo, w FROM s, b)
-GROUP BY bin, shot_result, lo, w""", "events_b")
+GROUP BY bin, shot_result, lo, w""", _SHOT_COLUMNS)
 
-SHOT_ZONE_BREAKDOWN_SQL = with_tables(f"""
+SHOT_ZONE_BREAKDOWN_SQL = with_events(f"""
 SELECT person_id, zone, fga, fgm, round(fgm / fga, 3) AS fg_pct,
        round(fga / sum(fga) OVER (PARTITION BY person_id), 3) AS share_of_fga
 FROM (SELECT person_id, zone, count(*) AS fga, count(*) FILTER (WHERE is_made) AS fgm
-      FROM {_SHOTS} GROUP BY ALL)""", "events_b")
+      FROM {_SHOTS} GROUP BY ALL)""", _SHOT_COLUMNS)
 
-ZONE_VS_LEAGUE_SQL = with_tables(f"""
+ZONE_VS_LEAGUE_SQL = with_events(f"""
 WITH s AS (SELECT x.*, g.season_year FROM {_SHOTS} x JOIN games_b g USING (game_id)
            WHERE g.season_year IS NOT NULL),
 lg AS (SELECT season_year, zone, count(*) FILTER (WHERE is_made) / count(*) AS lp FROM s GROUP BY ALL),
@@ -892,23 +918,23 @@ per AS (SELECT person_id, season_year, zone, count(*) AS fga, count(*) FILTER (W
         FROM s WHERE person_id IS NOT NULL GROUP BY ALL)
 SELECT person_id, season_year, zone, fga, fgm, round(fgm / fga, 4) AS fg_pct, round(lp, 4) AS league_pct,
        round(fgm / fga - lp, 4) AS diff
-FROM per JOIN lg USING (season_year, zone)""", "events_b", "games_b")
+FROM per JOIN lg USING (season_year, zone)""", _SHOT_COLUMNS, "games_b")
 
-ZONE_BY_SEASON_SQL = with_tables(f"""
+ZONE_BY_SEASON_SQL = with_events(f"""
 SELECT season_year, zone, fga, fgm, round(fgm / fga, 4) AS fg_pct,
        round(fga / sum(fga) OVER (PARTITION BY season_year), 4) AS share
 FROM (SELECT g.season_year, s.zone, count(*) AS fga, count(*) FILTER (WHERE s.is_made) AS fgm
-      FROM {_SHOTS} s LEFT JOIN games_b g USING (game_id) GROUP BY ALL)""", "events_b", "games_b")
+      FROM {_SHOTS} s LEFT JOIN games_b g USING (game_id) GROUP BY ALL)""", _SHOT_COLUMNS, "games_b")
 
 _LOCATED = f"(SELECT * FROM {_SHOTS} WHERE court_x IS NOT NULL AND court_y IS NOT NULL)"
 
-SHOT_GRID_HEATMAP_SQL = with_tables(f"""
+SHOT_GRID_HEATMAP_SQL = with_events(f"""
 SELECT person_id, CAST(floor(court_x / 2.5) AS BIGINT) AS cell_x, CAST(floor(court_y / 2.5) AS BIGINT) AS cell_y,
        count(*) AS shots, round(count(*) FILTER (WHERE is_made) / count(*), 4) AS fg_pct,
        round(avg(pts), 4) AS pps
-FROM {_LOCATED} GROUP BY ALL""", "events_b")
+FROM {_LOCATED} GROUP BY ALL""", _SHOT_COLUMNS)
 
-SHOT_HEXBIN_SQL = with_tables(f"""
+SHOT_HEXBIN_SQL = with_events(f"""
 WITH c AS (SELECT is_made, (2.0 / 3.0 * court_x) / 2 AS q, (-court_x / 3 + sqrt(3) / 3 * court_y) / 2 AS r
            FROM {_LOCATED}),
 d AS (SELECT *, -q - r AS s, round(q) AS rq, round(r) AS rr, round(-q - r) AS rs FROM c),
@@ -916,18 +942,18 @@ e AS (SELECT *, abs(rq - q) AS dq, abs(rr - r) AS dr, abs(rs - s) AS ds FROM d)
 SELECT CAST(CASE WHEN dq > dr AND dq > ds THEN -rr - rs ELSE rq END AS BIGINT) AS hex_q,
        CAST(CASE WHEN NOT (dq > dr AND dq > ds) AND dr > ds THEN -rq - rs ELSE rr END AS BIGINT) AS hex_r,
        count(*) AS shots, count(*) FILTER (WHERE is_made) AS made
-FROM e GROUP BY ALL""", "events_b")
+FROM e GROUP BY ALL""", _SHOT_COLUMNS)
 
-SHOT_DENSITY_CONTOURS_SQL = with_tables(f"""
+SHOT_DENSITY_CONTOURS_SQL = with_events(f"""
 WITH c AS (SELECT CAST(floor(court_x / 2.5) AS BIGINT) AS cx, CAST(floor(court_y / 2.5) AS BIGINT) AS cy,
                   count(*) AS n FROM {_LOCATED} GROUP BY ALL),
 o AS (SELECT * FROM (VALUES (-1), (0), (1)) a(dx), (VALUES (-1), (0), (1)) b(dy))
 SELECT cx + dx AS cell_x, cy + dy AS cell_y,
        CAST(sum(CASE WHEN dx = 0 AND dy = 0 THEN n ELSE 0 END) AS BIGINT) AS shots,
        CAST(sum(n) AS BIGINT) AS smoothed
-FROM c, o GROUP BY ALL""", "events_b")
+FROM c, o GROUP BY ALL""", _SHOT_COLUMNS)
 
-THREE_POINT_SPLITS_SQL = with_tables("""
+THREE_POINT_SPLITS_SQL = with_events("""
 WITH who AS (SELECT p.first_name, p.last_name FROM events_b e JOIN players_b p USING (person_id)
              WHERE e.shot_value = 3 AND e.is_field_goal AND p.first_name IS NOT NULL
                AND p.last_name IS NOT NULL
@@ -936,7 +962,7 @@ SELECT e.shot_result, count(*) AS attempts, round(avg(e.shot_distance), 1) AS av
 FROM events_b e JOIN players_b p USING (person_id), who
 WHERE e.shot_value = 3 AND e.is_field_goal AND p.first_name = who.first_name
   AND p.last_name = who.last_name
-GROUP BY e.shot_result""", "events_b", "players_b")
+GROUP BY e.shot_result""", _SHOT_COLUMNS, "players_b")
 
 
 # ------------------------------------------------------------- odds reports
@@ -1154,13 +1180,13 @@ CHAT_ERROR_LABELS_SQL = (
     + ", ".join(f"('{n}')" for n, _ in _ERROR_RULES) + ", ('unknown')) n(label) "
     "LEFT JOIN l ON l.label = n.label GROUP BY n.label")
 
-STREAM_HOURLY_ACTION_COUNTS_SQL = with_tables("""
+STREAM_HOURLY_ACTION_COUNTS_SQL = f"""
 SELECT date_trunc('hour', time_actual) AS window_start,
        date_trunc('hour', time_actual) + INTERVAL 1 HOUR AS window_end, action_type,
-       count(*) AS events
-FROM (SELECT DISTINCT game_id, action_number, action_type, time_actual FROM events_b
-      WHERE time_actual IS NOT NULL)
-GROUP BY ALL""", "events_b")
+       count(DISTINCT (game_id, action_number)) AS events
+FROM (SELECT {_key('game_id')} AS game_id, action_number, action_type,
+             CAST(time_actual AS TIMESTAMP) AS time_actual FROM play_by_play)
+WHERE time_actual IS NOT NULL GROUP BY ALL"""
 
 BUILD_WAREHOUSE_SQL = with_tables(" UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM {cte}" for name, cte in (

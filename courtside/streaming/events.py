@@ -59,9 +59,13 @@ def ingest_events(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str,
 
 
 def hourly_counts(raw_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: distinct events per (hour, action type)."""
+    """Streaming aggregate: distinct events per (hour, action type).
+
+    An event counts once in each (hour, action type) group it appears in: rows
+    are de-duplicated on (key, hour, action type) before counting."""
     typed = type_events(raw_stream).where(F.col("time_actual").isNotNull())
-    distinct_events = typed.dropDuplicates(EVENT_KEYS)
+    typed = typed.withColumn("hour", F.date_trunc("hour", "time_actual"))
+    distinct_events = typed.dropDuplicates([*EVENT_KEYS, "action_type", "hour"])
     agg = distinct_events.groupBy(F.window("time_actual", "1 hour"), "action_type").agg(
         F.count(F.lit(1)).alias("events"))
     return agg.select(F.col("window.start").alias("window_start"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courtside import jobs
 from courtside.operators.dedup import descending, keep_best
 from courtside.plans import build, chat, events, schedule, shots, teams
+from courtside.plans import warehouse as wh
 from courtside.plans.tables import Tables
 from courtside.sources.raw import read_raw
 from courtside.streaming import events as stream
@@ -96,7 +97,8 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark):
 
 def test_stream_hourly_counts_equal_the_batch_count(spark):
     got = jobs.stream_hourly_action_counts(spark, data_dir(SAMPLE))
-    ev = Tables(spark, data_dir(SAMPLE)).events.where(F.col("time_actual").isNotNull())
+    ev = wh.type_events(read_raw(spark, data_dir(SAMPLE), "play_by_play")).where(
+        F.col("time_actual").isNotNull())
     expected = ev.groupBy(F.date_trunc("hour", "time_actual").alias("w"), "action_type").agg(
         F.countDistinct("game_id", "action_number").alias("n"))
     assert rows(got.select("window_start", "action_type", "events")) == rows(expected)
