@@ -297,9 +297,13 @@ def build_play_by_play(play_by_play: DataFrame) -> DataFrame:
     """Event fact: one row per (game, action number).
 
     Exact repeats collapse; of a repeat with a corrected description one row is
-    kept, chosen by a total order so reruns agree.
+    kept, chosen by a total order so reruns agree.  The rows come out clustered
+    by game and sorted by (game, action number): a written table keeps each
+    game's events together, so per-game reads skip the other files.
     """
-    return keep_best(type_events(play_by_play), ["game_id", "action_number"], [])
+    typed = type_events(play_by_play).repartition("game_id")
+    best = keep_best(typed, ["game_id", "action_number"], [])
+    return best.sortWithinPartitions("game_id", "action_number")
 
 
 # -------------------------------------------------------------------- odds
