@@ -105,3 +105,15 @@ def inverse(c: Column | str) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """num/den as double, NULL when den is NULL or 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def compact_number(c: Column | str) -> Column:
+    """Display label of a count: '1.2B', '3.4M', '5.6K' (one decimal), else the
+    rounded number; NULL stays NULL."""
+    v = _col(c).cast("double")
+    a = F.abs(v)
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(a >= 1e9, F.format_string("%.1fB", v / 1e9))
+            .when(a >= 1e6, F.format_string("%.1fM", v / 1e6))
+            .when(a >= 1e3, F.format_string("%.1fK", v / 1e3))
+            .otherwise(F.format_string("%.0f", v)))

@@ -160,6 +160,10 @@ def source_coverage(spark, source_dir):
         "games", "team_box", "player_box", "play_by_play", "game_odds")})
 
 
+def rejected_games(spark, source_dir):
+    return quality.rejected_games(Tables(spark, source_dir).raw("games"))
+
+
 def duplicate_player_names(spark, source_dir):
     return players.duplicate_player_names(Tables(spark, source_dir).raw("players"))
 

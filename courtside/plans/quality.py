@@ -105,3 +105,11 @@ def source_coverage(sources: Mapping[str, DataFrame], left: str = "games") -> Da
                       F.col(f"left_{r}").alias("only_left"), F.col(f"right_{r}").alias("only_right"))
              for r in rights]
     return counts.select(F.lit(left).alias("left_table"), F.inline(F.array(*pairs)))
+
+
+def rejected_games(games: DataFrame) -> DataFrame:
+    """Games rows the build sets aside: ids longer than a game key (never truncated)."""
+    t = F.trim(F.col("game_id").cast("string"))
+    return games.where(is_overlong_key("game_id")).select(
+        "game_id", F.length(t).alias("id_length"), "game_date", "home_team_id", "away_team_id",
+        "home_score", "away_score")

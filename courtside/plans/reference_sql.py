@@ -1229,3 +1229,8 @@ seasons AS (SELECT conv_id, turn, 'season' AS entity_type, CAST(NULL AS BIGINT)
             FROM m)
 SELECT DISTINCT * FROM (SELECT * FROM named UNION ALL SELECT * FROM abbr UNION ALL SELECT * FROM seasons)""",
     "players_b", "team_current_b")
+
+REJECTED_GAMES_SQL = f"""
+SELECT game_id, length(trim(game_id)) AS id_length, game_date, home_team_id, away_team_id,
+       home_score, away_score
+FROM games WHERE {_overlong('game_id')}"""

@@ -119,3 +119,10 @@ def test_snake_names_and_collapsing_spellings(spark):
     out = standardize_columns(df)
     assert out.columns == ["game_id"]
     assert [r[0] for r in out.collect()] == ["7", "5"]
+
+
+def test_compact_number_labels(spark):
+    from courtside.functions.parse import compact_number
+    got = one_col(spark, [1_234_567_890, 3_400_000, 5_600, 999, -2_500, None], compact_number,
+                  "bigint")
+    assert got == ["1.2B", "3.4M", "5.6K", "999", "-2.5K", None]

@@ -258,3 +258,32 @@ def test_entity_tags_on_made_up_messages(spark):
     assert (1, 7, "team", 1, "Rivertown Comets") in got
     assert (2, 1, "player", 7, "Ana Vel") in got
     assert len([g for g in got if g[:2] == (2, 1)]) == 1
+
+
+# ------------------------------------------------------------- feed files
+
+def test_feed_csv_round_trip_drops_malformed_lines(spark):
+    from courtside.sources.feeds import csv_to_parquet, export_parquet, read_feed_csv
+    folder = scratch()
+    src = read_raw(spark, data_dir(SAMPLE), "game_index")
+    src.write.option("header", True).csv(f"{folder}/good")
+    # Made-up malformed lines for the test: one short, one long.
+    with open(f"{folder}/bad.csv", "w", encoding="utf-8") as fh:
+        fh.write("game_id,season_year,odds_home,odds_away\n0022400001,2024-25\n"
+                 "0022400002,2024-25,1.5,2.5,extra\n0022400003,2024-25,1.9,\"1,8\"\n")
+    back = read_feed_csv(spark, f"{folder}/good")
+    # CSV does not tell empty text from a missing value: both read back as NULL.
+    expected = src.select([F.when(F.col(c) != "", F.col(c).cast("string")).alias(c)
+                           for c in src.columns])
+    assert rows(back) == rows(expected)
+    bad = read_feed_csv(spark, f"{folder}/bad.csv", src.columns)
+    assert rows(bad) == [("0022400003", "2024-25", "1.9", "1,8")]
+    assert csv_to_parquet(spark, f"{folder}/good", f"{folder}/pq") == src.count()
+    assert rows(export_parquet(back, f"{folder}/out")) == rows(back)
+
+
+def test_bounded_result_is_a_top_k(spark):
+    from courtside.operators.ranking import bounded
+    df = spark.range(1000).withColumnRenamed("id", "v")
+    assert [r.v for r in bounded(df, 5, [F.col("v").desc()]).collect()] == [999, 998, 997, 996, 995]
+    assert bounded(df).count() == 200
