@@ -18,16 +18,18 @@ def orphan_check(rule: str, child: DataFrame, child_key: str, parent: DataFrame,
                  parent_key: str) -> DataFrame:
     """One report row: child rows, NULL keys, and non-NULL keys absent from the parent.
 
-    The orphan test is a left anti join against the parent's distinct keys, so a
-    NULL in the parent cannot hide orphans (unlike NOT IN)."""
+    The child keys left-join the parent's distinct keys (unique, so no fan-out)
+    and one aggregation counts all three figures; a NULL parent key cannot hide
+    orphans (unlike NOT IN).
+    """
     keys = child.select(F.col(child_key).alias("k"))
-    parents = parent.select(F.col(parent_key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    counts = keys.agg(F.count(F.lit(1)).alias("child_rows"),
-                      F.count(F.when(F.col("k").isNull(), 1)).alias("null_keys"))
-    orphans = keys.where(F.col("k").isNotNull()).join(parents, "k", "left_anti").agg(
-        F.count(F.lit(1)).alias("orphans"))
-    # Two one-row aggregates side by side: an equi-join on a constant key.
-    out = counts.withColumn("one", F.lit(1)).join(orphans.withColumn("one", F.lit(1)), "one")
+    parents = (parent.select(F.col(parent_key).alias("k")).where(F.col("k").isNotNull())
+               .distinct().withColumn("found", F.lit(True)))
+    joined = keys.join(parents, "k", "left")
+    out = joined.agg(
+        F.count(F.lit(1)).alias("child_rows"),
+        F.count(F.when(F.col("k").isNull(), 1)).alias("null_keys"),
+        F.count(F.when(F.col("k").isNotNull() & F.col("found").isNull(), 1)).alias("orphans"))
     pct = F.when(F.col("child_rows") > 0, 100 * F.col("orphans") / F.col("child_rows")).otherwise(0.0)
     return out.select(F.lit(rule).alias("rule"), "child_rows", "null_keys", "orphans",
                       rounded(pct, 3).alias("orphan_pct"))
