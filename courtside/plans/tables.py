@@ -105,9 +105,9 @@ class Tables:
         if self.warehouse_dir is not None:
             return self.events.select(*EVENT_KEYS, *cols)
         typed = wh.type_events(self.raw("play_by_play")).select(*EVENT_KEYS, *cols)
-        # Hash-partitioned by game, the de-duplication and any later per-game
-        # window share one shuffle (a game partition also holds its keys).
-        return keep_best(typed.repartition("game_id"), EVENT_KEYS, [])
+        # Copies are dropped map-side first (partial WindowGroupLimit), so even a
+        # heavily repeated event reaches the shuffle once per task.
+        return keep_best(typed, EVENT_KEYS, [])
 
     @cached_property
     def odds(self) -> DataFrame:
