@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.parse import strip_ws
+from courtside.operators.joins import join_dimension
 
 # Entries of the history context and the characters kept of each text.
 CONTEXT_TURNS = 6
@@ -104,8 +105,10 @@ def message_entity_tags(conversations: DataFrame, players: DataFrame,
     Dictionary matching is an equi-join on a token: every message is split into
     its distinct lower-case words, every dictionary phrase is keyed by its first
     word, and only the (message, phrase) pairs that share that word are checked
-    with a boundary-aware regular expression.  Abbreviations match exact
-    upper-case tokens.  Seasons ('2024-25') are extracted with a pattern.
+    with a boundary-aware regular expression.  The dictionary side is broadcast
+    when its size check passes (it grows with players and teams, not messages).
+    Abbreviations match exact upper-case tokens.  Seasons ('2024-25') are
+    extracted with a pattern.
     """
     msgs = conversations.where(F.col("text").isNotNull()).select(
         "conv_id", "turn", "text", F.lower(F.col("text")).alias("text_lc"))
@@ -129,14 +132,17 @@ def message_entity_tags(conversations: DataFrame, players: DataFrame,
 
     words = msgs.select("conv_id", "turn", "text_lc",
                         F.explode(F.array_distinct(_tokens(F.col("text_lc")))).alias("token"))
-    named = words.join(phrases, "token").where(_contains_phrase(F.col("text_lc"), F.col("phrase")))
+    # The dictionary (names of players and teams) is broadcast after a size check,
+    # so message words are never shuffled by word: a common word is no hot key.
+    named = join_dimension(words, phrases, "token", "inner").where(
+        _contains_phrase(F.col("text_lc"), F.col("phrase")))
     named = named.select("conv_id", "turn", "entity_type", "entity_id", "entity")
 
     abbrevs = teams.select("entity_id", "entity", strip_ws("team_abbrev").alias("token")).where(
         F.col("token").isNotNull() & (F.col("token") != ""))
     upper_words = msgs.select("conv_id", "turn",
                               F.explode(F.array_distinct(_tokens(F.col("text")))).alias("token"))
-    by_abbrev = upper_words.join(abbrevs, "token").select(
+    by_abbrev = join_dimension(upper_words, abbrevs, "token", "inner").select(
         "conv_id", "turn", F.lit("team").alias("entity_type"), "entity_id", "entity")
 
     season_pattern = _BEFORE + r"\d{4}-\d{2}" + _AFTER
