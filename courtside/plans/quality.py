@@ -84,7 +84,7 @@ MOJIBAKE_COLUMNS = (("players", "first_name"), ("players", "last_name"), ("playe
 
 
 def source_coverage(sources: Mapping[str, DataFrame], left: str = "games") -> DataFrame:
-    """Overlap of the game-key sets of several sources with one reference source.
+    """Overlap of the game-key sets of several sources with one chosen source.
 
     All sources' distinct keys are tagged and unioned, grouped once per key into
     membership flags, and the pair counts come from a single aggregation.
