@@ -92,9 +92,15 @@ def empirical_win_probability(events: DataFrame, games: DataFrame) -> DataFrame:
         F.floor(F.col("seconds_elapsed") / TIME_BUCKET_SECONDS).alias("time_bucket"),
         F.greatest(F.lit(-MARGIN_CLAMP), F.least(F.lit(MARGIN_CLAMP), F.col("margin")))
         .cast("int").alias("margin_bucket"))
-    return bucketed.groupBy("time_bucket", "margin_bucket").agg(
-        F.count(F.lit(1)).alias("events"), F.countDistinct("game_id").alias("games"),
-        rounded(F.avg(F.col("home_won").cast("int")), 4).alias("home_win_prob"))
+    # Events per (bucket, game) first: the distinct game count is then a plain
+    # row count, and the second aggregation sees one row per game and bucket.
+    per_game = bucketed.groupBy("time_bucket", "margin_bucket", "game_id", "home_won").agg(
+        F.count(F.lit(1)).alias("n"))
+    agg = per_game.groupBy("time_bucket", "margin_bucket").agg(
+        F.sum("n").alias("events"), F.count(F.lit(1)).alias("games"),
+        F.sum(F.when(F.col("home_won"), F.col("n")).otherwise(0)).alias("won"))
+    return agg.select("time_bucket", "margin_bucket", "events", "games",
+                      rounded(F.col("won") / F.col("events"), 4).alias("home_win_prob"))
 
 
 def clutch_events(events: DataFrame, seconds_left: int = CLUTCH_SECONDS_LEFT,

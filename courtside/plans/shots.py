@@ -108,15 +108,18 @@ def shot_zone_breakdown(events: DataFrame) -> DataFrame:
 
 
 def zone_vs_league(events: DataFrame, games: DataFrame) -> DataFrame:
-    """Player zone accuracy per season against the league's in that zone and season."""
+    """Player zone accuracy per season against the league's in that zone and season.
+
+    One aggregation per (person, season, zone), shots without a person included;
+    the league figures are summed from that aggregate, not from a second scan.
+    """
     s = shots(events).join(games.select("game_id", "season_year"), "game_id").where(
         F.col("season_year").isNotNull())
-    made = F.count(F.when(F.col("is_made"), 1))
-    league = s.groupBy("season_year", "zone").agg(
-        (made / F.count(F.lit(1))).alias("league_raw"))
-    per = s.where(F.col("person_id").isNotNull()).groupBy("person_id", "season_year", "zone").agg(
-        F.count(F.lit(1)).alias("fga"), made.alias("fgm"))
-    out = per.join(league, ["season_year", "zone"])
+    per = s.groupBy("person_id", "season_year", "zone").agg(
+        F.count(F.lit(1)).alias("fga"), F.count(F.when(F.col("is_made"), 1)).alias("fgm"))
+    league = per.groupBy("season_year", "zone").agg(
+        (F.sum("fgm") / F.sum("fga")).alias("league_raw"))
+    out = per.where(F.col("person_id").isNotNull()).join(league, ["season_year", "zone"])
     pct = F.col("fgm") / F.col("fga")
     return out.select("person_id", "season_year", "zone", "fga", "fgm", rounded(pct, 4).alias("fg_pct"),
                       rounded(F.col("league_raw"), 4).alias("league_pct"),
