@@ -47,9 +47,12 @@ REPORT_SCHEMA = StructType([StructField("table_name", StringType()),
 def output_root(spark: SparkSession) -> str:
     """Shared folder for written tables: the session's checkpoint folder when set
     (a cluster-wide location), else the SQL warehouse folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir")
-    return base.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        checkpoint = spark.sparkContext.getCheckpointDir()
+        # A checkpoint folder set on the context holds a per-application sub-folder.
+        base = checkpoint.rsplit("/", 1)[0] if checkpoint else None
+    return (base or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
