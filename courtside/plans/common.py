@@ -27,6 +27,17 @@ def rounded(c: Column, places: int) -> Column:
     return F.round(c, places).cast("double")
 
 
+# Places to which a derived ratio is snapped before its final rounding, so a
+# value that is exactly a tie (e.g. -1.4375 to 3 places) is not pushed below it
+# by binary or truncated-decimal error.
+SNAP_PLACES = 9
+
+
+def snapped(c: Column, places: int) -> Column:
+    """Round a ratio of averages: first to ``SNAP_PLACES``, then to ``places``."""
+    return F.round(F.round(c.cast("double"), SNAP_PLACES), places)
+
+
 def exact_avg(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.avg(c.cast(EXACT))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from courtside.functions.parse import strip_ws
 from courtside.operators.dedup import ascending, descending
 from courtside.operators.ranking import top_k
-from courtside.plans.common import count_true, exact_avg, exact_sum, long_form, rounded, with_game
+from courtside.plans.common import (count_true, exact_avg, exact_sum, long_form, rounded, snapped,
+                                    with_game)
 
 # Running career points that mark a milestone.
 POINT_MILESTONES = (10_000, 20_000, 30_000)
@@ -159,16 +160,14 @@ def player_vs_position(player_games: DataFrame, players: DataFrame,
     """Each player's season scoring against the average of same-position players."""
     rows = _season_ppg(player_games, games).join(
         players.select("person_id", position_code().alias("position")), "person_id")
-    # Decimal averages: the group average of averages does not depend on the
-    # order in which partial sums meet, so reruns round the same way.
     per = rows.groupBy("person_id", "season_year", "position").agg(
-        exact_avg("points").alias("ppg_raw"), F.count(F.lit(1)).alias("gp"))
+        F.avg("points").alias("ppg_raw"), F.count(F.lit(1)).alias("gp"))
     pos = per.groupBy("position", "season_year").agg(F.avg("ppg_raw").alias("pos_raw"))
     out = per.join(pos, ["position", "season_year"])
     return out.select("person_id", "season_year", "position", "gp",
-                      rounded(F.col("ppg_raw"), 3).alias("ppg"),
-                      rounded(F.col("pos_raw"), 3).alias("pos_avg"),
-                      rounded(F.col("ppg_raw") - F.col("pos_raw"), 3).alias("diff"))
+                      snapped(F.col("ppg_raw"), 3).alias("ppg"),
+                      snapped(F.col("pos_raw"), 3).alias("pos_avg"),
+                      snapped(F.col("ppg_raw") - F.col("pos_raw"), 3).alias("diff"))
 
 
 def era_relative(player_games: DataFrame, games: DataFrame) -> DataFrame:
@@ -180,9 +179,9 @@ def era_relative(player_games: DataFrame, games: DataFrame) -> DataFrame:
     out = per.join(league, "season_year").withColumn(
         "career_year", F.dense_rank().over(w).cast("int"))
     return out.select("person_id", "season_year", "career_year",
-                      rounded(F.col("ppg_raw"), 3).alias("ppg"),
-                      rounded(F.col("league_raw"), 3).alias("league_ppg"),
-                      rounded(F.when(F.col("league_raw") != 0,
+                      snapped(F.col("ppg_raw"), 3).alias("ppg"),
+                      snapped(F.col("league_raw"), 3).alias("league_ppg"),
+                      snapped(F.when(F.col("league_raw") != 0,
                                      F.col("ppg_raw") / F.col("league_raw")), 4).alias("ratio"))
 
 

@@ -732,8 +732,8 @@ WITH per AS (SELECT p.person_id, g.season_year, {_POSITION.replace('is_', 'pl.is
              FROM {_SEASON_POINTS.replace('USING (game_id)', 'USING (game_id) JOIN players_b pl USING (person_id)')}
              GROUP BY ALL),
 pos AS (SELECT position, season_year, avg(ppg) AS pos_avg FROM per GROUP BY ALL)
-SELECT person_id, season_year, position, gp, round(ppg, 3) AS ppg, round(pos_avg, 3) AS pos_avg,
-       round(ppg - pos_avg, 3) AS diff
+SELECT person_id, season_year, position, gp, round(round(ppg, 9), 3) AS ppg,
+       round(round(pos_avg, 9), 3) AS pos_avg, round(round(ppg - pos_avg, 9), 3) AS diff
 FROM per JOIN pos USING (position, season_year)""", "player_games_b", "games_b", "players_b")
 
 ERA_RELATIVE_SQL = with_tables(f"""
@@ -741,8 +741,8 @@ WITH per AS (SELECT p.person_id, g.season_year, avg(p.points) AS ppg FROM {_SEAS
 lg AS (SELECT g.season_year, avg(p.points) AS league FROM {_SEASON_POINTS} GROUP BY ALL)
 SELECT person_id, season_year,
        CAST(dense_rank() OVER (PARTITION BY person_id ORDER BY season_year) AS INTEGER) AS career_year,
-       round(ppg, 3) AS ppg, round(league, 3) AS league_ppg,
-       round(CASE WHEN league <> 0 THEN ppg / league END, 4) AS ratio
+       round(round(ppg, 9), 3) AS ppg, round(round(league, 9), 3) AS league_ppg,
+       round(round(CASE WHEN league <> 0 THEN ppg / league END, 9), 4) AS ratio
 FROM per JOIN lg USING (season_year)""", "player_games_b", "games_b")
 
 TEAMMATE_PAIRS_SQL = with_tables("""
