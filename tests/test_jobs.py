@@ -287,3 +287,27 @@ def test_bounded_result_is_a_top_k(spark):
     df = spark.range(1000).withColumnRenamed("id", "v")
     assert [r.v for r in bounded(df, 5, [F.col("v").desc()]).collect()] == [999, 998, 997, 996, 995]
     assert bounded(df).count() == 200
+
+
+def test_stream_hourly_counts_resume_without_double_counting(spark):
+    feed = scratch()
+    raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
+    first, second = raw.randomSplit([0.6, 0.4], seed=11)
+    # Repeat some rows of the first part in the second: late copies must not count twice.
+    second = second.unionByName(first.limit(200))
+    table, ckpt = f"{feed}/counts", f"{feed}/ckpt"
+    first.write.parquet(f"{feed}/in/a")
+
+    def run():
+        source = (spark.readStream.schema(raw.schema).option("recursiveFileLookup", True)
+                  .parquet(f"{feed}/in"))
+        stream.hourly_action_counts(source, table, ckpt).awaitTermination()
+    run()
+    second.write.parquet(f"{feed}/in/b")
+    run()
+    run()
+    got = spark.read.parquet(table)
+    typed = wh.type_events(raw).where(F.col("time_actual").isNotNull())
+    expected = typed.groupBy(F.date_trunc("hour", "time_actual").alias("w"), "action_type").agg(
+        F.countDistinct("game_id", "action_number").alias("n"))
+    assert rows(got.select("window_start", "action_type", "events")) == rows(expected)
