@@ -24,8 +24,16 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def sized_dimension(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """The dimension with a broadcast hint when it is proven small, unchanged otherwise.
+
+    The hint stays on projections of the result, so one check serves several
+    joins (a role-playing dimension joined twice, for instance).
+    """
+    return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | object,
                    how: str = "left", max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Join a fact to a dimension, broadcasting the dimension when it is proven small."""
-    side = F.broadcast(dim) if has_at_most(dim, max_rows) else dim
-    return fact.join(side, on=on, how=how)
+    return fact.join(sized_dimension(dim, max_rows), on=on, how=how)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import calendar as cal
 from courtside.operators.dedup import ascending, descending
-from courtside.operators.joins import join_dimension
+from courtside.operators.joins import sized_dimension
 from courtside.operators.ranking import top_k
 from courtside.plans.common import both_sides, count_true, rounded
 from courtside.plans.warehouse import full_team_name
@@ -135,13 +135,14 @@ def upcoming_games(scheduled: DataFrame, as_of: datetime, k: int = 25) -> DataFr
 def game_header(games_full: DataFrame, team_current: DataFrame,
                 game_officials: DataFrame) -> DataFrame:
     """Header of every game: current team names, arena and the sorted officials list."""
-    names = team_current.select("team_id", full_team_name().alias("name"))
+    # One size check serves both roles of the team dimension.
+    names = sized_dimension(team_current.select("team_id", full_team_name().alias("name")))
     home = names.select(F.col("team_id").alias("home_team_id"), F.col("name").alias("home_team"))
     away = names.select(F.col("team_id").alias("away_team_id"), F.col("name").alias("away_team"))
     crews = game_officials.groupBy("game_id").agg(F.array_join(
         F.array_sort(F.collect_set("official_name")), ", ").alias("officials"))
     g = games_full.drop("officials")
-    g = join_dimension(join_dimension(g, home, "home_team_id"), away, "away_team_id")
+    g = g.join(home, "home_team_id", "left").join(away, "away_team_id", "left")
     g = g.join(crews, "game_id", "left")
     return g.select("game_id", "game_date", "season_year", "season_type", "home_team", "away_team",
                     "home_score", "away_score", "arena_name", "attendance", "officials")
@@ -187,7 +188,8 @@ def travel_distance(games: DataFrame, arena_coords: DataFrame | None = None) ->
     g = games.where(F.col("season_year").isNotNull() & F.col("arena_id").isNotNull())
     sides = both_sides(g, ["season_year", "game_datetime_est", "game_date", "arena_id"])
     if arena_coords is not None:
-        sides = join_dimension(sides, arena_coords.select("arena_id", "lat", "lon"), "arena_id")
+        coords = sized_dimension(arena_coords.select("arena_id", "lat", "lon"))
+        sides = sides.join(coords, "arena_id", "left")
     else:
         sides = sides.withColumn("lat", F.lit(None).cast("double")).withColumn(
             "lon", F.lit(None).cast("double"))

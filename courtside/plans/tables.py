@@ -24,9 +24,13 @@ class Tables:
         self.spark = spark
         self.source_dir = source_dir
         self.warehouse_dir = warehouse_dir
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.source_dir, name)
+        """A raw feed; read once per instance (file listing and footers)."""
+        if name not in self._raw:
+            self._raw[name] = read_raw(self.spark, self.source_dir, name)
+        return self._raw[name]
 
     def _stored(self, name: str) -> DataFrame | None:
         if self.warehouse_dir is None:
