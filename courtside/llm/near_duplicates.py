@@ -15,9 +15,11 @@ does not depend on the length of the document.
 
 Groups: bands of the signature put similar documents into common buckets.  Pairs are
 not listed within a bucket.  Each bucket is first compared with its hub, the member
-that shares most buckets with others, which joins copies of one original at once;
-only members that are still in different groups afterwards are compared with each
-other.  Every link counts only after the multisets themselves have been compared.
+that shares most buckets with others, which joins copies of one original at once.
+Members that are still in different groups afterwards are compared with each other,
+unless what each shares with the hub, and with no one, rules the pair out: two copies
+edited in different places share nothing but what the hub has too.  Every link counts
+only after the multisets themselves have been compared.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import LongType
 
 from courtside.llm.storage import stored
 from courtside.llm.words import document_bytes, mixed, plain_words, window_hashes, word_hashes
@@ -125,22 +127,42 @@ def _multisets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         collect, f"doc_id {id_type}, shingles binary").dropDuplicates(["doc_id"])
 
 
-@F.pandas_udf(DoubleType())
-def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
-    out = []
-    for a, b in zip(left, right):
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(both / (len(x) + len(y) - both))
-    return pd.Series(out, dtype=float)
+def _shared_sizes(multisets: DataFrame) -> DataFrame:
+    """Size of every multiset, and how much of it any other of them has too."""
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, shingles in zip(batch["doc_id"], batch["shingles"]):
+                yield pd.DataFrame({"shingle": np.frombuffer(shingles, np.int64), "doc_id": doc_id})
+
+    id_type = multisets.schema["doc_id"].dataType.simpleString()
+    alone = (multisets.mapInPandas(spread, f"shingle long, doc_id {id_type}")
+             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+             .where("n = 1").groupBy("doc_id").agg(F.count("*").alias("alone")))
+    size = F.octet_length("shingles") / 8
+    return multisets.select("doc_id", size.alias("size")).join(alone, "doc_id", "left").select(
+        "doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
+@F.pandas_udf(LongType())
+def _common(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64),
+                                         assume_unique=True)) for a, b in zip(left, right)], dtype=int)
+
+
+def _jaccard(common: Column, size_a: Column, size_b: Column) -> Column:
+    return common / (size_a + size_b - common)
 
 
-def _verified(pairs: DataFrame, multisets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose multisets are similar enough."""
+def _compared(pairs: DataFrame, multisets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the size of their overlap, common, and their similarity."""
     left = multisets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
     right = multisets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
+    size = [F.octet_length(side) / 8 for side in ("left", "right")]
     return (pairs.join(left, "a").join(right, "b")
-            .where(_similarity("left", "right") >= similarity).select("a", "b"))
+            .select("a", "b", _common("left", "right").alias("common"), *(
+                s.alias(f"size_{side}") for s, side in zip(size, "ab")))
+            .select("a", "b", "common", _jaccard(F.col("common"), F.col("size_a"), F.col("size_b"))
+                    .alias("similarity")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -187,11 +209,12 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
     reach = buckets.groupBy("doc_id").agg(F.sum("members").alias("reach"))
     multisets = stored(_multisets(docs, reach), "multisets")
-    hubs = (buckets.join(reach, "doc_id").groupBy("band", "value")
-            .agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub")))
-    tested = stored(buckets.join(hubs, ["band", "value"]).where("doc_id <> hub")
-                    .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), "hub-pairs")
-    links = stored(_verified(tested, multisets, similarity), "hub-links")
+    hubs = stored(buckets.join(reach, "doc_id").groupBy("band", "value")
+                  .agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("hub")), "hubs")
+    tested = stored(_compared(
+        buckets.join(hubs, ["band", "value"]).where("doc_id <> hub")
+        .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), multisets), "hub-pairs")
+    links = tested.where(F.col("similarity") >= similarity).select("a", "b")
     groups = components(links)
 
     # Buckets that still hold several groups: compare their members across groups.
@@ -200,12 +223,27 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
     split = placed.groupBy("band", "value").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     split = stored(placed.join(split.select("band", "value"), ["band", "value"]), "split-buckets")
-    others = split.select("band", "value", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = (split.withColumnRenamed("doc_id", "a").join(others, ["band", "value"])
-             .where("component < other").select("a", "b").distinct())
-    untested = (pairs.join(tested, ["a", "b"], "left_anti")
+    sizes = stored(_shared_sizes(multisets.join(split.select("doc_id"), "doc_id", "left_semi")),
+                   "shared-sizes")
+    met = tested.select(F.col("a").alias("hub"), F.col("b").alias("doc_id"), "common")
+    sized = (split.join(sizes, "doc_id").where(F.col("shared") >= similarity * F.col("size"))
+             .join(hubs, ["band", "value"]).join(met, ["hub", "doc_id"], "left")
+             # The hub has all of itself in common with itself.
+             .withColumn("common", F.coalesce("common", "size")))
+    one, other = (sized.select("band", "value", *(F.col(c).alias(f"{c}_{side}") for c in (
+        "doc_id", "component", "size", "shared", "common"))) for side in "ab")
+    # Two members share what both have of the hub, and beyond it only what others have too.
+    most = F.least("shared_a", "shared_b",
+                   F.col("common_a") + F.col("shared_b") - F.col("common_b"),
+                   F.col("common_b") + F.col("shared_a") - F.col("common_a"))
+    pairs = one.join(other, (one["band"] == other["band"]) & (one["value"] == other["value"])
+                     & (F.col("component_a") < F.col("component_b"))
+                     & (_jaccard(most, F.col("size_a"), F.col("size_b")) >= similarity))
+    untested = (pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+                .join(tested, ["a", "b"], "left_anti")
                 .join(tested.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-    more = stored(_verified(untested, multisets, similarity), "cross-links")
+    more = stored(_compared(untested, multisets).where(F.col("similarity") >= similarity)
+                  .select("a", "b"), "cross-links")
     groups = groups if more.isEmpty() else components(links.unionByName(more))
 
     known = same.select("doc_id", "first_doc").join(
