@@ -46,13 +46,15 @@ NOTICES = (
     ("proprietary", "all rights reserved no part of this work may be reproduced without permission"),
 )
 
-_WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
-    """ASCII letters, digits and other characters above ASCII, in runs."""
-    return F.regexp_extract_all(text, F.lit(_WORDS), F.lit(0))
+    """ASCII letters, digits and other characters above ASCII, in runs.
+
+    Splitting takes time in proportion to the text; extracting every match copies it.
+    """
+    return F.array_remove(F.split(text, _GAPS), "")
 
 
 def phrase_places(text: Column, phrases=PHRASES) -> Column:
