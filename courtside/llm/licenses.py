@@ -62,18 +62,20 @@ def phrase_places(text: Column, phrases=PHRASES) -> Column:
 
     The words of a text are only listed if a phrase occurs in it.
     """
-    listed = words(F.lower(text))
-    places = []
-    for phrase, label in phrases:
+    def starts(phrase: str, label: str) -> Column:
         parts = phrase.split(" ")
-        pattern = f"(?i){_GAPS.join(parts)}"
-        found = F.transform(
-            F.filter(F.transform(F.arrays_zip(listed.alias("w"), F.sequence(
-                F.lit(0), F.size(listed) - 1).alias("at")), lambda x: x["at"]),
-                lambda at: F.slice(listed, at + 1, len(parts)) == F.array(*map(F.lit, parts))),
-            lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))
-        places.append(F.when(text.rlike(pattern), found).otherwise(
-            F.expr("cast(array() as array<struct<word:int,label:string>>)")))
+
+        def in_words(listed: Column) -> Column:
+            at = F.filter(F.sequence(F.lit(0), F.size(listed) - 1), lambda at: F.slice(
+                listed, at + 1, len(parts)) == F.array(*map(F.lit, parts)))
+            return F.transform(at, lambda at: F.struct(at.alias("word"), F.lit(label).alias("label")))
+
+        # The words go through a lambda of their own, so that they are listed once a text.
+        found = F.transform(F.array(words(F.lower(text))), in_words)[0]
+        return F.when(text.rlike(f"(?i){_GAPS.join(parts)}"), found).otherwise(
+            F.expr("cast(array() as array<struct<word:int,label:string>>)"))
+
+    places = [starts(phrase, label) for phrase, label in phrases]
     return F.concat(*places)
 
 
