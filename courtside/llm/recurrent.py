@@ -26,7 +26,7 @@ class Network:
     and, as input, starts one.
     """
 
-    def __init__(self, classes: np.ndarray, end: int, width: int = 24,
+    def __init__(self, classes: np.ndarray, end: int, width: int = 16,
                  weights: np.ndarray | None = None):
         self.classes, self.end, self.width = classes, end, width
         self.members = [np.flatnonzero(classes == c) for c in range(classes.max() + 1)]
@@ -104,14 +104,14 @@ class Network:
             total[order[:alive]] += np.bincount(np.nonzero(inside)[0], found, alive)
         return total
 
-    def train(self, units: np.ndarray, streams: int = 32, window: int = 20,
+    def train(self, units: np.ndarray, streams: int = 128, window: int = 20,
               rate: float = 0.1) -> Network:
         """One pass over a sequence of texts by truncated backpropagation through time.
 
         The sequence is read as parallel streams.  Gradients stop at the window's
         start; the state goes on, and is cleared where a text begins.
         """
-        streams = max(1, min(streams, len(units) // window))
+        streams = max(1, min(streams, len(units) // (8 * window)))
         length = len(units) // streams
         table = units[:streams * length].reshape(streams, length).T
         state = np.zeros((streams, self.width), np.float32)
