@@ -19,6 +19,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from courtside.llm.storage import new_folder, stored
 # the byte-level split, so the chunks between such cuts can be encoded by themselves.
 CHUNK = re.compile(r" (?=\S)")
 # Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 ROWS_PER_BATCH = 256
 
 
@@ -72,6 +73,12 @@ class ChunkEncoder:
                 for chunks in cut]
 
 
+@cache
+def chunk_encoder(tokenizer_json: str, dtype: str) -> ChunkEncoder:
+    """One encoder a worker: what one task has encoded, the next one finds."""
+    return ChunkEncoder(tokenizer_json, dtype)
+
+
 class SequenceWriter:
     """Appends ids to one Arrow file as rows of ``length`` ids with their masks."""
 
@@ -159,7 +166,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, id_col: str = "
         position = 0
         for batch in batches:
             if encoder is None:
-                encoder, writer = ChunkEncoder(shared.value, dtype), SequenceWriter(path, length, dtype)
+                encoder, writer = chunk_encoder(shared.value, dtype), SequenceWriter(path, length, dtype)
             counts = []
             for i in range(0, len(batch), 500):
                 for ids in encoder.encode([text or "" for text in batch["text"][i:i + 500]]):
