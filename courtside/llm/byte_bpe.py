@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 import regex
@@ -30,7 +31,7 @@ _TO_CHAR = {b: chr(0x100 + b) for b in range(256)}
 _TO_BYTE = {c: b for b, c in _TO_CHAR.items()}
 
 # Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -62,7 +63,7 @@ def bpe_model(ranks: dict[bytes, int]) -> bytes:
 class Codec:
     """Encodes texts to ids and decodes ids, remembering the chunks it has seen."""
 
-    def __init__(self, model: bytes, ranks: list[int]):
+    def __init__(self, model: bytes, ranks: tuple[int, ...]):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
@@ -96,6 +97,12 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+@cache
+def codec_of(model: bytes, ranks: tuple[int, ...]) -> Codec:
+    """One codec a worker: what one task has encoded, the next one finds."""
+    return Codec(model, ranks)
+
+
 def encode_and_decode(documents: DataFrame, ranks_path: str, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Token ids of every whole text and the bytes they decode to.
@@ -105,10 +112,10 @@ def encode_and_decode(documents: DataFrame, ranks_path: str, id_col: str = "doc_
     """
     ranks = read_ranks(ranks_path)
     shared = documents.sparkSession.sparkContext.broadcast(
-        (bpe_model(ranks), sorted(ranks.values())))
+        (bpe_model(ranks), tuple(sorted(ranks.values()))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(*shared.value)
+        codec = codec_of(*shared.value)
         for batch in batches:
             ids = [codec.encode(text or "") for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids,
