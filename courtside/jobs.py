@@ -197,7 +197,11 @@ def schedule_density(spark, source_dir):
 
 
 def travel_distance(spark, source_dir):
-    return schedule.travel_distance(Tables(spark, source_dir).games)
+    """Miles between consecutive venues, measured with the table of arena locations."""
+    t = Tables(spark, source_dir)
+    places = t.raw("arena_locations").select(
+        "arena_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    return schedule.travel_distance(t.games, places)
 
 
 def latest_game_date(games: DataFrame):
@@ -312,8 +316,11 @@ def compare_teams(spark, source_dir):
 
 
 def conference_parity(spark, source_dir):
+    """Net-rating gap between conferences; teams without one are left out."""
     t = Tables(spark, source_dir)
-    return teams.conference_parity(t.team_games, t.games, t.team_current)
+    conferences = (t.raw("team_conferences").where("conference is not null")
+                   .groupBy("team_id").agg(F.max(F.trim("conference")).alias("group_name")))
+    return teams.conference_parity(t.team_games, t.games, t.team_current, conferences)
 
 
 # ------------------------------------------------------------------ periods

@@ -31,13 +31,3 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     """
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
-
-
-# Default number of rows an interactive result returns.
-DEFAULT_RESULT_ROWS = 200
-
-
-def bounded(df: DataFrame, cap: int = DEFAULT_RESULT_ROWS, order: Sequence[Column] = ()) -> DataFrame:
-    """At most ``cap`` rows of a result for display; with ``order`` the first ones
-    under it (a top-k, no full sort)."""
-    return (df.orderBy(*order) if order else df).limit(cap)

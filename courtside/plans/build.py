@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from courtside.plans import quality
 from courtside.plans import warehouse as wh
 from courtside.plans.tables import Tables
 
@@ -95,6 +96,11 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         report = list(pool.map(run, steps))
     write_rejected_games(spark, source_dir, out_dir)
+    if not skip_events:
+        # Checked on the tables as written, and kept beside them.
+        built = Tables(spark, source_dir, warehouse_dir=out_dir)
+        write_table(quality.integrity_report(built.events, built.player_games, built.team_games,
+                                             built.games, built.players), f"{out_dir}/integrity_report")
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

@@ -152,11 +152,11 @@ def export_game_events(events: DataFrame, game_ids: Sequence[str], out: str) ->
     the rows as written (read back with the same schema)."""
     rows = events.where(F.col("game_id").isin(list(game_ids))).select(*EXPORT_COLUMNS)
     schema = rows.schema
-    (rows.write.mode("overwrite").option("header", True).option("escape", '"')
-     .csv(out))
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.mode("overwrite").options(header=True, escape='"', **spaces).csv(out)
     spark = events.sparkSession
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(out))
+    return spark.read.schema(schema).options(
+        header=True, escape='"', multiLine=True, **spaces).csv(out)
 
 
 def lineup_stints(events: DataFrame, games: DataFrame) -> DataFrame:

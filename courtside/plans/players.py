@@ -215,21 +215,17 @@ def season_ranks(player_games: DataFrame, games: DataFrame) -> DataFrame:
     return per.withColumn("pts_rank", F.rank().over(w).cast("int"))
 
 
-def approx_active_players(player_games: DataFrame, games: DataFrame,
-                          exact_below: int = 1000) -> DataFrame:
-    """Distinct players who appeared per season.
+def approx_active_players(player_games: DataFrame, games: DataFrame) -> DataFrame:
+    """Distinct players who appeared per season, counted exactly in two steps.
 
-    A HyperLogLog++ sketch (1% relative standard deviation) estimates the count;
-    seasons whose estimate is small report the exact distinct count, which the
-    same aggregation computes from (season, person) pairs already reduced map-side.
+    Rows are first summed up per (season, person), partly before the shuffle, so the
+    second step meets one row per player and no season gathers its raw rows.
     """
     rows = with_game(player_games, games).where(
         F.col("season_year").isNotNull() & F.col("num_minutes").isNotNull())
-    agg = rows.groupBy("season_year").agg(
-        F.approx_count_distinct("person_id", 0.01).alias("hll"),
-        F.countDistinct("person_id").alias("exact"), F.count(F.lit(1)).alias("rows"))
-    est = F.when(F.col("hll") < exact_below * 1.1, F.col("exact")).otherwise(F.col("hll"))
-    return agg.select("season_year", est.cast("bigint").alias("players_approx"), "rows")
+    per_player = rows.groupBy("season_year", "person_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_player.groupBy("season_year").agg(
+        F.count("person_id").cast("bigint").alias("players_approx"), F.sum("n").alias("rows"))
 
 
 def team_contributions(player_games: DataFrame, players: DataFrame,

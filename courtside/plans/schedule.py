@@ -178,6 +178,10 @@ def _haversine(lat1, lon1, lat2, lon2):
     return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(a))
 
 
+# Arena id of games whose venue is not known.
+UNKNOWN_ARENA = 0
+
+
 def travel_distance(games: DataFrame, arena_coords: DataFrame | None = None) -> DataFrame:
     """Travel between consecutive game venues per team and season.
 
@@ -185,7 +189,7 @@ def travel_distance(games: DataFrame, arena_coords: DataFrame | None = None) ->
     With ``arena_coords`` (arena_id, lat, lon) the trips are measured as
     great-circle miles; without it, miles stay NULL and only trips are counted.
     """
-    g = games.where(F.col("season_year").isNotNull() & F.col("arena_id").isNotNull())
+    g = games.where(F.col("season_year").isNotNull() & (F.col("arena_id") != UNKNOWN_ARENA))
     sides = both_sides(g, ["season_year", "game_datetime_est", "game_date", "arena_id"])
     if arena_coords is not None:
         coords = sized_dimension(arena_coords.select("arena_id", "lat", "lon"))

@@ -282,11 +282,30 @@ def test_feed_csv_round_trip_drops_malformed_lines(spark):
     assert rows(export_parquet(back, f"{folder}/out")) == rows(back)
 
 
-def test_bounded_result_is_a_top_k(spark):
-    from courtside.operators.ranking import bounded
-    df = spark.range(1000).withColumnRenamed("id", "v")
-    assert [r.v for r in bounded(df, 5, [F.col("v").desc()]).collect()] == [999, 998, 997, 996, 995]
-    assert bounded(df).count() == 200
+def test_active_players_are_counted_once(spark):
+    games = spark.createDataFrame([("1", "2020-21"), ("2", "2020-21"), ("3", None)],
+                                  "game_id string, season_year string")
+    lines = spark.createDataFrame([("1", 7, 3.0), ("2", 7, 1.0), ("1", 8, 2.0), ("2", 9, None),
+                                   ("3", 9, 5.0)], "game_id string, person_id long, num_minutes double")
+    from courtside.plans.players import approx_active_players
+    assert [tuple(r) for r in approx_active_players(lines, games).collect()] == [("2020-21", 2, 3)]
+
+
+def test_arenas_with_several_home_teams(spark):
+    from courtside.plans.venues import multi_tenant_arenas
+    arenas = spark.createDataFrame([(1, "Hall", "X"), (2, "Hall", "X"), (3, "Dome", "Y")],
+                                   "arena_id long, arena_name string, arena_city string")
+    games = spark.createDataFrame([(1, 10), (1, 10), (2, 11), (3, 12), (3, None), (None, 13)],
+                                  "arena_id long, home_team_id long")
+    assert [tuple(r) for r in multi_tenant_arenas(arenas, games).collect()] == [("Hall", "X", 2, 3)]
+
+
+def test_exported_text_keeps_its_spaces(spark, tmp_path):
+    # Made-up event with padded text.
+    from courtside.plans.events import EXPORT_COLUMNS, export_game_events
+    row = {c: "  padded text  " if c == "description" else "1" for c in EXPORT_COLUMNS}
+    found = export_game_events(spark.createDataFrame([row]), ["1"], str(tmp_path / "events"))
+    assert found.first()["description"] == "  padded text  "
 
 
 def test_stream_hourly_counts_resume_without_double_counting(spark):
