@@ -7,8 +7,9 @@ by stochastic gradient descent.  Because everything up to the softmax is linear,
 prediction uses one table of class scores per bucket.
 
 Predictions are rejected where they would be guesses: on documents kept out of
-training, the rejection level is the highest confidence under which more than half
-of the predictions were wrong.
+training, the rejection level is the highest confidence under which most predictions
+were wrong.  A few errors are no evidence; without more, only texts without a letter
+are rejected.
 """
 
 from __future__ import annotations
@@ -93,12 +94,12 @@ def fit(rows: list[tuple[str, str]], buckets: int = 1 << 14, width: int = 16, st
     return model
 
 
-def rejection_level(outcomes: list[tuple[float, bool]]) -> float:
-    """Highest confidence up to which predictions were wrong more often than right."""
+def rejection_level(outcomes: list[tuple[float, bool]], evidence: int = 5) -> float:
+    """Highest confidence up to which wrong predictions outnumber right ones by ``evidence``."""
     level, wrong = 0.0, 0
     for confidence, right in sorted(outcomes):
         wrong += -1 if right else 1
-        if wrong > 0:
+        if wrong >= evidence:
             level = confidence
     return level
 
