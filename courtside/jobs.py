@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.naming import standardize_columns
-from courtside.plans import (chat, events, odds, officials, periods, players, quality, schedule,
-                             shots, teams, venues)
+from courtside.plans import (chat, events, forecast, lineups, odds, officials, periods, players,
+                             quality, schedule, shots, teams, venues)
 from courtside.plans import build as builder
 from courtside.plans.tables import Tables
 from courtside.sources import profile
-from courtside.sources.raw import RAW_TABLES
+from courtside.sources.raw import RAW_TABLES, raw_path
 from courtside.streaming import events as stream
 
 
@@ -116,7 +116,7 @@ def integrity_report(spark, source_dir):
 # --------------------------------------------------------------- streaming
 
 def stream_play_by_play_ingest(spark, source_dir):
-    feed = stream.event_stream(spark, source_dir, "play_by_play.parquet")
+    feed = stream.event_stream(spark, raw_path(source_dir, "play_by_play"))
     table = output_dir(spark, source_dir, "stream", "events")
     q = stream.ingest_events(feed, table, output_dir(spark, source_dir, "stream", "events_ckpt"))
     q.awaitTermination()
@@ -124,7 +124,7 @@ def stream_play_by_play_ingest(spark, source_dir):
 
 
 def stream_hourly_action_counts(spark, source_dir):
-    feed = stream.event_stream(spark, source_dir, "play_by_play.parquet")
+    feed = stream.event_stream(spark, raw_path(source_dir, "play_by_play"))
     table = output_dir(spark, source_dir, "stream", "hourly_counts")
     q = stream.hourly_action_counts(feed, table,
                                     output_dir(spark, source_dir, "stream", "hourly_ckpt"))
@@ -471,11 +471,17 @@ def export_game_events(spark, source_dir):
     return events.export_game_events(ev, ids, output_dir(spark, source_dir, "exports", "events"))
 
 
+def _court_tables(t: Tables):
+    return (t.events_for("seconds_elapsed", "score_home", "score_away"), t.games, t.player_games,
+            lineups.build_substitutions(t.raw("substitutions")))
+
+
 def lineup_stints(spark, source_dir):
-    t = Tables(spark, source_dir)
-    return events.lineup_stints(t.events_for(
-        "team_id", "person_id", "action_type", "seconds_elapsed", "score_home", "score_away"),
-        t.games)
+    return lineups.lineup_stints(*_court_tables(Tables(spark, source_dir)))
+
+
+def player_on_off(spark, source_dir):
+    return lineups.player_on_off(*_court_tables(Tables(spark, source_dir)))
 
 
 # -------------------------------------------------------------------- shots
@@ -618,3 +624,27 @@ def text_policy_scan(spark, source_dir):
 def message_entity_tags(spark, source_dir):
     t = Tables(spark, source_dir)
     return chat.message_entity_tags(t.raw("conversations"), t.players, t.team_current)
+
+
+# ------------------------------------------------------- across the sources
+
+def team_shot_diet(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return shots.team_shot_diet(t.events_for(
+        "team_id", "is_field_goal", "shot_value", "shot_result", "x_legacy", "y_legacy"), t.games)
+
+
+def score_reconciliation(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return quality.score_reconciliation(t.games, t.events_for("score_home", "score_away"),
+                                        t.team_games, t.player_games)
+
+
+def against_the_spread(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return odds.against_the_spread(t.main_lines, t.games)
+
+
+def schedule_forecast(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return forecast.schedule_forecast(t.scheduled_games, t.games)

@@ -10,6 +10,7 @@ row counts come from the written Parquet files (footer metadata).
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def table_path(out_dir: str, table: str, source_dir: str) -> str:
+    """Where a load of ``source_dir`` puts a table.
+
+    Market odds have no key and accumulate: every source folder is a load of its own, so
+    other loads stay and repeating one replaces only its own rows.
+    """
+    if table != "market_odds":
+        return f"{out_dir}/{table}"
+    return f"{out_dir}/{table}/load={hashlib.sha1(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def write_rejected_games(spark: SparkSession, source_dir: str, out_dir: str) -> int:
     """Keep games rows with over-long ids aside (never truncated); return their count."""
     t = Tables(spark, source_dir)
@@ -88,7 +100,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
 
     def run(step) -> tuple[str, int]:
         name, table, build = step
-        path = f"{out_dir}/{table}"
+        path = table_path(out_dir, table, source_dir)
         if keep and path_exists(spark, path):
             return name, spark.read.parquet(path).count()
         return name, write_table(build(raw, raw), path)
@@ -109,7 +121,7 @@ def build_one(spark: SparkSession, source_dir: str, name: str, out_dir: str) ->
     raw = Tables(spark, source_dir)
     for step, table, build in BUILD_STEPS:
         if step == name:
-            path = f"{out_dir}/{table}"
+            path = table_path(out_dir, table, source_dir)
             write_table(build(raw, raw), path)
             return spark.read.parquet(path)
     raise KeyError(name)

@@ -157,40 +157,3 @@ def export_game_events(events: DataFrame, game_ids: Sequence[str], out: str) ->
     spark = events.sparkSession
     return spark.read.schema(schema).options(
         header=True, escape='"', multiLine=True, **spaces).csv(out)
-
-
-def lineup_stints(events: DataFrame, games: DataFrame) -> DataFrame:
-    """Lineup stints between substitutions, with time and points per lineup.
-
-    A team's substitution events cut its game into stints; the lineup of a
-    stint is the sorted set of that team's players seen acting in it (the feed
-    names the substituted player but not the direction).  Each event is paired
-    with the game's two teams (a factor of two), stints are numbered with a
-    running count per (game, team), and per lineup the stints, seconds on court
-    and points scored and allowed are summed.
-    """
-    w = _by_game()
-    rows = events.select(
-        "game_id", "action_number", "team_id", "person_id", "action_type", "seconds_elapsed",
-        (F.col("score_home") - F.coalesce(F.lag("score_home").over(w), F.lit(0))).alias("hr"),
-        (F.col("score_away") - F.coalesce(F.lag("score_away").over(w), F.lit(0))).alias("ar"))
-    sides = games.select("game_id", F.inline(F.array(
-        F.struct(F.col("home_team_id").alias("lineup_team"), F.lit(True).alias("home")),
-        F.struct(F.col("away_team_id").alias("lineup_team"), F.lit(False).alias("home")))))
-    ev = rows.join(sides.where(F.col("lineup_team").isNotNull()), "game_id")
-    own = F.col("team_id") == F.col("lineup_team")
-    is_sub = F.col("action_type") == "substitution"
-    tw = Window.partitionBy("game_id", "lineup_team").orderBy("action_number").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("stint", F.sum(F.coalesce(own & is_sub, F.lit(False)).cast("int")).over(tw))
-    scored = F.when(F.col("home"), F.col("hr")).otherwise(F.col("ar"))
-    allowed = F.when(F.col("home"), F.col("ar")).otherwise(F.col("hr"))
-    stints = ev.groupBy("game_id", "lineup_team", "stint").agg(
-        F.array_join(F.array_sort(F.collect_set(
-            F.when(own & ~is_sub, F.col("person_id").cast("string")))), ",").alias("lineup"),
-        (F.max("seconds_elapsed") - F.min("seconds_elapsed")).alias("seconds"),
-        F.sum(scored).alias("points_for"), F.sum(allowed).alias("points_against"))
-    return stints.groupBy(F.col("lineup_team").alias("team_id"), "lineup").agg(
-        F.count(F.lit(1)).alias("stints"), rounded(F.sum("seconds"), 1).alias("seconds"),
-        F.sum("points_for").cast("bigint").alias("points_for"),
-        F.sum("points_against").cast("bigint").alias("points_against"))

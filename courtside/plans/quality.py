@@ -115,3 +115,24 @@ def rejected_games(games: DataFrame) -> DataFrame:
     return games.where(is_overlong_key("game_id")).select(
         "game_id", F.length(t).alias("id_length"), "game_date", "home_team_id", "away_team_id",
         "home_score", "away_score")
+
+
+def score_reconciliation(games: DataFrame, events: DataFrame, team_games: DataFrame,
+                         player_games: DataFrame) -> DataFrame:
+    """Final score of both sides of every game by four feeds, and how far they disagree."""
+    last = events.groupBy("game_id").agg(F.max("score_home").alias("last_home"),
+                                         F.max("score_away").alias("last_away"))
+    sides = games.join(last, "game_id", "left").select("game_id", F.inline(F.array(*(
+        F.struct(F.lit(side).alias("side"), F.col(f"{side}_team_id").alias("team_id"),
+                 F.col(f"{side}_score").alias("game_score"), F.col(f"last_{side}").alias("event_score"))
+        for side in ("home", "away")))))
+    scored = player_games.groupBy("game_id", "team_id").agg(
+        F.sum("points").cast("bigint").alias("player_score"))
+    rows = (sides.join(team_games.select("game_id", "team_id", F.col("pts").cast("int").alias("team_score")),
+                       ["game_id", "team_id"], "left")
+            .join(scored, ["game_id", "team_id"], "left"))
+    scores = ["game_score", "event_score", "team_score", "player_score"]
+    sources = sum((F.col(c).isNotNull().cast("int") for c in scores), F.lit(0))
+    return rows.select(
+        "game_id", "side", "team_id", *scores, sources.alias("sources"),
+        F.when(sources >= 2, F.greatest(*scores) - F.least(*scores)).cast("bigint").alias("difference"))

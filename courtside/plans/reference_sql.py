@@ -1227,3 +1227,57 @@ REJECTED_GAMES_SQL = f"""
 SELECT game_id, length(trim(game_id)) AS id_length, game_date, home_team_id, away_team_id,
        home_score, away_score
 FROM games WHERE {_overlong('game_id')}"""
+
+# ------------------------------------------------------- across the sources
+
+_DIET_COLUMNS = ("team_id", "is_field_goal", "shot_value", "shot_result", "x_legacy", "y_legacy")
+
+TEAM_SHOT_DIET_SQL = with_events("""
+SELECT season_year, team_id, zone, count(*) AS fga, count(*) FILTER (WHERE shot_result = 'Made') AS fgm,
+       count(*) FILTER (WHERE shot_result = 'Made') / count(*) AS fg_pct,
+       coalesce(sum(worth) FILTER (WHERE shot_result = 'Made'), 0) / count(*) AS points_per_shot,
+       count(*) / sum(count(*)) OVER (PARTITION BY season_year, team_id) AS share
+FROM (SELECT g.season_year, e.team_id, e.shot_result, CASE WHEN shot_value = 3 THEN 3 ELSE 2 END AS worth,
+             CASE WHEN x_legacy IS NULL OR y_legacy IS NULL THEN 'Unknown'
+                  WHEN shot_value = 3 AND y_legacy <= 87.5 THEN 'Corner 3'
+                  WHEN shot_value = 3 THEN 'Above-break 3'
+                  WHEN x_legacy * x_legacy + y_legacy * y_legacy < 2500 THEN 'Restricted area'
+                  WHEN x_legacy BETWEEN -80 AND 80 AND y_legacy <= 137.5 THEN 'Paint'
+                  ELSE 'Mid-range' END AS zone
+      FROM events_b e LEFT JOIN games_b g USING (game_id) WHERE is_field_goal)
+GROUP BY season_year, team_id, zone""", _DIET_COLUMNS, "games_b")
+
+SCORE_RECONCILIATION_SQL = with_events("""
+SELECT game_id, side, team_id, game_score, event_score, team_score, player_score,
+       CAST(len(scores) AS INTEGER) AS sources,
+       CASE WHEN len(scores) >= 2 THEN list_max(scores) - list_min(scores) END AS difference
+FROM (SELECT s.*, t.pts AS team_score, p.player_score,
+             list_filter([game_score, event_score, t.pts, p.player_score], lambda x: x IS NOT NULL) AS scores
+      FROM (SELECT game_id, 'home' AS side, home_team_id AS team_id, home_score AS game_score,
+                   (SELECT max(score_home) FROM events_b e WHERE e.game_id = g.game_id) AS event_score
+            FROM games_b g
+            UNION ALL
+            SELECT game_id, 'away', away_team_id, away_score,
+                   (SELECT max(score_away) FROM events_b e WHERE e.game_id = g.game_id)
+            FROM games_b g) s
+      LEFT JOIN team_games_b t USING (game_id, team_id)
+      LEFT JOIN (SELECT game_id, team_id, CAST(sum(points) AS BIGINT) AS player_score
+                 FROM player_games_b GROUP BY ALL) p USING (game_id, team_id))""",
+    ("score_home", "score_away"), "games_b", "team_games_b", "player_games_b")
+
+AGAINST_THE_SPREAD_SQL = with_tables("""
+SELECT season_year, team_id, count(*) AS lines, count(*) FILTER (WHERE own + spread > other) AS covers,
+       count(*) FILTER (WHERE own + spread = other) AS pushes,
+       count(*) FILTER (WHERE own + spread < other) AS fails,
+       count(*) FILTER (WHERE own + other > over_total) AS overs,
+       count(*) FILTER (WHERE own + other < over_total) AS unders
+FROM (SELECT season_year, over_total, unnest([
+               {'team_id': team1_id, 'own': away_score, 'other': home_score, 'spread': team1_spread},
+               {'team_id': team2_id, 'own': home_score, 'other': away_score, 'spread': team2_spread}],
+             recursive := true)
+      FROM (SELECT * FROM main_lines_b m JOIN games_b g
+              ON g.away_team_id = m.team1_id AND g.home_team_id = m.team2_id
+             AND g.game_date BETWEEN CAST(m.snapshot_ts AS DATE) AND CAST(m.snapshot_ts AS DATE) + 7
+            QUALIFY row_number() OVER (PARTITION BY game_link ORDER BY game_date, game_id) = 1)
+      WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND season_year IS NOT NULL)
+GROUP BY season_year, team_id""", "main_lines_b", "games_b")

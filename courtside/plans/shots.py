@@ -192,3 +192,29 @@ def three_point_splits(events: DataFrame, players: DataFrame, first_name: str,
         who.select("person_id"), "person_id")
     return s.groupBy("shot_result").agg(F.count(F.lit(1)).alias("attempts"),
                                         rounded(F.avg("shot_distance"), 1).alias("avg_dist_ft"))
+
+
+def team_shot_diet(events: DataFrame, games: DataFrame) -> DataFrame:
+    """Per season and team, where its shots come from and what they yield.
+
+    Zones come from the distance to the rim in tenths of a foot; a three is a corner
+    three where the line runs straight, up to 8.75 feet out from the rim.
+    """
+    x, y, value = F.col("x_legacy"), F.col("y_legacy"), F.col("shot_value")
+    zone = (F.when(x.isNull() | y.isNull(), "Unknown")
+            .when(value == 3, F.when(y <= 87.5, "Corner 3").otherwise("Above-break 3"))
+            .when(F.hypot(x, y) < 50, "Restricted area")
+            .when((F.abs(x) <= 80) & (y <= 137.5), "Paint")
+            .otherwise("Mid-range"))
+    made = F.col("shot_result") == "Made"
+    counts = (events.where("is_field_goal").select("game_id", "team_id", zone.alias("zone"), made.alias("made"),
+                                                   F.when(value == 3, 3).otherwise(2).alias("worth"))
+              .join(games.select("game_id", "season_year"), "game_id", "left")
+              .groupBy("season_year", "team_id", "zone").agg(
+                  F.count("*").alias("fga"), F.count_if("made").alias("fgm"),
+                  F.coalesce(F.sum(F.when(F.col("made"), F.col("worth"))), F.lit(0)).alias("points")))
+    team = Window.partitionBy("season_year", "team_id")
+    return counts.select("season_year", "team_id", "zone", "fga", "fgm",
+                         (F.col("fgm") / F.col("fga")).alias("fg_pct"),
+                         (F.col("points") / F.col("fga")).alias("points_per_shot"),
+                         (F.col("fga") / F.sum("fga").over(team)).alias("share"))

@@ -23,23 +23,14 @@ from courtside.plans.warehouse import EVENT_COLUMNS, type_events
 EVENT_KEYS = ["game_id", "action_number"]
 
 
-def event_stream(spark: SparkSession, feed_dir: str, file_pattern: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw play-by-play feed as a stream: every Parquet file arriving in
-    ``feed_dir`` (optionally only names matching ``file_pattern``)."""
-    reader = spark.readStream.schema(_feed_schema(spark, feed_dir, file_pattern))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+def event_stream(spark: SparkSession, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw play-by-play feed as a stream: one Parquet file, or a folder in which files arrive."""
+    feed = feed.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(feed).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_dir)
-
-
-def _feed_schema(spark: SparkSession, feed_dir: str, file_pattern: str | None):
-    reader = spark.read
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(feed_dir).schema
+    # Streams take a single file only by a pattern; this one matches just the feed's own name.
+    return reader.parquet(f"{feed[:-1]}[{feed[-1]}]")
 
 
 def deduplicated_events(raw_stream: DataFrame) -> DataFrame:

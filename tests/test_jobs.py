@@ -68,8 +68,25 @@ def test_over_long_game_ids_are_rejected_not_truncated(spark):
     assert built.count() == raw.count() - overlong
 
 
+def test_market_odds_of_several_loads_add_up(spark):
+    out, sources = scratch(), [data_dir("odd"), data_dir(SAMPLE)]
+    sizes = [build.build_one(spark, src, "build_market_odds", out).count() for src in (*sources, sources[0])]
+    assert sizes[0] == sizes[2] > 0
+    assert Tables(spark, sources[0], warehouse_dir=out).market_odds.count() == sizes[0] + sizes[1]
+
+
 # --------------------------------------------------------------- streaming
 
+def test_stream_reads_a_feed_stored_as_a_folder(spark):
+    raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
+    feed, out = f"{scratch()}/play_by_play.parquet", scratch()
+    raw.repartition(3).write.parquet(feed)
+    stream.ingest_events(stream.event_stream(spark, feed), f"{out}/events", f"{out}/state").awaitTermination()
+    keys = ["game_id", "action_number"]
+    assert rows(spark.read.parquet(f"{out}/events").select(*keys)) == rows(
+        Tables(spark, data_dir(SAMPLE)).events.select(*keys))
+
+
 def test_stream_ingest_resumes_without_loss_or_repeats(spark):
     feed = scratch()
     events_raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
@@ -184,24 +201,6 @@ def test_conference_parity_brute_force(spark):
     assert out.net_rating_gap == round(means.max() - means.min(), 3)
 
 
-def test_lineup_stints_brute_force(spark):
-    # A made-up game: team 1 scores twice, substitutes, then team 2 scores.
-    ev = spark.createDataFrame([
-        ("g", 1, 1, 11, "2pt", 0.0, 2, 0),
-        ("g", 2, 1, 12, "2pt", 30.0, 4, 0),
-        ("g", 3, 1, 13, "substitution", 60.0, 4, 0),
-        ("g", 4, 2, 21, "3pt", 90.0, 4, 3),
-        ("g", 5, 1, 13, "rebound", 120.0, 4, 3),
-    ], "game_id string, action_number int, team_id bigint, person_id bigint, action_type string, "
-       "seconds_elapsed double, score_home int, score_away int")
-    games = spark.createDataFrame([("g", 1, 2)], "game_id string, home_team_id bigint, "
-                                                 "away_team_id bigint")
-    got = {(r.team_id, r.lineup): (r.stints, r.seconds, r.points_for, r.points_against)
-           for r in events.lineup_stints(ev, games).collect()}
-    assert got[(1, "11,12")] == (1, 30.0, 4, 0)
-    assert got[(1, "13")] == (1, 60.0, 0, 3)
-
-
 # ----------------------------------------------------- chat jobs, made-up text
 
 def chat_rows(spark):
