@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtside.functions.parse import strip_ws
 from courtside.operators.dedup import ascending, descending
 from courtside.operators.ranking import top_k
+from courtside.operators.running import running_sums, with_rows_before
 from courtside.plans.common import (count_true, exact_avg, exact_sum, long_form, rounded, snapped,
                                     with_game)
 
@@ -124,19 +125,16 @@ def compare_players(player_games: DataFrame, players: DataFrame,
 def career_milestones(player_games: DataFrame, games: DataFrame,
                       thresholds: Sequence[int] = POINT_MILESTONES) -> DataFrame:
     """First game where running career points pass each threshold, and the first
-    triple-double.  One window pass per person for the running sum, then one
-    aggregation picks every milestone with ``min_by`` over the game sequence."""
+    triple-double.  Running sums are taken date by date, so no career is sorted in one
+    task; one aggregation then picks every milestone with ``min_by`` over the sequence."""
     rows = player_games.join(games.select("game_id", "game_date"), "game_id")
-    order = [ascending("game_date"), ascending("game_id")]
-    w = Window.partitionBy("person_id").orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tens = sum((F.coalesce(F.col(m), F.lit(0)) >= DOUBLE_DIGITS).cast("int")
                for m in TRIPLE_DOUBLE_MEASURES)
-    rows = rows.select(
-        "person_id", "game_id", "game_date",
-        F.sum(F.coalesce(F.col("points"), F.lit(0))).over(running).cast("bigint")
-        .alias("running_points"),
-        F.row_number().over(w).alias("seq"), (tens >= 3).alias("triple_double"))
+    rows = rows.select("person_id", "game_id", "game_date", "points",
+                       (tens >= 3).alias("triple_double"))
+    rows = running_sums(
+        rows, ["person_id"], F.col("game_date"), [ascending("game_id")],
+        {"running_points": F.col("points").cast("bigint"), "seq": F.lit(1)})
     hit = F.struct("game_id", "game_date", "running_points")
     marks = [(f"points_{n}", F.col("running_points") >= n) for n in thresholds]
     marks.append(("triple_double", F.col("triple_double")))
@@ -211,8 +209,10 @@ def season_ranks(player_games: DataFrame, games: DataFrame) -> DataFrame:
     per = rows.groupBy("season_year", "person_id").agg(
         F.sum("points").cast("bigint").alias("points"), F.count("points").alias("games"))
     per = per.where(F.col("games") >= 1)
-    w = Window.partitionBy("season_year").orderBy(F.col("points").desc())
-    return per.withColumn("pts_rank", F.rank().over(w).cast("int"))
+    # Blocks of ten points, from the highest total down.
+    ranked = with_rows_before(per, "season_year", "points", -F.floor(F.col("points") / 10),
+                              "above", descending=True)
+    return ranked.select(*per.columns, (F.col("above") + 1).cast("int").alias("pts_rank"))
 
 
 def approx_active_players(player_games: DataFrame, games: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Game-level reports: records, logs, schedule density, headers and KPIs.
 
 Games are turned into one row per (game, side) with ``both_sides`` (a single
-scan); per-team windows are partitioned by (team, season), so a window
-partition holds one team's season (~100 games) even for the busiest team.
+scan).  Running records add up day by day; rest days and travel still sort the
+season of a team in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from courtside.functions import calendar as cal
 from courtside.operators.dedup import ascending, descending
 from courtside.operators.joins import sized_dimension
 from courtside.operators.ranking import top_k
+from courtside.operators.running import running_sums
 from courtside.plans.common import both_sides, count_true, rounded
 from courtside.plans.warehouse import full_team_name
 
@@ -59,15 +60,15 @@ def team_game_log(games: DataFrame) -> DataFrame:
     result = (F.when(F.col("team_pts") > F.col("opp_pts"), "W")
               .when(F.col("team_pts") < F.col("opp_pts"), "L"))
     sides = sides.withColumn("result", result)
-    w = (Window.partitionBy("team_id", "season_year")
-         .orderBy(ascending("game_datetime_est"), ascending("game_id"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sides = running_sums(
+        sides, ["team_id", "season_year"], F.to_date("game_datetime_est"),
+        [ascending("game_datetime_est"), ascending("game_id")],
+        {"wins_to_date": (F.col("result") == "W").cast("bigint"),
+         "losses_to_date": (F.col("result") == "L").cast("bigint")})
     return sides.select(
         "team_id", "game_id", "game_date", "season_year",
         F.when(F.col("is_home"), "vs").otherwise("@").alias("venue"), "opponent_id", "team_pts",
-        "opp_pts", "result",
-        F.count(F.when(F.col("result") == "W", 1)).over(w).alias("wins_to_date"),
-        F.count(F.when(F.col("result") == "L", 1)).over(w).alias("losses_to_date"))
+        "opp_pts", "result", "wins_to_date", "losses_to_date")
 
 
 def _week_monday(d):
