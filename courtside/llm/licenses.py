@@ -1,19 +1,24 @@
 """Licence notices in texts, by an exact set-similarity join with known notices.
 
-Every line of a text is a block.  A block matches a notice when it holds at least
-the share ``containment`` of the notice's distinct words.  Words are ordered by how
-many blocks of the corpus have them, rarest first; a matching block must then hold
-one of the first few words of the notice (its prefix), must have enough words, and
-must find enough of them from that word on.  Only blocks that pass are compared.
+Blocks are windows of words, a little longer than a notice, at every place of a text;
+line breaks do not matter.  A block matches a notice when it holds at least the share
+``containment`` of the notice's distinct words.  Words are ordered by how often the
+corpus has them, rarest first; the rarest word a matching block holds must be one of
+the first few words of the notice (its prefix), and enough of the notice's later words
+must stand around it.  Only blocks that pass are compared.
 
 Everything runs as Spark SQL expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.storage import stored
+
 # Phrases that name a licence outright.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
@@ -35,6 +40,7 @@ NOTICES = (
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("cc0", "dedicated to the public domain under cc0 1 0 universal"),
     ("epl", "made available under the terms of the eclipse public license 2 0"),
+    ("gpl", "licensed under the gnu general public license version 3"),
     ("gpl", "this work is licensed under the gnu general public license version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or "
             "without fee is hereby granted"),
@@ -79,51 +85,78 @@ def phrase_places(text: Column, phrases=PHRASES) -> Column:
     return F.concat(*places)
 
 
-def notice_table(spark: SparkSession, notices=NOTICES) -> DataFrame:
-    """Notices with their distinct words: notice (number), label, words."""
-    rows = [(i, label, sorted(set(text.split(" ")))) for i, (label, text) in enumerate(notices)]
-    return spark.createDataFrame(rows, "notice int, label string, words array<string>")
-
+def notice_table(spark: SparkSession, notices=NOTICES, containment: float = 0.8) -> DataFrame:
+    """Notices with their distinct words: notice (number), label, words, how many of them a
+    block needs, and the block's length, which leaves room for as many words put in."""
+    rows = []
+    for i, (label, text) in enumerate(notices):
+        listed = text.split(" ")
+        rows.append((i, label, sorted(set(listed)), math.ceil(len(set(listed)) * containment - 1e-9),
+                     math.ceil(len(listed) / containment - 1e-9)))
+    return spark.createDataFrame(
+        rows, "notice int, label string, words array<string>, needed int, length int")
 
-def match_notices(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  notices=NOTICES, containment: float = 0.8) -> DataFrame:
-    """Every block that holds enough of a notice.
 
-    Returns doc_id, line (from 0), notice, label and score (the share of the
-    notice's words in the block), one row per match.  Null and empty texts have no
-    blocks; equal lines match alike.
+def list_words(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               notices=NOTICES) -> DataFrame:
+    """One pass over the texts: row (a number), doc_id, n_words, places of outright phrases,
+    and held, the words that notices have too, with their places."""
+    vocabulary = sorted({w for _, text in notices for w in text.split(" ")})
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    held = F.transform("listed", lambda word, at: F.when(
+        word.isin(vocabulary), F.struct(at.alias("at"), word.alias("word"))))
+    return stored(
+        documents.select(F.col(id_col).alias("doc_id"), phrase_places(text).alias("places"),
+                         words(F.lower(text)).alias("listed"))
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                F.size("listed").cast("long").alias("n_words"), "places",
+                F.filter(held, lambda word: word.isNotNull()).alias("held")), "licence-words")
+
+
+def _blocks(near: Column, length: Column) -> Column:
+    """The block from each word of ``near`` on, cut after the last word that is new in it:
+    start, stop, words."""
+    def block(start: Column) -> Column:
+        firsts = F.filter(near, lambda x: (x["at"] >= start["at"]) & (x["at"] < start["at"] + length)
+                          & ~F.exists(near, lambda y: (y["word"] == x["word"]) & (y["at"] < x["at"])
+                                      & (y["at"] >= start["at"])))
+        return F.struct(start["at"].alias("start"), (F.array_max(firsts["at"]) + 1).alias("stop"),
+                        F.array_sort(firsts["word"]).alias("words"))
+    return F.transform(near, block)
+
+
+def match_notices(listed: DataFrame, notices=NOTICES, containment: float = 0.8) -> DataFrame:
+    """Every block that holds enough of a notice, from the table that ``list_words`` gives.
+
+    Returns row, notice, label, start and stop (in words), words (those held) and score
+    (their share of the notice's words), one row per match.
     """
-    spark = documents.sparkSession
-    table = notice_table(spark, notices)
-    vocabulary = F.array(*map(F.lit, sorted({w for _, text in notices for w in text.split(" ")})))
-    shortest = min(len(set(text.split(" "))) for _, text in notices)
-    least = -(-shortest * int(containment * 1000) // 1000)
-    blocks = (documents.select(F.col(id_col).alias("doc_id"),
-                               F.posexplode(F.split(text_col, "\n")).alias("line", "block"))
-              .select("doc_id", "line", F.array_intersect(
-                  F.split(F.lower("block"), _GAPS), vocabulary).alias("held"))
-              .where(F.size("held") >= least))
-
-    # Rarest words first, counted over all blocks that could match.
-    counts = blocks.select(F.explode("held").alias("word")).groupBy("word").count()
-    needed = F.ceil(F.size("words") * F.lit(containment) - 1e-9).cast("int")
-    by_rarity = Window.partitionBy("notice").orderBy(F.coalesce("count", F.lit(0)), "word")
-    prefixes = (table.select("notice", "label", "words", needed.alias("needed"),
-                             F.explode("words").alias("word"))
-                .join(F.broadcast(counts), "word", "left")
-                .withColumn("place", F.row_number().over(by_rarity))
+    # Rarest words first, counted over the corpus.
+    counts = listed.select(F.explode("held.word").alias("word")).groupBy("word").count()
+    table = notice_table(listed.sparkSession, notices, containment)
+    ordered = (table.withColumn("word", F.explode("words")).join(F.broadcast(counts), "word", "left")
+               .groupBy("notice", "label", "needed", "length")
+               .agg(F.sort_array(F.collect_list(F.struct(
+                   F.coalesce("count", F.lit(0)).alias("count"), "word")))["word"].alias("words")))
+    prefixes = (ordered.select("*", F.posexplode("words").alias("place", "rarest"))
                 # A block without any of these words lacks too many of the notice.
-                .where(F.col("place") <= F.size("words") - F.col("needed") + 1))
-    candidates = (blocks.select("doc_id", "line", "held", F.explode("held").alias("word"))
-                  .join(F.broadcast(prefixes), "word")
-                  .where(F.size("held") >= F.col("needed"))
-                  .groupBy("doc_id", "line", "notice", "label", "words", "needed", "held")
-                  .agg(F.min("place").alias("first"), F.count("*").alias("met"))
-                  # Words of the notice before the first one met are missing in the block.
-                  .where(F.size("words") - F.col("first") + 1 >= F.col("needed")))
-    overlap = F.size(F.array_intersect("held", "words"))
-    return (candidates.where(overlap >= F.col("needed"))
-            .select("doc_id", "line", "notice", "label", (overlap / F.size("words")).alias("score")))
+                .where(F.col("place") <= F.size("words") - F.col("needed"))
+                # Rarer words of the notice are missing in a block whose rarest word this is.
+                .withColumn("later", F.expr("slice(words, place + 1, size(words))"))
+                .select("notice", "label", "needed", "length", "rarest", "later", "words"))
+    around = F.expr("slice(held, greatest(i - length, 0) + 1, 2 * length + 1)")
+    near = F.filter(around, lambda x: (F.abs(x["at"] - F.col("found.at")) < F.col("length"))
+                    & F.array_contains("words", x["word"]))
+    return (listed.select("row", "held", F.posexplode("held").alias("i", "found"))
+            .join(F.broadcast(prefixes), F.col("found.word") == F.col("rarest"))
+            .select("row", "notice", "label", "needed", "length", "later", F.size("words").alias("size"),
+                    near.alias("near"))
+            .where(F.size(F.array_intersect("near.word", "later")) >= F.col("needed"))
+            .select("row", "notice", "label", "needed", "size",
+                    F.explode(_blocks(F.col("near"), F.col("length"))).alias("block"))
+            .where(F.size("block.words") >= F.col("needed"))
+            .select("row", "notice", "label", "block.*",
+                    (F.size("block.words") / F.col("size")).alias("score")).distinct())
 
 
 def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -131,26 +164,21 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """Licence labels of every document.
 
     Returns doc_id, n_words, places (of outright phrases: word and label), labels
-    (sorted, from phrases and from the notice each block holds most of) and score:
-    1 with a phrase, else the best containment, 0 without a match.  A null text has
-    no words.  Rows that repeat an id get the matches of all of its texts.
+    (sorted, from phrases and the fullest notice of each stretch of words)
+    and score: 1 with a phrase, else the best containment, 0 without a match.
+    One row per input row; a null text has no words.
     """
-    matches = match_notices(documents, id_col, text_col, notices, containment)
-    size = F.create_map(*(x for i, (_, text) in enumerate(notices)
-                          for x in (F.lit(i), F.lit(len(set(text.split(" ")))))))
-    held = F.round(F.col("score") * size[F.col("notice")])
-    best = (matches.groupBy("doc_id", "line")
-            .agg(F.max(F.struct(held.alias("held"), "score", "label")).alias("best"))
-            .groupBy("doc_id").agg(F.collect_set("best.label").alias("noticed"),
+    listed = list_words(documents, id_col, text_col, notices)
+    matches = stored(match_notices(listed, notices, containment), "licence-matches")
+    reach = max(math.ceil(len(text.split(" ")) / containment) for _, text in notices)
+    noticed = (matches.groupBy("row", F.floor(F.col("start") / reach))
+               .agg(F.max(F.struct(F.size("words"), "score", "label")).alias("best"))
+               .groupBy("row").agg(F.collect_set("best.label").alias("noticed"),
                                    F.max("best.score").alias("best_score")))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return (documents.select(F.col(id_col).alias("doc_id"),
-                             F.size(words(text)).cast("long").alias("n_words"),
-                             phrase_places(text).alias("places"))
-            .join(best, "doc_id", "left")
-            .select("doc_id", "n_words", "places",
-                    F.array_sort(F.array_distinct(F.concat(
-                        F.col("places.label"),
-                        F.coalesce("noticed", F.expr("cast(array() as array<string>)"))))).alias("labels"),
-                    F.when(F.size("places") > 0, 1.0).otherwise(
-                        F.coalesce("best_score", F.lit(0.0))).alias("score")))
+    return listed.join(noticed, "row", "left").select(
+        "doc_id", "n_words", "places",
+        F.array_sort(F.array_distinct(F.concat(
+            "places.label",
+            F.coalesce("noticed", F.expr("cast(array() as array<string>)"))))).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(
+            F.coalesce("best_score", F.lit(0.0))).alias("score"))

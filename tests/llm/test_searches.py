@@ -141,14 +141,23 @@ LICENSED = {
     3: "Licensed under CC BY-NC 4.0.", 4: "under CC BY 4.0 licensed", 5: "General\nPublic License",
     6: "Licensed under the License, Apache version two 2.0", 7: "a license", 8: None, 9: "",
     10: "all rights reserved " * 50, 11: "no part of this work may be reproduced, all rights reserved",
+    12: "Licensed under the GNU General Public License version 3",
 }
 
 
 def test_license_scan_matches_brute_force(spark):
-    found = rows(licenses.scan_licenses(spark.createDataFrame(
-        [(i, t, 1) for i, t in LICENSED.items()], "doc_id int, text string, word int")))
-    matches = {(r["doc_id"], r["line"], r["notice"]): r["score"] for r in licenses.match_notices(
-        spark.createDataFrame(list(LICENSED.items()), "doc_id int, text string")).collect()}
+    documents = spark.createDataFrame([(i, t, 1) for i, t in LICENSED.items()],
+                                      "doc_id int, text string, word int")
+    found = rows(licenses.scan_licenses(documents))
+    listed = licenses.list_words(documents)
+    matches = {}
+    for r in licenses.match_notices(listed).join(listed, "row").collect():
+        words = folded_words(LICENSED[r["doc_id"]])[r["start"]:r["stop"]]
+        wanted = set(licenses.NOTICES[r["notice"]][1].split())
+        assert r["words"] == sorted(wanted & set(words))
+        assert abs(r["score"] - len(r["words"]) / len(wanted)) < 1e-9
+        key = r["doc_id"], r["notice"]
+        matches[key] = max(r["score"], matches.get(key, 0))
     expected = {}
     for i, text in LICENSED.items():
         words = folded_words(text)
@@ -158,16 +167,33 @@ def test_license_scan_matches_brute_force(spark):
         assert sorted((p["word"], p["label"]) for p in found[i]["places"]) == sorted(places)
         assert {label for _, label in places} <= set(found[i]["labels"])
         assert (found[i]["score"] > 0) == bool(found[i]["labels"])
-        for line, block in enumerate((text or "").split("\n")):
-            for notice, (_, wanted) in enumerate(licenses.NOTICES):
-                wanted = set(wanted.split())
-                share = len(wanted & set(folded_words(block))) / len(wanted)
-                if share >= 0.8:
-                    expected[i, line, notice] = share
+        for notice, (_, text) in enumerate(licenses.NOTICES):
+            wanted, length = set(text.split()), -(-len(text.split()) * 5 // 4)
+            share = max(len(wanted & set(words[at:at + length])) for at in range(len(words) + 1)) / len(wanted)
+            if share >= 0.8:
+                expected[i, notice] = share
     assert matches.keys() == expected.keys() and len(expected) > 5
     assert all(abs(matches[k] - v) < 1e-9 for k, v in expected.items())
     assert found[3]["labels"] == ["cc-by-nc"] and found[4]["labels"] == ["cc-by"]
-    assert found[11]["labels"] == ["proprietary"]
+    assert found[11]["labels"] == ["proprietary"] and found[12]["labels"] == ["gpl"]
+
+
+def license_labels(spark, texts):
+    found = rows(licenses.scan_licenses(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id int, text string")))
+    return [found[i]["labels"] for i in range(len(texts))]
+
+
+def test_license_notices_may_be_wrapped_but_not_scattered(spark):
+    bsd = max((text for label, text in licenses.NOTICES if label == "bsd"), key=len)
+    scattered = " ".join(f"{word} {'filler ' * 30}" for word in bsd.split())
+    assert license_labels(spark, [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n',
+        " * Redistribution and use in source and binary forms, with or without\n"
+        " * modification, are permitted provided that the following conditions\n * are met:",
+        "Permission to use, copy, modify, and/or distribute this software for any\n"
+        "purpose with or without fee is hereby granted", scattered]) == [["mit"], ["bsd"], ["isc"], []]
 
 
 def test_license_scan_without_documents(no_documents):
