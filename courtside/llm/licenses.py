@@ -22,6 +22,9 @@ from courtside.llm.storage import stored
 # Phrases that name a licence outright.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
+# Notices so short that only their words in a row mean something.
+WORDINGS = (("all rights reserved", "proprietary"),)
+
 # Short notices by which texts declare their licence.
 NOTICES = (
     ("agpl", "licensed under the gnu affero general public license version 3"),
@@ -100,16 +103,17 @@ def notice_table(spark: SparkSession, notices=NOTICES, containment: float = 0.8)
 def list_words(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                notices=NOTICES) -> DataFrame:
     """One pass over the texts: row (a number), doc_id, n_words, places of outright phrases,
-    and held, the words that notices have too, with their places."""
+    wordings, and held, the words that notices have too, with their places."""
     vocabulary = sorted({w for _, text in notices for w in text.split(" ")})
     text = F.coalesce(F.col(text_col), F.lit(""))
     held = F.transform("listed", lambda word, at: F.when(
         word.isin(vocabulary), F.struct(at.alias("at"), word.alias("word"))))
     return stored(
         documents.select(F.col(id_col).alias("doc_id"), phrase_places(text).alias("places"),
+                         phrase_places(text, WORDINGS).alias("wordings"),
                          words(F.lower(text)).alias("listed"))
         .select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                F.size("listed").cast("long").alias("n_words"), "places",
+                F.size("listed").cast("long").alias("n_words"), "places", "wordings",
                 F.filter(held, lambda word: word.isNotNull()).alias("held")), "licence-words")
 
 
@@ -164,8 +168,8 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """Licence labels of every document.
 
     Returns doc_id, n_words, places (of outright phrases: word and label), labels
-    (sorted, from phrases and the fullest notice of each stretch of words)
-    and score: 1 with a phrase, else the best containment, 0 without a match.
+    (sorted, from phrases, wordings and the fullest notice of each stretch of words)
+    and score: 1 with a phrase or wording, else the best containment, 0 without a match.
     One row per input row; a null text has no words.
     """
     listed = list_words(documents, id_col, text_col, notices)
@@ -178,7 +182,7 @@ def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     return listed.join(noticed, "row", "left").select(
         "doc_id", "n_words", "places",
         F.array_sort(F.array_distinct(F.concat(
-            "places.label",
+            "places.label", "wordings.label",
             F.coalesce("noticed", F.expr("cast(array() as array<string>)"))))).alias("labels"),
-        F.when(F.size("places") > 0, 1.0).otherwise(
+        F.when(F.size("places") + F.size("wordings") > 0, 1.0).otherwise(
             F.coalesce("best_score", F.lit(0.0))).alias("score"))

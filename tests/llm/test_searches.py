@@ -196,6 +196,11 @@ def test_license_notices_may_be_wrapped_but_not_scattered(spark):
         "purpose with or without fee is hereby granted", scattered]) == [["mit"], ["bsd"], ["isc"], []]
 
 
+def test_all_rights_reserved_counts_in_a_row_only(spark):
+    assert license_labels(spark, ["Text.\nAll rights reserved.", "all seats are reserved, rights too"]
+                          ) == [["proprietary"], []]
+
+
 def test_license_scan_without_documents(no_documents):
     assert licenses.scan_licenses(no_documents).collect() == []
 
