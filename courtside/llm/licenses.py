@@ -163,22 +163,38 @@ def match_notices(listed: DataFrame, notices=NOTICES, containment: float = 0.8)
                     (F.size("block.words") / F.col("size")).alias("score")).distinct())
 
 
+def outermost(matches: DataFrame, reach: int) -> DataFrame:
+    """Matches without those whose words all belong to a longer match at the same place, or
+    to one that holds the same words and is closer to its notice.
+
+    No match is longer than ``reach`` words, so only those that start close by are compared.
+    """
+    stretch = F.floor(F.col("start") / reach)
+    inner = matches.withColumn("stretch", stretch)
+    outer = matches.select(F.explode(F.array(stretch, stretch + 1)).alias("o_stretch"), *(
+        F.col(c).alias(f"o_{c}") for c in ("row", "start", "stop", "words", "score")))
+    more = F.size("o_words") - F.size("words")
+    return inner.join(outer, (
+        (F.col("row") == F.col("o_row")) & (F.col("stretch") == F.col("o_stretch"))
+        & (F.col("o_start") <= F.col("start")) & (F.col("stop") <= F.col("o_stop"))
+        & ((more > 0) | (more == 0) & (F.col("o_score") > F.col("score")))
+        & (F.size(F.array_except("words", "o_words")) == 0)), "left_anti").drop("stretch")
+
+
 def scan_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   notices=NOTICES, containment: float = 0.8) -> DataFrame:
     """Licence labels of every document.
 
     Returns doc_id, n_words, places (of outright phrases: word and label), labels
-    (sorted, from phrases, wordings and the fullest notice of each stretch of words)
+    (sorted, from phrases, wordings and all notices that are not part of a longer one)
     and score: 1 with a phrase or wording, else the best containment, 0 without a match.
     One row per input row; a null text has no words.
     """
     listed = list_words(documents, id_col, text_col, notices)
     matches = stored(match_notices(listed, notices, containment), "licence-matches")
     reach = max(math.ceil(len(text.split(" ")) / containment) for _, text in notices)
-    noticed = (matches.groupBy("row", F.floor(F.col("start") / reach))
-               .agg(F.max(F.struct(F.size("words"), "score", "label")).alias("best"))
-               .groupBy("row").agg(F.collect_set("best.label").alias("noticed"),
-                                   F.max("best.score").alias("best_score")))
+    noticed = outermost(matches, reach).groupBy("row").agg(
+        F.collect_set("label").alias("noticed"), F.max("score").alias("best_score"))
     return listed.join(noticed, "row", "left").select(
         "doc_id", "n_words", "places",
         F.array_sort(F.array_distinct(F.concat(

@@ -201,6 +201,12 @@ def test_all_rights_reserved_counts_in_a_row_only(spark):
                           ) == [["proprietary"], []]
 
 
+def test_every_license_of_a_line_is_kept(spark):
+    assert license_labels(spark, [
+        "Code licensed under the BSD 3 clause license, text licensed under CC BY 4.0",
+        "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0."]) == [["bsd", "cc-by"], ["cc-by", "cc-by-nc"]]
+
+
 def test_license_scan_without_documents(no_documents):
     assert licenses.scan_licenses(no_documents).collect() == []
 
