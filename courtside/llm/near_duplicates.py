@@ -102,7 +102,9 @@ def _signed(docs: DataFrame) -> DataFrame:
                     ids.append(doc_id)
                     contents.append(xxhash.xxh3_128_digest(b" ".join(words)))
                     bands.append(_band_hashes(signature(*shingle_counts(words))))
-            yield pd.DataFrame({"doc_id": ids, "content": contents, "bands": bands})
+            # A batch may hold no words at all.
+            if ids:
+                yield pd.DataFrame({"doc_id": ids, "content": contents, "bands": bands})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.where("doc_id is not null").mapInPandas(

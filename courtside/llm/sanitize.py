@@ -142,15 +142,16 @@ def find_disclosures(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """All spans to sanitise: doc_id, found (mentions) and terms (words that give them away).
 
     Offsets count characters; ends are exclusive.  One row per input row; a null or
-    empty text has no spans.  Rows that repeat an id must repeat its text.
+    empty text has no spans.  Ids may be missing or repeated.
     """
-    found = stored(find_mentions(documents, id_col, text_col), "mentions")
-    near = found.select("doc_id", F.explode("near").alias("near")).select("doc_id", "near.*")
+    found = stored(find_mentions(documents, id_col, text_col)
+                   .withColumn("row", F.monotonically_increasing_id()), "mentions")
+    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
     words = stored(disclosing_words(documents, near, text_col, **limits), "disclosing-words")
-    terms = (near.join(words, ["word", "kind"]).groupBy("doc_id")
+    terms = (near.join(words, ["word", "kind"]).groupBy("row")
              .agg(F.sort_array(F.collect_set(F.struct("start", F.lit("term").alias("kind"), "end")))
                   .alias("terms")))
-    return found.join(terms, "doc_id", "left").select(
+    return found.join(terms, "row", "left").select(
         "doc_id", "found", F.coalesce("terms", F.expr(
             "cast(array() as array<struct<start:int,kind:string,end:int>>)")).alias("terms"))
 
@@ -165,11 +166,11 @@ def sanitised(text: str, spans: list[tuple[int, str, int]]) -> str:
     return "".join(out) + text[done:]
 
 
-def sanitise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             **limits) -> DataFrame:
+def sanitise(documents: DataFrame, text_col: str = "text", **limits) -> DataFrame:
     """The documents with sanitised texts; other columns and null texts stay as they are."""
-    spans = (find_disclosures(documents, id_col, text_col, **limits)
-             .where("size(found) > 0").dropDuplicates(["doc_id"])
+    # Spans belong to rows, whose ids may be missing or repeated.
+    numbered = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    spans = (find_disclosures(numbered, "__row", text_col, **limits).where("size(found) > 0")
              .select(F.col("doc_id").alias("__id"), F.concat("found", "terms").alias("__spans")))
 
     @F.pandas_udf("string")
@@ -178,7 +179,7 @@ def sanitise(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text
             text, [(s["start"], s["kind"], s["end"]) for s in found])
             for text, found in zip(texts, spans)], dtype=object)
 
-    joined = documents.join(spans, documents[id_col] == F.col("__id"), "left")
+    joined = numbered.join(spans, F.col("__row") == F.col("__id"), "left")
     return joined.select(*(
         F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(
             clean(text_col, "__spans")).alias(c) if c == text_col else F.col(f"`{c}`")
