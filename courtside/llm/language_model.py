@@ -6,7 +6,7 @@ told from other words with that ending by its count:
 
     P(word) = P(ending | what came before) * (count + 1) / (words and occurrences there)
 
-The network is trained on a fixed share of the training texts, where they lie: each
+The network is trained on all training texts, each in one round, where they lie: each
 task trains a copy of the weights, and the copies are averaged after each round.
 
 Words travel as 64-bit keys whose upper five bits name the ending.
@@ -84,6 +84,12 @@ class Vocabulary:
                 np.where(held, self.counts[at], -1))
 
 
+def in_turns(docs: DataFrame, rounds: int) -> DataFrame:
+    """Texts with the round that trains on each: text, turn.  Rows take turns as they lie, so
+    that copies of one text are spread over all rounds."""
+    return docs.select("text", F.pmod(F.monotonically_increasing_id(), F.lit(rounds)).alias("turn"))
+
+
 def _train(sample: DataFrame, vocabulary, network: Network, rounds: int) -> Network:
     """Average the networks that tasks train on their part of the texts, several times."""
     spark = sample.sparkSession
@@ -128,11 +134,10 @@ def _train(sample: DataFrame, vocabulary, network: Network, rounds: int) -> Netw
 
 def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_id",
                     text_col: str = "text", held_words: int = 100_000, own_unit: int = 1000,
-                    classes: int = 32, share: int = 8, rounds: int = 3) -> DataFrame:
+                    classes: int = 32, rounds: int = 3) -> DataFrame:
     """Log10 probability of every whole text; ``training`` marks the rows to learn from.
 
-    Counts use all training rows; the network trains on one in ``share`` of them.
-    Each task holds the ``held_words`` commonest words; the counts of the others come
+    Counts and network learn from all training rows.  Each task holds the ``held_words`` commonest words; the counts of the others come
     by a join.  Returns doc_id, n_tokens (words and the end), n_known (tokens seen in
     training), train_tokens, base_score (under counts alone, add-one smoothed) and
     score (under the model), one row per input row.  Null and empty texts are an end.
@@ -163,8 +168,7 @@ def score_documents(documents: DataFrame, training: Column, id_col: str = "doc_i
 
     network = Network(vocabulary.classes, vocabulary.end).start(unit_counts)
     words = spark.sparkContext.broadcast(vocabulary)
-    bucket = F.pmod(F.xxhash64("text"), F.lit(share * rounds))
-    network = _train(docs.select("text", bucket.alias("turn")), words, network, rounds)
+    network = _train(in_turns(docs, rounds), words, network, rounds)
     model = spark.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

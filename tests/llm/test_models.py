@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtside.llm import (byte_bpe, language_id, language_model, quality, sanitize, token_files)
@@ -171,6 +172,16 @@ def test_scores_side_by_side_equal_one_by_one():
     assert np.allclose(together, [net.score([t])[0] for t in texts], atol=1e-3)
 
 
+def test_every_training_text_has_its_turn(spark):
+    # A third of the rows are copies of one text.
+    docs = spark.createDataFrame([("same" if i % 3 == 0 else f"text {i}",) for i in range(900)],
+                                 "text string").repartition(4)
+    turns = language_model.in_turns(docs, 3).groupBy("turn").agg(
+        F.count("*").alias("n"), F.count_if(F.col("text") == "same").alias("copies")).collect()
+    assert sorted(r["turn"] for r in turns) == [0, 1, 2] and sum(r["n"] for r in turns) == 900
+    assert all(290 < r["n"] < 310 and 60 < r["copies"] < 140 for r in turns)
+
+
 def test_document_likelihoods(corpus, documents, no_documents):
     held_out = in_fold("doc_id", 7, 2)
     found = language_model.score_documents(corpus, ~held_out, held_words=2000).collect()
