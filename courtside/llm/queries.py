@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from courtside.llm import (byte_bpe, contamination, language_id, language_model, licenses,
-                           near_duplicates, quality, repeated_spans, sanitize, token_files)
+from courtside.llm import (byte_bpe, contamination, language_id, language_model, licenses, near_duplicates,
+                           piece_encoding, quality, repeated_spans, sanitize, token_files,
+                           vector_codes)
 from courtside.llm.words import in_fold
 
 
@@ -138,3 +139,23 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         _ids_digest("ids").alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code of every vector of ``embeddings``, and what it loses."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                        F.lit(codebooks and codebooks.digest()).cast("string").alias("codebooks_sha256"))
+
+
+@F.pandas_udf(StringType())
+def _binary_ids_digest(ids: pd.Series) -> pd.Series:
+    return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded by the sentencepiece vocabulary, and decoded."""
+    pieces = piece_encoding.encode_pieces(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return pieces.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         _binary_ids_digest("ids").alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
