@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Header spellings whose standard name does not follow from the derivation rule.
@@ -35,14 +35,24 @@ NAME_DICTIONARY = {
 }
 
 
+# The derivation rule, in order: a pattern and what stands in its place.
+_RULE = (("\u00a0", " "), (r"\+/-", " plus_minus "), ("%", " pct "), ("/", " per "),
+         ("([a-z0-9])([A-Z])", "\\1_\\2"), ("([A-Z]+)([A-Z][a-z])", "\\1_\\2"), ("[^0-9A-Za-z]+", "_"), ("^_|_$", ""))
+
+
 def snake_name(header: str) -> str:
     """Derive a snake_case name from a raw header."""
-    s = header.replace("\u00a0", " ").strip()
-    s = s.replace("+/-", " plus_minus ").replace("%", " pct ").replace("/", " per ")
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", s)
-    s = re.sub(r"([A-Z]+)([A-Z][a-z])", r"\1_\2", s)
-    s = re.sub(r"[^0-9A-Za-z]+", "_", s).strip("_").lower()
-    return re.sub(r"_+", "_", s)
+    for pattern, new in _RULE:
+        header = re.sub(pattern, new, header)
+    return header.lower()
+
+
+def derived_name(header: Column | str) -> Column:
+    """``snake_name`` of a column of headers."""
+    name = F.col(header) if isinstance(header, str) else header
+    for pattern, new in _RULE:
+        name = F.regexp_replace(name, pattern, re.sub(r"\\(\d)", r"$\1", new))
+    return F.lower(name)
 
 
 def standard_names(columns: list[str], dictionary: Mapping[str, str] = NAME_DICTIONARY

@@ -107,6 +107,22 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+# A comma and the field behind it: plain text, quoted parts, or both.
+_FIELD = r',((?:[^",]++|"(?:[^"]++|"")*+"|")*+)'
+
+
+def split_fields(line: Column | str) -> Column:
+    """The fields of a comma-separated line.  Fields in double quotes may hold commas,
+    and double quotes written twice."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_FIELD), F.lit(1))
+
+    def bare(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.greatest(F.length(field) - 2, F.lit(0)))
+        return F.when(field.rlike('(?s)^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return F.transform(fields, bare)
+
+
 def compact_number(c: Column | str) -> Column:
     """Display label of a count: '1.2B', '3.4M', '5.6K' (one decimal), else the
     rounded number; NULL stays NULL."""

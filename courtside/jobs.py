@@ -19,13 +19,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.naming import standardize_columns
-from courtside.plans import (chat, events, forecast, lineups, odds, officials, periods, players,
-                             quality, schedule, shots, teams, venues)
+from courtside.plans import (archive, chat, events, forecast, lineups, odds, officials, periods, players,
+                             quality, schedule, shots, similarity, teams, venues)
 from courtside.plans import build as builder
 from courtside.plans.tables import Tables
-from courtside.sources import profile
+from courtside.sources import box_files, profile
 from courtside.sources.raw import RAW_TABLES, raw_path
+from courtside.sources.snapshots import write_snapshot
 from courtside.streaming import events as stream
 
 
@@ -145,7 +145,16 @@ def data_freshness(spark, source_dir):
 
 
 def standardize_column_names(spark, source_dir):
-    return standardize_columns(Tables(spark, source_dir).raw("players"))
+    t = Tables(spark, source_dir)
+    return box_files.header_fields(t.raw("csv_lines"), t.raw("name_dictionary"))
+
+
+def load_box_score_files(spark, source_dir):
+    t = Tables(spark, source_dir)
+    matched = box_files.match_lines(t.raw("csv_lines"), t.raw("name_dictionary"))
+    out = output_dir(spark, source_dir, "box_files")
+    write_snapshot(box_files.rejected_lines(matched), f"{out}/rejected")
+    return write_snapshot(box_files.loaded_box_scores(matched), f"{out}/loaded")
 
 
 def mojibake_report(spark, source_dir):
@@ -648,3 +657,12 @@ def against_the_spread(spark, source_dir):
 def schedule_forecast(spark, source_dir):
     t = Tables(spark, source_dir)
     return forecast.schedule_forecast(t.scheduled_games, t.games)
+
+
+def similar_players(spark, source_dir):
+    return similarity.similar_players(similarity.player_profiles(Tables(spark, source_dir).player_games))
+
+
+def export_event_archive(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return archive.export_event_archive(t.events, t.games, output_dir(spark, source_dir, "event_archive"))

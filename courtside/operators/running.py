@@ -1,9 +1,9 @@
-"""Running sums and ranks of groups that are too large for one task.
+"""Running sums, ranks and earlier rows of groups that are too large for one task.
 
 A window sorts each of its groups in a single task, so one busy team or season
 decides how long the job takes.  Here a group is cut into blocks along its order:
-rows are summed within their block, and the sums of earlier blocks, one row a block,
-are added to them.
+rows are handled within their block, and what earlier blocks leave behind (their sums,
+or their last rows) is carried over to them.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.dedup import ascending
+from courtside.operators.ranking import top_k_per_group
 
 _BLOCK, _ORIGIN = "__block", "__of_"
 
@@ -54,3 +55,34 @@ def with_rows_before(df: DataFrame, key: str, value: str, block: Column, name: s
         (F.col("__upto") - F.col("__n")).alias(name))
     return df.join(placed, F.col(key).eqNullSafe(F.col("__key"))
                    & (F.col(value) == F.col("__value"))).drop("__key", "__value")
+
+
+def with_last_rows(df: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], value: Column,
+                   n: int, name: str, nulls_first: bool = False) -> DataFrame:
+    """``df`` with an array of ``value`` of the up to ``n`` rows before this one, oldest first.
+
+    Rows of a group are in ascending order of the columns ``order``; ``block`` must never
+    fall along it, with its nulls where theirs are.  Null keys form a group like any other.
+    """
+    def ordered(column: str, back: bool = False) -> Column:
+        c = F.col(column)
+        if back:
+            return c.desc_nulls_last() if nulls_first else c.desc_nulls_first()
+        return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
+
+    def last(values: Column) -> Column:
+        return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), n)
+
+    # In a struct, because lists leave out nulls.
+    rows, parts = df.withColumn(_BLOCK, block).withColumn(name, F.struct(value.alias("value"))), [*keys, _BLOCK]
+    tails = top_k_per_group(rows, parts, [ordered(c, back=True) for c in order], n, "__back")
+    tails = tails.groupBy(*parts).agg(F.reverse(F.transform(
+        F.array_sort(F.collect_list(F.struct("__back", name))), lambda x: x[name])).alias("__tail"))
+    earlier = Window.partitionBy(*keys).orderBy(ordered(_BLOCK)).rowsBetween(-n, -1)
+    carried = tails.select(*[F.col(c).alias(_ORIGIN + c) for c in parts],
+                            last(F.flatten(F.collect_list("__tail").over(earlier))).alias("__carried"))
+    before = Window.partitionBy(*parts).orderBy(*map(ordered, order)).rowsBetween(-n, -1)
+    within = rows.withColumn(name, F.collect_list(name).over(before))
+    same_block = [F.col(c).eqNullSafe(F.col(_ORIGIN + c)) for c in parts]
+    return within.join(carried, same_block).select(*df.columns, F.transform(
+        last(F.concat("__carried", name)), lambda x: x["value"]).alias(name))

@@ -11,6 +11,7 @@ row counts come from the written Parquet files (footer metadata).
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,13 @@ def output_root(spark: SparkSession) -> str:
     return (base or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """An intermediate table, written to a new folder below ``output_root`` and read from there."""
+    path = f"{output_root(df.sparkSession)}/courtside/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

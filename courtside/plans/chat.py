@@ -7,15 +7,18 @@ and joins over the whole log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.parse import strip_ws
 from courtside.operators.joins import join_dimension
+from courtside.operators.running import with_last_rows
 
 # Entries of the history context and the characters kept of each text.
 CONTEXT_TURNS = 6
 CONTEXT_CHARS = 200
+# Turns of a conversation that one task sorts.
+BLOCK_TURNS = 500
 
 
 def any_phrase(*phrases: str, gap: str = " ") -> str:
@@ -51,18 +54,16 @@ def chat_history_context(conversations: DataFrame, turns: int = CONTEXT_TURNS,
     """For every turn, the last ``turns`` entries of its conversation up to it, oldest
     first, one per line: '[role: "first 200 characters"]'.
 
-    A sliding ``collect_list`` over a bounded row frame: each row gathers at most
-    ``turns`` entries, whatever the conversation length.
+    A conversation is handled in blocks of turns, and each block is given the last
+    entries before it, so even a very long one is spread over tasks.
     """
     rows = conversations.where(F.col("turn").isNotNull())
     entry = F.concat(F.lit("["), F.coalesce(F.col("role"), F.lit("unknown")), F.lit(': "'),
                      F.substring(F.coalesce(F.col("text"), F.lit("")), 1, chars), F.lit('"]'))
-    w = (Window.partitionBy("conv_id")
-         .orderBy(F.col("turn").asc_nulls_first(), F.col("role").asc_nulls_first(),
-                  F.col("text").asc_nulls_first())
-         .rowsBetween(-(turns - 1), Window.currentRow))
+    rows = with_last_rows(rows.select("conv_id", "turn", "role", "text"), ["conv_id"], F.floor(F.col("turn") / BLOCK_TURNS),
+                          ["turn", "role", "text"], entry, turns - 1, "before", nulls_first=True)
     return rows.select("conv_id", "turn", "role",
-                       F.array_join(F.collect_list(entry).over(w), "\n").alias("context"))
+                       F.array_join(F.concat("before", F.array(entry)), "\n").alias("context"))
 
 
 def error_label(text: Column) -> Column:

@@ -125,7 +125,7 @@ def compare_players(player_games: DataFrame, players: DataFrame,
 def career_milestones(player_games: DataFrame, games: DataFrame,
                       thresholds: Sequence[int] = POINT_MILESTONES) -> DataFrame:
     """First game where running career points pass each threshold, and the first
-    triple-double.  Running sums are taken date by date, so no career is sorted in one
+    triple-double.  Running sums are taken month by month, so no career is sorted in one
     task; one aggregation then picks every milestone with ``min_by`` over the sequence."""
     rows = player_games.join(games.select("game_id", "game_date"), "game_id")
     tens = sum((F.coalesce(F.col(m), F.lit(0)) >= DOUBLE_DIGITS).cast("int")
@@ -133,7 +133,7 @@ def career_milestones(player_games: DataFrame, games: DataFrame,
     rows = rows.select("person_id", "game_id", "game_date", "points",
                        (tens >= 3).alias("triple_double"))
     rows = running_sums(
-        rows, ["person_id"], F.col("game_date"), [ascending("game_id")],
+        rows, ["person_id"], F.trunc("game_date", "month"), [ascending("game_date"), ascending("game_id")],
         {"running_points": F.col("points").cast("bigint"), "seq": F.lit(1)})
     hit = F.struct("game_id", "game_date", "running_points")
     marks = [(f"points_{n}", F.col("running_points") >= n) for n in thresholds]

@@ -1,8 +1,8 @@
 """Game-level reports: records, logs, schedule density, headers and KPIs.
 
 Games are turned into one row per (game, side) with ``both_sides`` (a single
-scan).  Running records add up day by day; rest days and travel still sort the
-season of a team in one task.
+scan).  Running records add up month by month, and a month's first trip starts where
+the month before ended, so no season of a team is sorted in one task.
 """
 
 from __future__ import annotations
@@ -10,14 +10,14 @@ from __future__ import annotations
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import calendar as cal
 from courtside.operators.dedup import ascending, descending
 from courtside.operators.joins import sized_dimension
 from courtside.operators.ranking import top_k
-from courtside.operators.running import running_sums
+from courtside.operators.running import running_sums, with_last_rows
 from courtside.plans.common import both_sides, count_true, rounded
 from courtside.plans.warehouse import full_team_name
 
@@ -28,13 +28,13 @@ EARTH_RADIUS_MILES = 3958.8
 def back_to_backs(games: DataFrame) -> DataFrame:
     """Per team and season: distinct game dates and those one day after the previous one."""
     g = games.where(F.col("game_date").isNotNull() & F.col("season_year").isNotNull())
-    dates = both_sides(g, ["game_date", "season_year"]).select(
-        "team_id", "season_year", "game_date").distinct()
-    w = Window.partitionBy("team_id", "season_year").orderBy("game_date")
-    flagged = dates.withColumn(
-        "b2b", F.datediff("game_date", F.lag("game_date").over(w)) == 1)
-    return flagged.groupBy("team_id", "season_year").agg(
-        F.count(F.lit(1)).alias("games"), count_true(F.col("b2b")).alias("back_to_backs"))
+    # Every game marks its day, and the next day as one that follows a game.
+    marks = F.array(F.struct(F.col("game_date").alias("day"), F.lit(True).alias("played")),
+                    F.struct(F.date_add("game_date", 1).alias("day"), F.lit(False).alias("played")))
+    days = both_sides(g, ["game_date", "season_year"]).select("team_id", "season_year", F.inline(marks)).groupBy(
+        "team_id", "season_year", "day").agg(F.max("played").alias("played"), F.min("played").alias("only_played"))
+    return days.where("played").groupBy("team_id", "season_year").agg(
+        F.count(F.lit(1)).alias("games"), count_true(~F.col("only_played")).alias("back_to_backs"))
 
 
 def _decided(games: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def team_game_log(games: DataFrame) -> DataFrame:
               .when(F.col("team_pts") < F.col("opp_pts"), "L"))
     sides = sides.withColumn("result", result)
     sides = running_sums(
-        sides, ["team_id", "season_year"], F.to_date("game_datetime_est"),
+        sides, ["team_id", "season_year"], F.trunc("game_datetime_est", "month"),
         [ascending("game_datetime_est"), ascending("game_id")],
         {"wins_to_date": (F.col("result") == "W").cast("bigint"),
          "losses_to_date": (F.col("result") == "L").cast("bigint")})
@@ -198,13 +198,13 @@ def travel_distance(games: DataFrame, arena_coords: DataFrame | None = None) ->
     else:
         sides = sides.withColumn("lat", F.lit(None).cast("double")).withColumn(
             "lon", F.lit(None).cast("double"))
-    w = Window.partitionBy("team_id", "season_year").orderBy(
-        ascending("game_datetime_est"), ascending("game_date"), ascending("game_id"))
+    sides = with_last_rows(
+        sides, ["team_id", "season_year"], F.trunc("game_datetime_est", "month"),
+        ["game_datetime_est", "game_date", "game_id"], F.struct("arena_id", "lat", "lon"), 1, "previous")
+    last = F.get("previous", F.lit(0))
     legs = sides.select(
-        "team_id", "season_year",
-        (F.col("arena_id") != F.lag("arena_id").over(w)).alias("moved"),
-        _haversine(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
-        .alias("leg_miles"))
+        "team_id", "season_year", (F.col("arena_id") != last["arena_id"]).alias("moved"),
+        _haversine(last["lat"], last["lon"], F.col("lat"), F.col("lon")).alias("leg_miles"))
     return legs.groupBy("team_id", "season_year").agg(
         F.count(F.lit(1)).alias("games"), count_true(F.col("moved")).alias("trips"),
         rounded(F.sum(F.when(F.col("moved"), F.col("leg_miles"))), 1).alias("miles"))

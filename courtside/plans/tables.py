@@ -109,9 +109,8 @@ class Tables:
         if self.warehouse_dir is not None:
             return self.events.select(*EVENT_KEYS, *cols)
         typed = wh.type_events(self.raw("play_by_play")).select(*EVENT_KEYS, *cols)
-        # Copies are dropped map-side first (partial WindowGroupLimit), so even a
-        # heavily repeated event reaches the shuffle once per task.
-        return keep_best(typed, EVENT_KEYS, [])
+        # Distributed by game once, for this and for windows over a game's events.
+        return keep_best(typed.repartition("game_id"), EVENT_KEYS, [])
 
     @cached_property
     def odds(self) -> DataFrame:

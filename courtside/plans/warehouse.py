@@ -297,13 +297,12 @@ def build_play_by_play(play_by_play: DataFrame) -> DataFrame:
     """Event fact: one row per (game, action number).
 
     Exact repeats collapse; of a repeat with a corrected description one row is
-    kept, chosen by a total order so reruns agree; copies are dropped map-side
-    before the shuffle.  The rows then come out clustered by game and sorted by
-    (game, action number): a written table keeps each game's events together,
-    so per-game reads skip the other files.
+    kept, chosen by a total order so reruns agree.  Events are distributed once, by
+    sampled ranges of game ids, which serves de-duplication and sorting alike: a written
+    file holds the games of one range, so per-game reads skip the other files.
     """
-    best = keep_best(type_events(play_by_play), ["game_id", "action_number"], [])
-    return best.repartition("game_id").sortWithinPartitions("game_id", "action_number")
+    ranged = type_events(play_by_play).repartitionByRange("game_id")
+    return keep_best(ranged, ["game_id", "action_number"], []).sortWithinPartitions("game_id", "action_number")
 
 
 # -------------------------------------------------------------------- odds

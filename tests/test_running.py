@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from courtside.operators.running import running_sums, with_rows_before
+from courtside.operators.running import running_sums, with_last_rows, with_rows_before
 from courtside.plans.players import TRIPLE_DOUBLE_MEASURES, career_milestones
 
 
@@ -60,3 +60,16 @@ def test_career_milestones_fall_in_the_game_that_passes_them(spark):
            for r in career_milestones(box, games, (40, 41, 100, 200)).collect()}
     assert got == {("points_40", "g3", 40), ("points_41", "g1", 90), ("points_100", "g2", 110),
                    ("triple_double", "g2", 110)}
+
+
+def test_last_rows_are_carried_over_blocks(spark):
+    rows = made_up_rows()
+    df = spark.createDataFrame(rows, "key string, place int, id int, amount int")
+    for first in (False, True):
+        got = with_last_rows(df, ["key"], F.floor(F.col("place") / 2), ["place", "id"], F.col("amount"), 5,
+                             "before", nulls_first=first)
+        held, want = {}, {}
+        for key, _, i, amount in sorted(rows, key=lambda r: ((r[1] is None) != first, r[1] or 0, r[2])):
+            want[i] = held.setdefault(key, [])[-5:]
+            held[key].append(amount)
+        assert {r["id"]: r["before"] for r in got.collect()} == want
