@@ -117,19 +117,16 @@ def integrity_report(spark, source_dir):
 
 def stream_play_by_play_ingest(spark, source_dir):
     feed = stream.event_stream(spark, raw_path(source_dir, "play_by_play"))
-    table = output_dir(spark, source_dir, "stream", "events")
-    q = stream.ingest_events(feed, table, output_dir(spark, source_dir, "stream", "events_ckpt"))
-    q.awaitTermination()
-    return spark.read.parquet(table)
+    table = output_dir(spark, source_dir, "stream", "ingested_events")
+    stream.ingest_events(feed, table, output_dir(spark, source_dir, "stream", "ingest_state")).awaitTermination()
+    return stream.ingested_events(Tables(spark, source_dir).raw("play_by_play"), table)
 
 
 def stream_hourly_action_counts(spark, source_dir):
     feed = stream.event_stream(spark, raw_path(source_dir, "play_by_play"))
-    table = output_dir(spark, source_dir, "stream", "hourly_counts")
-    q = stream.hourly_action_counts(feed, table,
-                                    output_dir(spark, source_dir, "stream", "hourly_ckpt"))
-    q.awaitTermination()
-    return spark.read.parquet(table)
+    table = output_dir(spark, source_dir, "stream", "hourly_actions")
+    stream.count_hourly_actions(feed, table, output_dir(spark, source_dir, "stream", "hourly_state")).awaitTermination()
+    return stream.hourly_action_counts(Tables(spark, source_dir).raw("play_by_play"), table)
 
 
 # ---------------------------------------------------------------- catalogue

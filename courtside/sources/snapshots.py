@@ -8,22 +8,26 @@ folder decides when older snapshots go.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _numbers(spark: SparkSession, pattern: str) -> list[int]:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+def matching_folders(spark: SparkSession, pattern: str, complete: bool = True) -> list[str]:
+    """Names of the folders that fit a path pattern, by default only completely written ones."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS" if complete else pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [int(re.search(r"snapshot-(\d+)", str(f.getPath())).group(1)) for f in found or []]
+    return [(f.getPath().getParent() if complete else f.getPath()).getName() for f in found or []]
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete snapshot, or None."""
-    done = _numbers(spark, f"{folder}/snapshot-*/_SUCCESS")
-    return f"{folder}/snapshot-{max(done):06d}" if done else None
+    done = matching_folders(spark, f"{folder}/snapshot-*")
+    return f"{folder}/{max(done, key=_number)}" if done else None
+
+
+def _number(name: str) -> int:
+    return int(name.rpartition("-")[2])
 
 
 def write_snapshot(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +36,7 @@ def write_snapshot(df: DataFrame, folder: str, partition_by: Sequence[str] = ())
     Two writers that start together get the same number; the later one fails.
     """
     spark = df.sparkSession
-    number = max(_numbers(spark, f"{folder}/snapshot-*"), default=0) + 1
+    number = max(map(_number, matching_folders(spark, f"{folder}/snapshot-*", complete=False)), default=0) + 1
     path = f"{folder}/snapshot-{number:06d}"
     df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

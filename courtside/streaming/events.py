@@ -1,26 +1,25 @@
 """Structured Streaming forms of the event load.
 
-``ingest_events`` types the play-by-play feed as it arrives and appends each
-(game, action number) once to the event table: the streaming de-duplication
-keeps the keys it has seen in the state store (checkpointed, so a restarted
-query neither loses nor repeats rows; the Parquet file sink commits each
-micro-batch exactly once).  Late events are kept; only their repeats drop.
-For very large feeds configure the RocksDB state store provider.
-
-``hourly_action_counts`` counts distinct events per wall-clock hour and action
-type; the aggregate lives in the state store and the complete result is
-rewritten to its table after every micro-batch, so repeated events and
-restarts never double count.
+``ingest_events`` types the play-by-play feed as it arrives and appends each (game, action
+number) once to the event table.  ``count_hourly_actions`` keeps the number of distinct
+events for each wall-clock hour and action type.  Both compare a micro-batch with what is
+stored for its own seasons or days, so late events are kept, their repeats drop, and
+restarts neither lose nor repeat anything.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from courtside.operators.dedup import keep_best
 from courtside.plans.warehouse import EVENT_COLUMNS, type_events
+from courtside.streaming.batches import PERIOD, add_batches, read_batches
 
 EVENT_KEYS = ["game_id", "action_number"]
+# The first characters of a game id: its type and season.
+SEASON_CHARACTERS = 5
 
 
 def event_stream(spark: SparkSession, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,44 +32,56 @@ def event_stream(spark: SparkSession, feed: str, max_files_per_trigger: int | No
     return reader.parquet(f"{feed[:-1]}[{feed[-1]}]")
 
 
-def deduplicated_events(raw_stream: DataFrame) -> DataFrame:
-    """Typed events, each (game, action number) once."""
-    return type_events(raw_stream).dropDuplicates(EVENT_KEYS)
+def _keyed_events(raw: DataFrame) -> DataFrame:
+    season = F.concat(F.lit("s"), F.substring("game_id", 1, SEASON_CHARACTERS))
+    return type_events(raw).where(F.col("game_id").isNotNull()).withColumn(PERIOD, season)
 
 
 def ingest_events(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                  available_now: bool = True):
-    """Start appending de-duplicated events to the Parquet table at ``table_dir``."""
-    writer = (deduplicated_events(raw_stream).select(*EVENT_COLUMNS).writeStream
-              .format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", table_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def hourly_counts(raw_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: distinct events per (hour, action type).
-
-    An event counts once in each (hour, action type) group it appears in: rows
-    are de-duplicated on (key, hour, action type) before counting."""
-    typed = type_events(raw_stream).where(F.col("time_actual").isNotNull())
-    typed = typed.withColumn("hour", F.date_trunc("hour", "time_actual"))
-    distinct_events = typed.dropDuplicates([*EVENT_KEYS, "action_type", "hour"])
-    agg = distinct_events.groupBy(F.window("time_actual", "1 hour"), "action_type").agg(
-        F.count(F.lit(1)).alias("events"))
-    return agg.select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "action_type", "events")
-
-
-def hourly_action_counts(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str,
-                         available_now: bool = True):
-    """Start maintaining the hourly count table at ``table_dir``."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
-
-    writer = (hourly_counts(raw_stream).writeStream.outputMode("complete")
-              .foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+                  available_now: bool = True) -> StreamingQuery:
+    """Start appending events, each (game, action number) once, to the table at ``table_dir``."""
+    def new(events: DataFrame, stored: DataFrame) -> DataFrame:
+        return keep_best(events, EVENT_KEYS, []).join(stored.select(*EVENT_KEYS), EVENT_KEYS, "left_anti")
+
+    return add_batches(raw_stream, table_dir, checkpoint_dir, _keyed_events, new, available_now)
+
+
+def ingested_events(raw: DataFrame, table_dir: str) -> DataFrame:
+    """The event table as ingested so far; ``raw`` is the feed or stream, for its schema."""
+    return read_batches(raw.sparkSession, table_dir, _keyed_events(raw).schema).select(*EVENT_COLUMNS)
+
+
+def _hourly_actions(raw: DataFrame) -> DataFrame:
+    """The distinct events of every hour, action type and game, as a list of action numbers."""
+    hour = F.date_trunc("hour", "time_actual")
+    return (type_events(raw).where(F.col("time_actual").isNotNull())
+            .groupBy(hour.alias("hour"), "action_type", "game_id")
+            .agg(F.collect_set("action_number").alias("actions"))
+            .withColumn("events", F.size("actions").cast("bigint"))
+            .withColumn(PERIOD, F.date_format("hour", "'d'yyyy-MM-dd")))
+
+
+def count_hourly_actions(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start counting events for each hour and action type in the table at ``table_dir``.
+
+    An event counts once in every hour and type that its repeats name.  Each micro-batch
+    adds its new events only, so counts are sums and no earlier one is touched.
+    """
+    keys = ["hour", "action_type", "game_id"]
+
+    def new(found: DataFrame, stored: DataFrame) -> DataFrame:
+        known = stored.groupBy(*keys).agg(F.flatten(F.collect_list("actions")).alias("known"))
+        actions = F.array_except("actions", F.coalesce("known", F.array().cast("array<int>")))
+        return (found.join(known, keys, "left").withColumn("actions", actions).drop("known")
+                .withColumn("events", F.size("actions").cast("bigint")).where("events > 0").select(*found.columns))
+
+    return add_batches(raw_stream, table_dir, checkpoint_dir, _hourly_actions, new, available_now)
+
+
+def hourly_action_counts(raw: DataFrame, table_dir: str) -> DataFrame:
+    """window_start, window_end, action_type and events, as counted so far."""
+    counted = read_batches(raw.sparkSession, table_dir, _hourly_actions(raw).schema)
+    return counted.groupBy(F.col("hour").alias("window_start"), "action_type").agg(
+        F.sum("events").alias("events")).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "action_type", "events")

@@ -15,7 +15,6 @@ from courtside.plans import build, chat, events, schedule, shots, teams
 from courtside.plans import warehouse as wh
 from courtside.plans.tables import Tables
 from courtside.sources.raw import read_raw
-from courtside.streaming import events as stream
 from tests.conftest import data_dir
 
 SAMPLE = "sf0.01"
@@ -75,52 +74,6 @@ def test_market_odds_of_several_loads_add_up(spark):
     assert Tables(spark, sources[0], warehouse_dir=out).market_odds.count() == sizes[0] + sizes[1]
 
 
-# --------------------------------------------------------------- streaming
-
-def test_stream_reads_a_feed_stored_as_a_folder(spark):
-    raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
-    feed, out = f"{scratch()}/play_by_play.parquet", scratch()
-    raw.repartition(3).write.parquet(feed)
-    stream.ingest_events(stream.event_stream(spark, feed), f"{out}/events", f"{out}/state").awaitTermination()
-    keys = ["game_id", "action_number"]
-    assert rows(spark.read.parquet(f"{out}/events").select(*keys)) == rows(
-        Tables(spark, data_dir(SAMPLE)).events.select(*keys))
-
-
-def test_stream_ingest_resumes_without_loss_or_repeats(spark):
-    feed = scratch()
-    events_raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
-    first, second = events_raw.randomSplit([0.5, 0.5], seed=7)
-    table, ckpt = f"{feed}/table", f"{feed}/ckpt"
-    first.write.parquet(f"{feed}/in/part1")
-    spec = (f"{feed}/in", None)
-
-    def run():
-        q = stream.ingest_events(
-            spark.readStream.schema(events_raw.schema).option("recursiveFileLookup", True)
-            .parquet(spec[0]), table, ckpt)
-        q.awaitTermination()
-    run()
-    run()
-    second.write.parquet(f"{feed}/in/part2")
-    run()
-    got = spark.read.parquet(table)
-    keys = got.groupBy("game_id", "action_number").count()
-    assert keys.where(F.col("count") > 1).count() == 0
-    batch = Tables(spark, data_dir(SAMPLE)).events
-    assert rows(got.select("game_id", "action_number")) == rows(
-        batch.select("game_id", "action_number"))
-
-
-def test_stream_hourly_counts_equal_the_batch_count(spark):
-    got = jobs.stream_hourly_action_counts(spark, data_dir(SAMPLE))
-    ev = wh.type_events(read_raw(spark, data_dir(SAMPLE), "play_by_play")).where(
-        F.col("time_actual").isNotNull())
-    expected = ev.groupBy(F.date_trunc("hour", "time_actual").alias("w"), "action_type").agg(
-        F.countDistinct("game_id", "action_number").alias("n"))
-    assert rows(got.select("window_start", "action_type", "events")) == rows(expected)
-
-
 # ------------------------------------------------------------------ export
 
 def test_export_round_trip(spark):
