@@ -14,7 +14,7 @@ the SQL warehouse folder, in a sub-folder named after the source folder.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,8 +137,7 @@ def table_profile(spark, source_dir):
 
 
 def data_freshness(spark, source_dir):
-    t = Tables(spark, source_dir)
-    return profile.data_freshness({n: t.raw(n) for n in ("games", "play_by_play")})
+    return profile.data_freshness(spark, {n: raw_path(source_dir, n) for n in ("games", "play_by_play")})
 
 
 def standardize_column_names(spark, source_dir):
@@ -210,6 +209,10 @@ def travel_distance(spark, source_dir):
     return schedule.travel_distance(t.games, places)
 
 
+# Stands for the latest game's date where there are no games.
+NO_GAMES = date(1900, 1, 1)
+
+
 def latest_game_date(games: DataFrame):
     return games.agg(F.max("game_date")).first()[0]
 
@@ -217,26 +220,26 @@ def latest_game_date(games: DataFrame):
 def on_this_day(spark, source_dir):
     """Games on the calendar day of the latest game."""
     g = Tables(spark, source_dir).games
-    d = latest_game_date(g)
+    d = latest_game_date(g) or NO_GAMES
     return schedule.on_this_day(g, d.month, d.day)
 
 
 def upcoming_games(spark, source_dir):
     """Announced games from the day after the latest played game."""
     t = Tables(spark, source_dir)
-    d = latest_game_date(t.games)
+    d = latest_game_date(t.games) or NO_GAMES
     return schedule.upcoming_games(t.scheduled_games, datetime(d.year, d.month, d.day))
 
 
 def busiest_teams(games: DataFrame):
-    """The latest season with decided games and its two teams with the most games."""
+    """The latest season with decided games and its two teams with the most games (null where missing)."""
     from courtside.plans.common import both_sides
     g = games.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
                     & F.col("season_year").isNotNull())
     season = g.agg(F.max("season_year")).first()[0]
     top = (both_sides(g.where(F.col("season_year") == season)).groupBy("team_id").count()
            .orderBy(F.desc("count"), "team_id").limit(2).collect())
-    return season, [r.team_id for r in top]
+    return season, ([r.team_id for r in top] + [None, None])[:2]
 
 
 def common_opponents(spark, source_dir):
@@ -536,13 +539,12 @@ def shot_density_contours(spark, source_dir):
 def three_point_splits(spark, source_dir):
     """Three-point splits of the player with the most three-point attempts."""
     t = Tables(spark, source_dir)
-    ev = t.events_for(*shots.SHOT_COLUMNS)
-    top = (ev.where((F.col("shot_value") == 3) & F.col("is_field_goal"))
-           .join(t.players.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
-                 .select("person_id", "first_name", "last_name"), "person_id")
-           .groupBy("first_name", "last_name").count()
-           .orderBy(F.desc("count"), "first_name", "last_name").first())
-    return shots.three_point_splits(ev, t.players, top.first_name, top.last_name)
+    totals = builder.stored(shots.three_point_totals(t.events_for(*shots.SHOT_COLUMNS)), "three-points")
+    top = (totals.join(t.players.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
+                       .select("person_id", "first_name", "last_name"), "person_id")
+           .groupBy("first_name", "last_name").agg(F.sum("attempts").alias("n"))
+           .orderBy(F.desc("n"), "first_name", "last_name").first())
+    return shots.three_point_splits(totals, t.players, *(top[:2] if top else (None, None)))
 
 
 # --------------------------------------------------------------------- odds

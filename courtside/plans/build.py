@@ -116,11 +116,10 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str,
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         report = list(pool.map(run, steps))
     write_rejected_games(spark, source_dir, out_dir)
-    if not skip_events:
-        # Checked on the tables as written, and kept beside them.
-        built = Tables(spark, source_dir, warehouse_dir=out_dir)
-        write_table(quality.integrity_report(built.events, built.player_games, built.team_games,
-                                             built.games, built.players), f"{out_dir}/integrity_report")
+    # Checked on the tables as written, and kept beside them.
+    built = Tables(spark, source_dir, warehouse_dir=out_dir)
+    write_table(quality.integrity_report(None if skip_events else built.events, built.player_games, built.team_games,
+                                         built.games, built.players), f"{out_dir}/integrity_report")
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

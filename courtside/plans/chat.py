@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.parse import strip_ws
-from courtside.operators.joins import join_dimension
 from courtside.operators.running import with_last_rows
 
 # Entries of the history context and the characters kept of each text.
@@ -95,33 +94,49 @@ def text_policy_scan(conversations: DataFrame) -> DataFrame:
     return out.withColumn("safe", F.col("starts_select") & F.col("hits").isNull())
 
 
-def _tokens(text: Column) -> Column:
-    return F.split(text, f"{_WORD.replace('[', '[^', 1)}+")
+# A text in parts: words, and every other character by itself.
+_PARTS = rf"{_WORD}+|[^\p{{L}}\p{{N}}_]"
 
 
-def _first_token(text: Column) -> Column:
-    return F.element_at(F.filter(_tokens(text), lambda t: t != ""), 1)
+def _parts(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PARTS), F.lit(0))
 
 
-def _contains_phrase(text_lc: Column, phrase_lc: Column) -> Column:
-    pattern = F.concat(F.lit(_BEFORE + r"\Q"), phrase_lc, F.lit(r"\E" + _AFTER))
-    return F.regexp_like(text_lc, pattern)
+def _found_phrases(messages: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Phrases (entity_type, entity_id, entity, phrase) that the messages (conv_id, turn, text) hold.
+
+    At every part of a text begins a sequence as long as the longest phrase.  It meets the
+    phrases with the same first part, and those that equal its beginning are found.  A
+    phrase that begins or ends with another character than a letter or digit needs one
+    beside it, or the end of the text.
+    """
+    named = phrases.where(F.trim("phrase") != "").withColumn("parts", _parts(F.col("phrase"))).withColumn(
+        "first", F.get("parts", F.lit(0)))
+    longest = named.agg(F.max(F.size("parts"))).first()[0] or 0
+    # Each sequence has the part before it in front, which is blank at the start of the text.
+    texts = messages.select("conv_id", "turn", F.concat(F.array(F.lit(" ")), _parts(F.col("text"))).alias("all"))
+    sequences = texts.where(F.size("all") > 1).select("conv_id", "turn", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("all") - 1), lambda i: F.slice("all", i, longest + 2))).alias("here"))
+    size = F.size("parts")
+
+    def is_word(part: Column) -> Column:
+        return F.coalesce(part.rlike(_WORD), F.lit(False))
+
+    return sequences.withColumn("first", F.get("here", F.lit(1))).join(named, "first").where(
+        (F.slice("here", 2, size) == F.col("parts"))
+        & ~(is_word(F.get("here", F.lit(0))) & ~is_word(F.col("first")))
+        & ~(is_word(F.get("here", size + 1)) & ~is_word(F.get("parts", size - 1)))).select(
+        "conv_id", "turn", "entity_type", "entity_id", "entity")
 
 
 def message_entity_tags(conversations: DataFrame, players: DataFrame,
                         team_current: DataFrame) -> DataFrame:
     """Players, teams and seasons mentioned in chat messages.
 
-    Dictionary matching is an equi-join on a token: every message is split into
-    its distinct lower-case words, every dictionary phrase is keyed by its first
-    word, and only the (message, phrase) pairs that share that word are checked
-    with a boundary-aware regular expression.  The dictionary side is broadcast
-    when its size check passes (it grows with players and teams, not messages).
-    Abbreviations match exact upper-case tokens.  Seasons ('2024-25') are
-    extracted with a pattern.
+    Names match whole words of a text in any case, abbreviations only in upper case.
+    Seasons ('2024-25') are extracted with a pattern.
     """
-    msgs = conversations.where(F.col("text").isNotNull()).select(
-        "conv_id", "turn", "text", F.lower(F.col("text")).alias("text_lc"))
+    msgs = conversations.where(F.col("text").isNotNull()).select("conv_id", "turn", "text")
 
     player_names = players.select(
         F.col("person_id").alias("entity_id"),
@@ -136,24 +151,9 @@ def message_entity_tags(conversations: DataFrame, players: DataFrame,
         phrases = phrases.unionByName(teams.select(
             F.lit("team").alias("entity_type"), "entity_id", "entity",
             F.lower(variant).alias("phrase")))
-    phrases = phrases.where(F.col("phrase").isNotNull() & (F.trim("phrase") != ""))
-    phrases = phrases.withColumn("token", _first_token(F.col("phrase"))).where(
-        F.col("token").isNotNull())
-
-    words = msgs.select("conv_id", "turn", "text_lc",
-                        F.explode(F.array_distinct(_tokens(F.col("text_lc")))).alias("token"))
-    # The dictionary (names of players and teams) is broadcast after a size check,
-    # so message words are never shuffled by word: a common word is no hot key.
-    named = join_dimension(words, phrases, "token", "inner").where(
-        _contains_phrase(F.col("text_lc"), F.col("phrase")))
-    named = named.select("conv_id", "turn", "entity_type", "entity_id", "entity")
-
-    abbrevs = teams.select("entity_id", "entity", strip_ws("team_abbrev").alias("token")).where(
-        F.col("token").isNotNull() & (F.col("token") != ""))
-    upper_words = msgs.select("conv_id", "turn",
-                              F.explode(F.array_distinct(_tokens(F.col("text")))).alias("token"))
-    by_abbrev = join_dimension(upper_words, abbrevs, "token", "inner").select(
-        "conv_id", "turn", F.lit("team").alias("entity_type"), "entity_id", "entity")
+    named = _found_phrases(msgs.withColumn("text", F.lower("text")), phrases)
+    by_abbrev = _found_phrases(msgs, teams.select(
+        F.lit("team").alias("entity_type"), "entity_id", "entity", strip_ws("team_abbrev").alias("phrase")))
 
     season_pattern = _BEFORE + r"\d{4}-\d{2}" + _AFTER
     seasons = msgs.select("conv_id", "turn", F.explode(F.regexp_extract_all(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.dedup import ascending, descending
-from courtside.operators.joins import join_dimension
 from courtside.operators.ranking import top_k_per_group
 from courtside.plans.common import rounded, with_game
 from courtside.plans.warehouse import full_team_name
@@ -39,9 +38,8 @@ def team_period_heatmap(team_periods: DataFrame, games: DataFrame,
     """Season matrix of average points by team (abbreviation) and period, one column per
     period, 0 where a period has no rows.  A conditional average per period is a pivot
     with a fixed value list, done in one aggregation."""
-    rows = join_dimension(_with_season(team_periods, games),
-                          team_current.select("team_id", F.col("team_abbrev").alias("team")),
-                          "team_id", "inner")
+    rows = _with_season(team_periods, games).join(
+        team_current.select("team_id", F.col("team_abbrev").alias("team")), "team_id")
     return rows.groupBy("season_year", "team").agg(*[
         F.coalesce(rounded(F.avg(F.when(F.col("period") == p, F.col("pts"))), 1), F.lit(0.0))
         .alias(f"q{p}") for p in QUARTERS])
@@ -52,7 +50,7 @@ def best_period_teams(team_periods: DataFrame, games: DataFrame, team_current: D
     """Top k teams per season by average points in the first and fourth periods."""
     rows = _with_season(team_periods.where(F.col("period").isin(list(periods))), games)
     names = team_current.select("team_id", full_team_name().alias("team"))
-    rows = join_dimension(rows, names, "team_id", "inner")
+    rows = rows.join(names, "team_id")
     agg = rows.groupBy("season_year", "period", "team_id", "team").agg(
         rounded(F.avg("pts"), 3).alias("avg_pts"), F.count(F.lit(1)).alias("games"))
     agg = agg.where(F.col("games") > min_games)
@@ -81,7 +79,7 @@ def comeback_wins(team_periods: DataFrame, team_games: DataFrame, games: DataFra
                                                       F.col("pts").alias("final_pts"))
     rows = half.where(F.col("half_deficit") <= threshold).join(won, ["game_id", "team_id"])
     rows = rows.join(games.select("game_id", "game_date", "season_year"), "game_id", "left")
-    rows = join_dimension(rows, team_current.select("team_id", "team_abbrev"), "team_id", "left")
+    rows = rows.join(team_current.select("team_id", "team_abbrev"), "team_id", "left")
     return rows.select("game_id", "team_id", "game_date", "season_year", "team_abbrev",
                        "half_deficit", "final_pts")
 

@@ -92,14 +92,15 @@ def _made_attempted(made: str, att: str) -> Column:
 def top_single_games(player_games: DataFrame, players: DataFrame, games: DataFrame,
                      k: int = 25) -> DataFrame:
     """The k highest single-game scoring lines with made-attempted text."""
-    rows = (player_games.where(F.col("points").isNotNull())
-            .join(players.select("person_id", "first_name", "last_name"), "person_id")
-            .join(games.select("game_id", "game_date"), "game_id", "left"))
-    rows = rows.select("person_id", "game_id", player_name().alias("player"), "game_date",
-                       "points", _made_attempted("fgm", "fga").alias("fg"),
-                       _made_attempted("fg3m", "fg3a").alias("fg3"),
+    rows = player_games.where(F.col("points").isNotNull()).join(
+        players.select("person_id", "first_name", "last_name"), "person_id")
+    rows = rows.select("person_id", "game_id", player_name().alias("player"), "points",
+                       _made_attempted("fgm", "fga").alias("fg"), _made_attempted("fg3m", "fg3a").alias("fg3"),
                        _made_attempted("ftm", "fta").alias("ft"))
-    return top_k(rows, [descending("points"), ascending("game_id"), ascending("person_id")], k)
+    top = top_k(rows, [descending("points"), ascending("game_id"), ascending("person_id")], k)
+    # Only these k games need their date.
+    return top.join(games.select("game_id", "game_date"), "game_id", "left").select(
+        "rank", "person_id", "game_id", "player", "game_date", "points", "fg", "fg3", "ft")
 
 
 COMPARE_STATS = (("ppg", "points"), ("rpg", "reb"), ("apg", "assists"), ("spg", "steals"),
@@ -171,8 +172,9 @@ def player_vs_position(player_games: DataFrame, players: DataFrame,
 def era_relative(player_games: DataFrame, games: DataFrame) -> DataFrame:
     """Player season scoring relative to the league that season, by career year."""
     rows = _season_ppg(player_games, games)
-    per = rows.groupBy("person_id", "season_year").agg(F.avg("points").alias("ppg_raw"))
-    league = rows.groupBy("season_year").agg(F.avg("points").alias("league_raw"))
+    per = rows.groupBy("person_id", "season_year").agg(
+        F.avg("points").alias("ppg_raw"), F.sum("points").alias("points"), F.count("points").alias("games"))
+    league = per.groupBy("season_year").agg((F.sum("points") / F.sum("games")).alias("league_raw"))
     w = Window.partitionBy("person_id").orderBy("season_year")
     out = per.join(league, "season_year").withColumn(
         "career_year", F.dense_rank().over(w).cast("int"))
@@ -186,17 +188,14 @@ def era_relative(player_games: DataFrame, games: DataFrame) -> DataFrame:
 def teammate_pairs(player_games: DataFrame, min_games: int = 1) -> DataFrame:
     """Pairs of players who appeared together for the same team in the same game.
 
-    Appearances self-join on (game, team); a team-game holds one roster, so each
-    join group is roster-sized and emits roster x roster / 2 pairs, which are
-    partially aggregated before the shuffle on the pair.  A person has one line
-    per game, so a pair meets at most once per game and a row count is the
-    number of distinct shared games.
+    A team's players of a game are one roster, which gives each pair once; pairs are
+    partly counted before the shuffle on the pair.  A person has one line per game, so
+    a row count is the number of distinct shared games.
     """
-    apps = player_games.where(F.col("num_minutes").isNotNull()).select(
-        "game_id", "team_id", "person_id").distinct()
-    a = apps.select("game_id", "team_id", F.col("person_id").alias("person_a"))
-    b = apps.select("game_id", "team_id", F.col("person_id").alias("person_b"))
-    pairs = a.join(b, ["game_id", "team_id"]).where(F.col("person_a") < F.col("person_b"))
+    rosters = player_games.where(F.col("num_minutes").isNotNull()).groupBy("game_id", "team_id").agg(
+        F.array_sort(F.collect_set("person_id")).alias("roster"))
+    pairs = rosters.select("game_id", "roster", F.posexplode("roster").alias("at", "person_a")).select(
+        "game_id", "person_a", F.explode(F.slice("roster", F.col("at") + 2, F.size("roster"))).alias("person_b"))
     agg = pairs.groupBy("person_a", "person_b").agg(
         F.count(F.lit(1)).alias("games"), F.min("game_id").alias("first_game"),
         F.max("game_id").alias("last_game"))

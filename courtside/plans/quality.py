@@ -35,11 +35,12 @@ def orphan_check(rule: str, child: DataFrame, child_key: str, parent: DataFrame,
                       rounded(pct, 3).alias("orphan_pct"))
 
 
-def integrity_report(events: DataFrame, player_games: DataFrame, team_games: DataFrame,
+def integrity_report(events: DataFrame | None, player_games: DataFrame, team_games: DataFrame,
                      games: DataFrame, players: DataFrame) -> DataFrame:
-    """Orphan and NULL-key counts per foreign-key rule; reports, never fails."""
+    """Orphan and NULL-key counts per foreign-key rule; reports, never fails.  Without
+    ``events`` their rule is left out."""
     checks = [
-        orphan_check("event_game", events, "game_id", games, "game_id"),
+        *([] if events is None else [orphan_check("event_game", events, "game_id", games, "game_id")]),
         orphan_check("player_game_game", player_games, "game_id", games, "game_id"),
         orphan_check("player_game_person", player_games, "person_id", players, "person_id"),
         orphan_check("team_game_game", team_games, "game_id", games, "game_id"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions import calendar as cal
 from courtside.operators.dedup import ascending, descending
-from courtside.operators.joins import sized_dimension
 from courtside.operators.ranking import top_k
 from courtside.operators.running import running_sums, with_last_rows
 from courtside.plans.common import both_sides, count_true, rounded
@@ -87,7 +86,7 @@ def schedule_density(games: DataFrame) -> DataFrame:
         "season_year", "team_id", _week_monday(F.col("game_date")).alias("monday"))
     counts = sides.groupBy("season_year", "team_id", "monday").agg(
         F.count(F.lit(1)).alias("games"))
-    bounds = sides.groupBy("season_year").agg(F.min("monday").alias("lo"),
+    bounds = counts.groupBy("season_year").agg(F.min("monday").alias("lo"),
                                               F.max("monday").alias("hi"))
     weeks = bounds.select("season_year", F.explode(
         F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("monday"))
@@ -136,8 +135,7 @@ def upcoming_games(scheduled: DataFrame, as_of: datetime, k: int = 25) -> DataFr
 def game_header(games_full: DataFrame, team_current: DataFrame,
                 game_officials: DataFrame) -> DataFrame:
     """Header of every game: current team names, arena and the sorted officials list."""
-    # One size check serves both roles of the team dimension.
-    names = sized_dimension(team_current.select("team_id", full_team_name().alias("name")))
+    names = team_current.select("team_id", full_team_name().alias("name"))
     home = names.select(F.col("team_id").alias("home_team_id"), F.col("name").alias("home_team"))
     away = names.select(F.col("team_id").alias("away_team_id"), F.col("name").alias("away_team"))
     crews = game_officials.groupBy("game_id").agg(F.array_join(
@@ -193,7 +191,7 @@ def travel_distance(games: DataFrame, arena_coords: DataFrame | None = None) ->
     g = games.where(F.col("season_year").isNotNull() & (F.col("arena_id") != UNKNOWN_ARENA))
     sides = both_sides(g, ["season_year", "game_datetime_est", "game_date", "arena_id"])
     if arena_coords is not None:
-        coords = sized_dimension(arena_coords.select("arena_id", "lat", "lon"))
+        coords = arena_coords.select("arena_id", "lat", "lon")
         sides = sides.join(coords, "arena_id", "left")
     else:
         sides = sides.withColumn("lat", F.lit(None).cast("double")).withColumn(

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import court
+from courtside.functions.parse import ratio
+from courtside.plans.build import stored
 from courtside.plans.common import rounded
 
 # Event columns the shot reports read.
@@ -78,9 +80,10 @@ def shot_summary(events: DataFrame, games: DataFrame) -> DataFrame:
 
 def shot_distance_histogram(events: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins of shot distance between the smallest and largest distance,
-    counted by result.  The two bounds are one small aggregate read back as scalars,
-    so the binning itself is a plain map + aggregation."""
-    s = shots(events).where(F.col("shot_distance").isNotNull())
+    counted by result.  Events are read once, into the counts of every distance; these
+    give the two bounds and then the bins."""
+    s = stored(shots(events).where(F.col("shot_distance").isNotNull()).groupBy(
+        "shot_distance", "shot_result").agg(F.count(F.lit(1)).alias("n")), "shot-distances")
     lo, hi = s.agg(F.min("shot_distance"), F.max("shot_distance")).first()
     if lo is None:
         return s.select(F.lit(None).cast("int").alias("bin"), "shot_result",
@@ -92,7 +95,7 @@ def shot_distance_histogram(events: DataFrame, bins: int = HISTOGRAM_BINS) -> Da
     else:
         b = F.least(F.floor((F.col("shot_distance") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
     counted = s.groupBy(b.cast("int").alias("bin"), "shot_result").agg(
-        F.count(F.lit(1)).alias("shots"))
+        F.sum("n").alias("shots"))
     return counted.select("bin", "shot_result",
                           (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_start"), "shots")
 
@@ -183,15 +186,21 @@ def shot_density_contours(events: DataFrame, cell: float = court.GRID_CELL_FEET)
         F.sum("own").cast("bigint").alias("shots"), F.sum("n").cast("bigint").alias("smoothed"))
 
 
-def three_point_splits(events: DataFrame, players: DataFrame, first_name: str,
-                       last_name: str) -> DataFrame:
-    """A named player's three-point attempts by result with average distance
-    (every person of that exact name counts)."""
+def three_point_totals(events: DataFrame) -> DataFrame:
+    """Every player's three-point attempts by result, with the sum and number of their distances."""
+    return events.where((F.col("shot_value") == 3) & F.col("is_field_goal")).groupBy("person_id", "shot_result").agg(
+        F.count(F.lit(1)).alias("attempts"), F.sum("shot_distance").alias("feet"),
+        F.count("shot_distance").alias("measured"))
+
+
+def three_point_splits(totals: DataFrame, players: DataFrame, first_name: str | None,
+                       last_name: str | None) -> DataFrame:
+    """A named player's three-point attempts by result with average distance, from
+    ``three_point_totals`` (every person of that exact name counts)."""
     who = players.where((F.col("first_name") == first_name) & (F.col("last_name") == last_name))
-    s = events.where((F.col("shot_value") == 3) & F.col("is_field_goal")).join(
-        who.select("person_id"), "person_id")
-    return s.groupBy("shot_result").agg(F.count(F.lit(1)).alias("attempts"),
-                                        rounded(F.avg("shot_distance"), 1).alias("avg_dist_ft"))
+    return totals.join(who.select("person_id"), "person_id").groupBy("shot_result").agg(
+        F.sum("attempts").alias("attempts"),
+        rounded(ratio(F.sum("feet"), F.sum("measured")), 1).alias("avg_dist_ft"))
 
 
 def team_shot_diet(events: DataFrame, games: DataFrame) -> DataFrame:

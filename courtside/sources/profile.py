@@ -40,19 +40,19 @@ def table_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
         F.coalesce(F.col("row_count"), F.lit(0)).cast(LongType()).alias("row_count"))
 
 
-def data_freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
+def data_freshness(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """When each stored table's files were last written and how large they are.
 
-    Uses the hidden ``_metadata`` columns of file sources: one row per table with
-    file count, total bytes and the latest modification time.
+    One row per table with file count, total bytes and the latest modification time, from
+    the listing of its files alone; tables without rows are reported like others.
     """
     out = None
-    for t, df in tables.items():
-        files = df.select("_metadata.file_path", "_metadata.file_size",
-                          "_metadata.file_modification_time").distinct()
-        agg = files.agg(F.count(F.lit(1)).alias("files"),
-                        F.sum("file_size").cast("bigint").alias("bytes"),
-                        F.max("file_modification_time").alias("last_modified")).select(
-            F.lit(t).alias("table_name"), "files", "bytes", "last_modified")
-        out = agg if out is None else out.unionByName(agg)
+    for table, path in paths.items():
+        # Without its content column this source lists files and opens none.
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
+            "pathGlobFilter", "*.parquet").load(path)
+        one = files.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+                        F.max("modificationTime").alias("last_modified")).select(
+            F.lit(table).alias("table_name"), "files", "bytes", "last_modified")
+        out = one if out is None else out.unionByName(one)
     return out

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import re
 import tempfile
 
 import pandas as pd
@@ -47,6 +49,7 @@ def test_warehouse_switches_and_rerun(spark):
     first = dict(build.build_warehouse(spark, src, out, skip_events=True).collect())
     assert "build_play_by_play" not in first
     assert not build.path_exists(spark, f"{out}/events")
+    assert spark.read.parquet(f"{out}/integrity_report").count() == 3
     again = dict(build.build_warehouse(spark, src, out).collect())
     assert again["build_play_by_play"] > 0
     assert {k: again[k] for k in first} == first
@@ -212,9 +215,36 @@ def test_entity_tags_on_made_up_messages(spark):
     assert len([g for g in got if g[:2] == (2, 1)]) == 1
 
 
+def test_entity_tags_equal_a_search_for_every_name(spark):
+    # Made-up names and texts of few parts, so that names touch, overlap and end in dots.
+    rng = random.Random(4)
+    parts = ["Ann bo", "JR", "-é", "D' ann", "bo jr", "'bo d", "é 7", ". d.", " ", " ", ".", "_", "7"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(400)]
+    names = [("Ann", "Bo"), ("Bo", "Jr."), ("D'", "Ann"), (" Ann ", " bo-é"), ("'Bo", "d"), ("é", "7"), ("Jr.", "d.")]
+    players = spark.createDataFrame([(i, *n) for i, n in enumerate(names)], "person_id long, first_name string, last_name string")
+    teams_ = spark.createDataFrame([(9, "Ann", "Jr", "JR "), (10, "", "", None)],
+                                   "team_id long, team_city string, team_name string, team_abbrev string")
+    chats = spark.createDataFrame([(i, 0, "user", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+
+    def holds(text, phrase):
+        return re.search(rf"(?<!\w){re.escape(phrase)}(?!\w)", text)
+
+    expected = set()
+    for i, text in enumerate(texts):
+        for person, name in enumerate(names):
+            full = re.sub(r"\s+", " ", " ".join(name)).strip()
+            if holds(text.lower(), full.lower()):
+                expected.add((i, "player", person, full))
+        if holds(text.lower(), "jr") or holds(text.lower(), "ann jr") or holds(text, "JR"):
+            expected.add((i, "team", 9, "Ann Jr"))
+    got = chat.message_entity_tags(chats, players, teams_).where("entity_type <> 'season'")
+    assert {(r.conv_id, r.entity_type, r.entity_id, r.entity) for r in got.collect()} == expected
+    assert len({e[1:3] for e in expected}) == 8
+
+
 # ------------------------------------------------------------- feed files
 
-def test_feed_csv_round_trip_drops_malformed_lines(spark):
+def test_feed_csv_round_trip_sets_malformed_lines_aside(spark):
     from courtside.sources.feeds import csv_to_parquet, export_parquet, read_feed_csv
     folder = scratch()
     src = read_raw(spark, data_dir(SAMPLE), "game_index")
@@ -227,10 +257,14 @@ def test_feed_csv_round_trip_drops_malformed_lines(spark):
     # CSV does not tell empty text from a missing value: both read back as NULL.
     expected = src.select([F.when(F.col(c) != "", F.col(c).cast("string")).alias(c)
                            for c in src.columns])
+    assert rows(back.where("rejected_line is not null")) == []
+    back = back.drop("rejected_line")
     assert rows(back) == rows(expected)
-    bad = read_feed_csv(spark, f"{folder}/bad.csv", src.columns)
-    assert rows(bad) == [("0022400003", "2024-25", "1.9", "1,8")]
-    assert csv_to_parquet(spark, f"{folder}/good", f"{folder}/pq") == src.count()
+    rejected = csv_to_parquet(spark, f"{folder}/bad.csv", f"{folder}/bad", src.columns)
+    assert rows(rejected.select("line")) == [("0022400001,2024-25",), ("0022400002,2024-25,1.5,2.5,extra",)]
+    assert rows(spark.read.parquet(f"{folder}/bad")) == [("0022400003", "2024-25", "1.9", "1,8")]
+    assert csv_to_parquet(spark, f"{folder}/good", f"{folder}/pq").count() == 0
+    assert rows(spark.read.parquet(f"{folder}/pq")) == rows(expected)
     assert rows(export_parquet(back, f"{folder}/out")) == rows(back)
 
 
@@ -260,25 +294,13 @@ def test_exported_text_keeps_its_spaces(spark, tmp_path):
     assert found.first()["description"] == "  padded text  "
 
 
-def test_stream_hourly_counts_resume_without_double_counting(spark):
-    feed = scratch()
-    raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
-    first, second = raw.randomSplit([0.6, 0.4], seed=11)
-    # Repeat some rows of the first part in the second: late copies must not count twice.
-    second = second.unionByName(first.limit(200))
-    table, ckpt = f"{feed}/counts", f"{feed}/ckpt"
-    first.write.parquet(f"{feed}/in/a")
-
-    def run():
-        source = (spark.readStream.schema(raw.schema).option("recursiveFileLookup", True)
-                  .parquet(f"{feed}/in"))
-        stream.hourly_action_counts(source, table, ckpt).awaitTermination()
-    run()
-    second.write.parquet(f"{feed}/in/b")
-    run()
-    run()
-    got = spark.read.parquet(table)
-    typed = wh.type_events(raw).where(F.col("time_actual").isNotNull())
-    expected = typed.groupBy(F.date_trunc("hour", "time_actual").alias("w"), "action_type").agg(
-        F.countDistinct("game_id", "action_number").alias("n"))
-    assert rows(got.select("window_start", "action_type", "events")) == rows(expected)
+def test_reports_on_feeds_without_games_are_empty(spark):
+    src, folder = data_dir(SAMPLE), scratch()
+    for name in os.listdir(src):
+        table = spark.read.parquet(f"{src}/{name}")
+        (table.where("false") if name.split(".")[0] in ("games", "play_by_play", "schedule") else table).write.parquet(f"{folder}/{name}")
+    for job in (jobs.on_this_day, jobs.upcoming_games, jobs.common_opponents, jobs.three_point_splits,
+                jobs.shot_distance_histogram):
+        assert job(spark, folder).collect() == []
+    files = {r["table_name"]: r for r in jobs.data_freshness(spark, folder).collect()}
+    assert all(files[t]["files"] >= 1 and files[t]["last_modified"] for t in ("games", "play_by_play"))

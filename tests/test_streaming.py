@@ -8,12 +8,19 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from courtside import jobs
 from courtside.plans import warehouse as wh
+from courtside.plans.tables import Tables
 from courtside.sources.raw import read_raw
 from courtside.streaming import events as stream
 from tests.conftest import data_dir
 
 KEYS = ["game_id", "action_number"]
+SAMPLE = "sf0.01"
+
+
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="courtside-stream-")
 
 
 def rows(df):
@@ -86,3 +93,71 @@ def test_a_stream_without_events(spark, parts):
     stream.count_hourly_actions(source, f"{out}/hours", f"{out}/state2").awaitTermination()
     assert stream.ingested_events(raw, f"{out}/events").count() == 0
     assert stream.hourly_action_counts(raw, f"{out}/hours").count() == 0
+
+
+def test_stream_reads_a_feed_stored_as_a_folder(spark):
+    raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
+    feed, out = f"{scratch()}/play_by_play.parquet", scratch()
+    raw.repartition(3).write.parquet(feed)
+    stream.ingest_events(stream.event_stream(spark, feed), f"{out}/events", f"{out}/state").awaitTermination()
+    keys = ["game_id", "action_number"]
+    assert rows(stream.ingested_events(raw, f"{out}/events").select(*keys)) == rows(
+        Tables(spark, data_dir(SAMPLE)).events.select(*keys))
+
+
+def test_stream_ingest_resumes_without_loss_or_repeats(spark):
+    feed = scratch()
+    events_raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
+    first, second = events_raw.randomSplit([0.5, 0.5], seed=7)
+    table, ckpt = f"{feed}/table", f"{feed}/ckpt"
+    first.write.parquet(f"{feed}/in/part1")
+    spec = (f"{feed}/in", None)
+
+    def run():
+        q = stream.ingest_events(
+            spark.readStream.schema(events_raw.schema).option("recursiveFileLookup", True)
+            .parquet(spec[0]), table, ckpt)
+        q.awaitTermination()
+    run()
+    run()
+    second.write.parquet(f"{feed}/in/part2")
+    run()
+    got = stream.ingested_events(events_raw, table)
+    keys = got.groupBy("game_id", "action_number").count()
+    assert keys.where(F.col("count") > 1).count() == 0
+    batch = Tables(spark, data_dir(SAMPLE)).events
+    assert rows(got.select("game_id", "action_number")) == rows(
+        batch.select("game_id", "action_number"))
+
+
+def test_stream_hourly_counts_equal_the_batch_count(spark):
+    got = jobs.stream_hourly_action_counts(spark, data_dir(SAMPLE))
+    ev = wh.type_events(read_raw(spark, data_dir(SAMPLE), "play_by_play")).where(
+        F.col("time_actual").isNotNull())
+    expected = ev.groupBy(F.date_trunc("hour", "time_actual").alias("w"), "action_type").agg(
+        F.countDistinct("game_id", "action_number").alias("n"))
+    assert rows(got.select("window_start", "action_type", "events")) == rows(expected)
+
+
+def test_stream_hourly_counts_resume_without_double_counting(spark):
+    feed = scratch()
+    raw = read_raw(spark, data_dir(SAMPLE), "play_by_play")
+    first, second = raw.randomSplit([0.6, 0.4], seed=11)
+    # Repeat some rows of the first part in the second: late copies must not count twice.
+    second = second.unionByName(first.limit(200))
+    table, ckpt = f"{feed}/counts", f"{feed}/ckpt"
+    first.write.parquet(f"{feed}/in/a")
+
+    def run():
+        source = (spark.readStream.schema(raw.schema).option("recursiveFileLookup", True)
+                  .parquet(f"{feed}/in"))
+        stream.count_hourly_actions(source, table, ckpt).awaitTermination()
+    run()
+    second.write.parquet(f"{feed}/in/b")
+    run()
+    run()
+    got = stream.hourly_action_counts(raw, table)
+    typed = wh.type_events(raw).where(F.col("time_actual").isNotNull())
+    expected = typed.groupBy(F.date_trunc("hour", "time_actual").alias("w"), "action_type").agg(
+        F.countDistinct("game_id", "action_number").alias("n"))
+    assert rows(got.select("window_start", "action_type", "events")) == rows(expected)
