@@ -11,16 +11,20 @@ encoded by itself, and ids are decoded through the model's pieces.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from courtside.llm.chunks import ChunkMemory, portions
+
 # The split pattern published with the vocabulary.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A cut before a space that a visible character follows never divides a match of SPLIT.
@@ -30,9 +34,6 @@ CHUNK = regex.compile(r" (?=\S)")
 _TO_CHAR = {b: chr(0x100 + b) for b in range(256)}
 _TO_BYTE = {c: b for b, c in _TO_CHAR.items()}
 
-# Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a local rank file (base64 token, space, rank on each line)."""
@@ -61,40 +62,31 @@ def bpe_model(ranks: dict[bytes, int]) -> bytes:
 
 
 class Codec:
-    """Encodes texts to ids and decodes ids, remembering the chunks it has seen."""
+    """Encodes texts to ids and decodes ids, remembering frequent chunks."""
 
     def __init__(self, model: bytes, ranks: tuple[int, ...]):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
         self.whole = {self.pieces.id_to_piece(i): i for i in range(1, len(ranks) + 1)}
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.memory = ChunkMemory(lambda chunks: [*map(self._chunk, chunks)])
         self.bytes_of = {r: bytes(_TO_BYTE[c] for c in self.pieces.id_to_piece(i + 1))
                          for i, r in enumerate(ranks)}
 
-    def _chunk(self, text: str) -> tuple[int, ...]:
+    def _chunk(self, text: str) -> bytes:
         ids: list[int] = []
         for part in self.split.findall(text):
             mapped = _mapped(part.encode())
             one = self.whole.get(mapped)
             ids += (one,) if one else self.pieces.encode(mapped)
-        return tuple(self.ranks[i - 1] for i in ids)
+        return array("i", [self.ranks[i - 1] for i in ids]).tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         first, *rest = CHUNK.split(text)
-        ids = list(self._chunk(first))
-        seen = self.seen
-        if len(seen) > REMEMBERED:
-            seen.clear()
-        for chunk in rest:
-            known = seen.get(chunk)
-            if known is None:
-                known = seen[chunk] = self._chunk(" " + chunk)
-            ids += known
-        return ids
+        return np.frombuffer(self.memory([first, *(" " + chunk for chunk in rest)]), np.int32)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
 @cache
@@ -114,13 +106,16 @@ def encode_and_decode(documents: DataFrame, ranks_path: str, id_col: str = "doc_
     shared = documents.sparkSession.sparkContext.broadcast(
         (bpe_model(ranks), tuple(sorted(ranks.values()))))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(*shared.value)
         for batch in batches:
-            ids = [codec.encode(text or "") for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids,
-                                "decoded": [codec.decode(x) for x in ids]})
+            for part in portions(batch, 1):
+                ids = [codec.encode(text or "") for text in part.column(1).to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
+                     pa.array(map(codec.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"])
 
     id_type = documents.schema[id_col].dataType.simpleString()
-    return documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
+    return documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
         run, f"doc_id {id_type}, ids array<int>, decoded binary")

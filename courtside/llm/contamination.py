@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.storage import stored
 from courtside.llm.words import document_bytes, plain_words
 
 # Benchmark text that one pass holds in memory; a larger benchmark takes more passes.
@@ -117,7 +118,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, text_col: str = "
     found = found.withColumn(hits_col, searched(F.col(hits_col),
                                                 pattern_sets(next(portions, []), window)))
     for portion in portions:
-        found = found.withColumn(hits_col, searched(F.col(hits_col), pattern_sets(portion, window)))
+        # Stored in between, so that one portion at a time is in memory.
+        found = stored(found, "benchmark-hits").withColumn(hits_col, searched(F.col(hits_col), pattern_sets(portion, window)))
     return found
 
 

@@ -14,16 +14,17 @@ are rejected.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # Letters are folded to lower case; other ASCII characters only mark word ends.
 _FOLD = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32
                   for c in range(256)], np.uint32)
@@ -54,30 +55,33 @@ class LanguageModel:
         """Language and its probability; ``und`` and 0 for a text without a letter."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0
-        logits = self.scores[subwords(text, len(self.scores))].mean(axis=0)
+        return self.choose(self.scores[subwords(text, len(self.scores))].mean(axis=0))
+
+    def choose(self, logits: np.ndarray) -> tuple[str, float]:
         p = np.exp(logits - logits.max())
         best = int(p.argmax())
         return self.languages[best], float(p[best] / p.sum())
 
 
-def fit(rows: list[tuple[str, str]], buckets: int = 1 << 14, width: int = 16, steps: int = 24_000,
+def fit(rows: list[tuple[np.ndarray, np.ndarray, str]], buckets: int, width: int = 16, steps: int = 24_000,
         rate: float = 0.8, seed: int = 1) -> LanguageModel:
-    """Train on (text, language) rows; every tenth row only sets the rejection level."""
-    rows = [(text, lang) for text, lang in rows if text and _LETTER.search(text)]
-    languages = sorted({lang for _, lang in rows})
+    """Train on texts given as subword buckets, how often each occurs, and the language.
+
+    Every tenth row only sets the rejection level.
+    """
+    languages = sorted({lang for _, _, lang in rows})
     if not languages:
         return LanguageModel([], np.zeros((buckets, 0), np.float32))
     held, rows = rows[::10], [r for i, r in enumerate(rows) if i % 10] or rows
     random = np.random.default_rng(seed)
     embeddings = (random.random((buckets, width), np.float32) - 0.5) / width
     softmax = np.zeros((width, len(languages)), np.float32)
-    features = [np.unique(subwords(text, buckets), return_counts=True) for text, _ in rows]
-    labels = [languages.index(lang) for _, lang in rows]
+    labels = [languages.index(lang) for _, _, lang in rows]
     for step in range(steps):
         if step % len(rows) == 0:
             order = random.permutation(len(rows))
         at = order[step % len(rows)]
-        ids, counts = features[at]
+        ids, counts, _ = rows[at]
         share = (counts / counts.sum()).astype(np.float32)
         mean = share @ embeddings[ids]
         logits = mean @ softmax
@@ -90,7 +94,8 @@ def fit(rows: list[tuple[str, str]], buckets: int = 1 << 14, width: int = 16, st
         embeddings[ids] -= np.outer(share, back) * 10
     model = LanguageModel(languages, embeddings @ softmax)
     model.least_confidence = rejection_level(
-        [(p, found == lang) for (text, lang) in held for found, p in [model.predict(text)]])
+        [(p, found == lang) for ids, counts, lang in held
+         for found, p in [model.choose(counts / counts.sum() @ model.scores[ids])]])
     return model
 
 
@@ -105,14 +110,31 @@ def rejection_level(outcomes: list[tuple[float, bool]], evidence: int = 5) -> fl
 
 
 def train(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          lang_col: str = "lang", sample: int = 6000, longest: int = 1 << 20) -> LanguageModel:
-    """Fit on at most ``sample`` labelled texts of up to ``longest`` characters, chosen
-    by a hash of their text."""
-    rows = (documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()
-                            & (F.length(text_col) <= longest))
-            .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
-                    F.xxhash64(text_col).alias("order")).orderBy("order", "lang").limit(sample))
-    return fit([(r["text"], r["lang"]) for r in rows.collect()])
+          lang_col: str = "lang", sample: int = 6000, buckets: int = 1 << 14) -> LanguageModel:
+    """Fit on ``sample`` different labelled texts (all, if fewer), chosen by their hash.
+
+    Repeated texts count once, with the smallest id and its language.  Texts stay with the
+    executors, which return only the subwords of those chosen: at most ``buckets`` each.
+    """
+    labelled = documents.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.xxhash64(text_col).alias("hash"), F.struct(F.col(id_col), F.col(lang_col).alias("lang")).alias("row"),
+        F.col(text_col).alias("text"))
+    chosen = labelled.groupBy("hash").agg(F.min("row").alias("row")).orderBy("hash").limit(sample).select(
+        F.col("hash").alias("chosen"), F.col("row").alias("chosen_row"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(key, lang, *np.unique(subwords(text, buckets), return_counts=True))
+                    for key, lang, text in zip(batch["hash"], batch["lang"], batch["text"]) if _LETTER.search(text)]
+            yield pd.DataFrame([(key, lang, ids.astype("<u4").tobytes(), n.astype("<f4").tobytes())
+                                for key, lang, ids, n in rows], columns=["hash", "lang", "ids", "counts"])
+
+    # Few rows with short columns: their size is bounded by ``sample``.
+    found = labelled.join(F.broadcast(chosen), (F.col("hash") == F.col("chosen")) & F.col("row").eqNullSafe(
+        F.col("chosen_row"))).select("hash", "row.lang", "text").mapInPandas(
+        count, "hash long, lang string, ids binary, counts binary").dropDuplicates(["hash"])
+    return fit([(np.frombuffer(r["ids"], "<u4"), np.frombuffer(r["counts"], "<f4"), r["lang"])
+                for r in sorted(found.collect(), key=lambda r: r["hash"])], buckets)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel,

@@ -29,13 +29,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.chunks import ChunkMemory
 from courtside.llm.storage import new_folder, stored
 
 # A cut before a space that a visible character follows never divides a token of
 # the byte-level split, so the chunks between such cuts can be encoded by themselves.
 CHUNK = re.compile(r" (?=\S)")
-# Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
 ROWS_PER_BATCH = 256
 
 
@@ -46,7 +45,7 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk with the tokenizers library, each new chunk once."""
+    """Encodes texts with the tokenizers library, remembering frequent chunks."""
 
     def __init__(self, tokenizer_json: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,23 +53,15 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.dtype = dtype
-        self.seen: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        cut = []
-        for text in texts:
-            first, *rest = CHUNK.split(text)
-            cut.append([first, *(" " + chunk for chunk in rest)])
-        new = list({chunk for chunks in cut for chunk in chunks if chunk not in self.seen})
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.seen[chunk] = np.array(found.ids, self.dtype).tobytes()
-        return [np.frombuffer(b"".join(map(self.seen.__getitem__, chunks)), self.dtype)
-                for chunks in cut]
+        self.memory = ChunkMemory(self._encode)
+
+    def _encode(self, chunks: list[str]) -> list[bytes]:
+        return [np.array(found.ids, self.dtype).tobytes()
+                for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def encode(self, text: str) -> np.ndarray:
+        first, *rest = CHUNK.split(text)
+        return np.frombuffer(self.memory([first, *(" " + chunk for chunk in rest)]), self.dtype)
 
 
 @cache
@@ -168,11 +159,11 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, id_col: str = "
             if encoder is None:
                 encoder, writer = chunk_encoder(shared.value, dtype), SequenceWriter(path, length, dtype)
             counts = []
-            for i in range(0, len(batch), 500):
-                for ids in encoder.encode([text or "" for text in batch["text"][i:i + 500]]):
-                    writer.append(ids)
-                    writer.append(end)
-                    counts.append(len(ids) + 1)
+            for text in batch["text"]:
+                ids = encoder.encode(text or "")
+                writer.append(ids)
+                writer.append(end)
+                counts.append(len(ids) + 1)
             stops = position + np.cumsum(counts)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "part": number, "file": path,
                                 "position": stops - counts, "n_tokens": counts})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtside.llm import (byte_bpe, language_id, language_model, quality, sanitize, token_files)
+from courtside.llm.chunks import ChunkMemory
 from courtside.llm.recurrent import Network
 from courtside.llm.words import in_fold
 from tests.conftest import data_dir
@@ -67,6 +68,36 @@ def test_languages_of_held_out_documents(corpus, documents, no_documents):
     assert language_id.identify_language(no_documents, language_id.train(no_documents)).count() == 0
 
 
+def test_copies_of_a_text_leave_the_other_languages_in_training(spark, corpus):
+    model = language_id.train(corpus)
+    # Seven thousand copies of the text that is chosen first.
+    first = corpus.where("text is not null and lang is not null").orderBy(F.xxhash64("text")).limit(1)
+    copies = first.crossJoin(spark.range(7000)).withColumn("doc_id", F.col("id") + 10**6).select(*corpus.columns)
+    again = language_id.train(corpus.unionByName(copies))
+    assert again.languages == model.languages and np.array_equal(again.scores, model.scores)
+
+
+def test_texts_without_unicode_letters_have_no_language(spark, corpus):
+    odd = spark.createDataFrame([(i, t) for i, t in enumerate(["½ ² ①", "Ⅳ", "12 _", "é"])], "doc_id long, text string")
+    found = language_id.identify_language(odd, language_id.train(corpus)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in found] == [True, True, True, False]
+
+
+def test_chunk_memory_stays_within_its_limit():
+    calls = []
+
+    def encode(chunks):
+        calls.extend(chunks)
+        return [c.encode() * 2 for c in chunks]
+
+    memory = ChunkMemory(encode, limit=20_000, at_once=10)
+    for i in range(50):
+        chunks = [f"w{j}" for j in range(i * 7, i * 7 + 40)] + ["often"] * 3
+        assert memory(chunks) == "".join(c * 2 for c in chunks).encode()
+        assert memory.held <= 20_000 + 10 * 220
+    assert calls.count("often") < 20
+
+
 def test_quality_counts_and_verdicts(spark, corpus, documents, no_documents, texts):
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")
     forest = quality.fit(corpus.where(~in_fold("doc_id", 3, 1)), labels)
