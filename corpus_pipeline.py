@@ -16,10 +16,18 @@ from courtside.llm import byte_bpe, contamination, language_id, near_duplicates,
 from courtside.llm.storage import stored
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The documents under column names that no operator adds itself, and these names."""
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), names
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; the others' ``lang`` is the prediction."""
-    found = language_id.identify_language(docs, language_id.train(docs))
-    return found.where(~F.col("rejected")).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    own, names = numbered(docs)
+    found = language_id.identify_language(own, language_id.train(docs), text_col=names["text"])
+    return found.where(~F.col("rejected")).select(
+        *[F.col("lang_pred" if c == "lang" else names[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +43,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hits = contamination.benchmark_hits(docs, benchmark)
-    return hits.where("size(benchmark_hits.spans) = 0").select(*docs.columns)
+    own, names = numbered(docs)
+    hits = contamination.benchmark_hits(own, benchmark, text_col=names["text"])
+    return hits.where("size(benchmark_hits.spans) = 0").select(*[F.col(names[c]).alias(c) for c in docs.columns])
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
