@@ -9,35 +9,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # What one remembered chunk costs beside its text and its value.
-_ENTRY = 200
+_ENTRY = 150
 
 
 class ChunkMemory:
-    """Remembers what ``encode`` made of chunks of text, within ``limit`` bytes.
+    """Remembers what ``encode`` made of chunks of text, within about ``limit`` bytes.
 
-    ``encode`` takes a list of chunks and returns bytes for each.  When the memory is
-    full it starts afresh; chunks that come often are soon known again.
+    ``encode`` takes a list of chunks and returns bytes for each.  When half of the memory
+    is full, what was used since the last such time is kept, and the rest is forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 30 << 20,
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 64 << 20,
                  at_once: int = 10_000):
         self.encode, self.limit, self.at_once = encode, limit, at_once
-        self.known: dict[str, bytes] = {}
-        self.held = 0
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0  # bytes of the recent ones
 
     def __call__(self, chunks: list[str]) -> bytes:
         """The joined values of all chunks, looked up or encoded in stretches of ``at_once``."""
         parts = []
         for i in range(0, len(chunks), self.at_once):
             part = chunks[i:i + self.at_once]
-            new = [c for c in dict.fromkeys(part) if c not in self.known]
-            if new:
-                if self.held > self.limit:
-                    self.known, self.held, new = {}, 0, list(dict.fromkeys(part))
-                values = self.encode(new)
-                self.known.update(zip(new, values))
-                self.held += sum(map(len, values)) + sum(map(len, new)) + _ENTRY * len(new)
-            parts.append(b"".join(map(self.known.__getitem__, part)))
+            if self.held > self.limit // 2:
+                self.older, self.recent, self.held = self.recent, {}, 0
+            missing = {c for c in part if c not in self.recent}
+            if missing:
+                found = {c: self.older[c] for c in missing if c in self.older}
+                new = [c for c in missing if c not in found]
+                found.update(zip(new, self.encode(new)))
+                self.recent.update(found)
+                self.held += sum(map(len, found.values())) + sum(map(len, found)) + _ENTRY * len(found)
+            parts.append(b"".join(map(self.recent.__getitem__, part)))
         return b"".join(parts)
 
 

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.chunks import ChunkMemory
+from courtside.llm.chunks import ChunkMemory, portions
 from courtside.llm.storage import new_folder, stored
 
 # A cut before a space that a visible character follows never divides a token of
@@ -150,7 +150,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, id_col: str = "
     shared = spark.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], dtype)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
         path = f"{folder}/part-{number:06d}-{uuid.uuid4().hex}.arrow"
         encoder = writer = None
@@ -158,16 +158,20 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, id_col: str = "
         for batch in batches:
             if encoder is None:
                 encoder, writer = chunk_encoder(shared.value, dtype), SequenceWriter(path, length, dtype)
-            counts = []
-            for text in batch["text"]:
-                ids = encoder.encode(text or "")
-                writer.append(ids)
-                writer.append(end)
-                counts.append(len(ids) + 1)
-            stops = position + np.cumsum(counts)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": number, "file": path,
-                                "position": stops - counts, "n_tokens": counts})
-            position = int(stops[-1])
+            for part in portions(batch, 1):
+                counts = []
+                for text in part.column(1).to_pylist():
+                    ids = encoder.encode(text or "")
+                    writer.append(ids)
+                    writer.append(end)
+                    counts.append(len(ids) + 1)
+                stops = position + np.cumsum(counts)
+                size = len(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([number] * size, pa.int32()), pa.array([path] * size),
+                     pa.array(stops - counts), pa.array(counts, pa.int64())],
+                    ["doc_id", "part", "file", "position", "n_tokens"])
+                position = int(stops[-1])
         if writer is not None:
             writer.close()
 
@@ -175,7 +179,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, id_col: str = "
     index = stored(
         documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .mapInPandas(write, f"doc_id {id_type}, part int, file string, position long, n_tokens long"),
+        .mapInArrow(write, f"doc_id {id_type}, part int, file string, position long, n_tokens long"),
         "token-index")
     # One row for each file: the ids of all files before it.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

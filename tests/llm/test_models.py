@@ -94,8 +94,8 @@ def test_chunk_memory_stays_within_its_limit():
     for i in range(50):
         chunks = [f"w{j}" for j in range(i * 7, i * 7 + 40)] + ["often"] * 3
         assert memory(chunks) == "".join(c * 2 for c in chunks).encode()
-        assert memory.held <= 20_000 + 10 * 220
-    assert calls.count("often") < 20
+        assert memory.held <= 10_000 + 10 * 170 and len(memory.older) * 150 <= 10_000 + 10 * 170
+    assert calls.count("often") == 1 and len(calls) < 500
 
 
 def test_quality_counts_and_verdicts(spark, corpus, documents, no_documents, texts):
