@@ -481,19 +481,6 @@ SELECT season_year, period, CAST(rank AS INTEGER) AS rank, team, avg_pts, games
     HAVING count(*) > 30)
 WHERE rank <= 10""", "team_periods_b", "games_b", "team_current_b")
 
-COMEBACK_WINS_SQL = with_tables("""
-WITH half AS (SELECT game_id, team_id, sum(pts) AS half_pts FROM team_periods_b
-              WHERE period IN (1, 2) GROUP BY game_id, team_id),
-pairs AS (SELECT a.game_id, a.team_id, CAST(a.half_pts - b.half_pts AS INTEGER) AS half_deficit
-          FROM half a JOIN half b ON a.game_id = b.game_id AND a.team_id <> b.team_id
-          WHERE a.game_id IN (SELECT game_id FROM half GROUP BY game_id HAVING count(*) = 2))
-SELECT p.game_id, p.team_id, g.game_date, g.season_year, c.team_abbrev, p.half_deficit,
-       t.pts AS final_pts
-FROM pairs p JOIN team_games_b t ON t.game_id = p.game_id AND t.team_id = p.team_id AND t.wl = 'W'
-LEFT JOIN games_b g ON g.game_id = p.game_id LEFT JOIN team_current_b c ON c.team_id = p.team_id
-WHERE p.half_deficit <= -15""",
-    "team_periods_b", "team_games_b", "games_b", "team_current_b")
-
 GAME_PERIOD_SCORES_SQL = with_tables("""
 SELECT p.game_id, p.team_id, p.period,
        CASE WHEN p.team_id = g.home_team_id THEN 'home' WHEN p.team_id = g.away_team_id THEN 'away' END
@@ -627,17 +614,6 @@ SELECT a.arena_id, a.arena_name, a.arena_city, a.arena_state, count(g.game_id) A
 FROM arenas_b a LEFT JOIN games_b g ON g.arena_id = a.arena_id
 GROUP BY a.arena_id, a.arena_name, a.arena_city, a.arena_state""", "arenas_b", "games_b")
 
-ARENA_ATTENDANCE_SQL = with_tables("""
-SELECT CAST(row_number() OVER (ORDER BY avg_att DESC NULLS LAST, arena_name ASC NULLS LAST)
-            AS INTEGER) AS rank, arena_name, avg_att, games
-FROM (SELECT a.arena_name, round(avg(g.attendance), 1) AS avg_att, count(*) AS games
-      FROM arenas_b a JOIN games_b g ON g.arena_id = a.arena_id WHERE g.attendance > 0
-      GROUP BY a.arena_name HAVING count(*) > 5)
-QUALIFY rank <= 25""", "arenas_b", "games_b")
-
-
-# ----------------------------------------------------------- player reports
-
 _POSITION = ("(CASE WHEN is_guard THEN 'G' ELSE '' END || CASE WHEN is_forward THEN 'F' ELSE '' END "
              "|| CASE WHEN is_center THEN 'C' ELSE '' END)")
 
@@ -1069,12 +1045,6 @@ SELECT CAST(row_number() OVER (ORDER BY games DESC, official_name) AS INTEGER) A
 FROM (SELECT official_name, count(*) AS games FROM officials_b GROUP BY official_name)
 QUALIFY rank <= 25""", "officials_b")
 
-OFFICIAL_PACE_SQL = with_tables(f"""
-SELECT o.official_name, {_xavg("t.pace", 3)} AS avg_pace, round(avg(t.pf), 3) AS avg_pf,
-       count(DISTINCT o.game_id) AS games
-FROM officials_b o JOIN team_games_b t USING (game_id) WHERE t.pace IS NOT NULL
-GROUP BY o.official_name HAVING count(DISTINCT o.game_id) >= 25""", "officials_b", "team_games_b")
-
 COMMON_CREWS_SQL = with_tables("""
 SELECT CAST(row_number() OVER (ORDER BY games DESC, crew) AS INTEGER) AS rank, crew, games
 FROM (SELECT crew, count(*) AS games FROM (
@@ -1157,22 +1127,6 @@ SELECT conv_id, turn, starts_select,
        starts_select AND len(words) = 0 AS safe
 FROM r"""
 
-_ERROR_RULES = (
-    ("syntax_error", "\\bsyntax\\s+error\\b|\\bparser\\s+error\\b"),
-    ("missing_column", "\\bcolumn\\b.*\\b(not found|does not exist|not exist)\\b"),
-    ("missing_table", "\\btable\\b.*\\b(not found|does not exist|not exist)\\b"),
-    ("type_mismatch", "\\b(type mismatch|cannot be cast|conversion failed|invalid type)\\b"),
-    ("permission", "\\b(permission|not authorized|not allowed|access denied)\\b"),
-)
-
-CHAT_ERROR_LABELS_SQL = (
-    "WITH l AS (SELECT CASE WHEN text IS NULL OR text = '' THEN 'unknown' "
-    + " ".join(f"WHEN regexp_matches(lower(text), '(?s){p}') THEN '{n}'" for n, p in _ERROR_RULES)
-    + " ELSE 'unknown' END AS label FROM conversations) "
-    "SELECT n.label, count(l.label) AS messages FROM (VALUES "
-    + ", ".join(f"('{n}')" for n, _ in _ERROR_RULES) + ", ('unknown')) n(label) "
-    "LEFT JOIN l ON l.label = n.label GROUP BY n.label")
-
 STREAM_HOURLY_ACTION_COUNTS_SQL = f"""
 SELECT date_trunc('hour', time_actual) AS window_start,
        date_trunc('hour', time_actual) + INTERVAL 1 HOUR AS window_end, action_type,

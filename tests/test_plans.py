@@ -17,7 +17,8 @@ WRITERS = {"build_warehouse", "stream_play_by_play_ingest", "stream_hourly_actio
            "export_game_events"}
 PLANNED = sorted(n for n in set(oracle_queries()) | {
     "lineup_stints", "travel_distance", "conference_parity", "table_profile", "data_freshness",
-    "standardize_column_names"} if n not in WRITERS and not n.startswith("build_"))
+    "standardize_column_names", "comeback_wins", "arena_attendance", "official_pace",
+    "chat_error_labels"} if n not in WRITERS and not n.startswith("build_"))
 
 
 def plan_text(df) -> str:
