@@ -117,6 +117,23 @@ def list_words(documents: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 F.filter(held, lambda word: word.isNotNull()).alias("held")), "licence-words")
 
 
+def _stretches(listed: DataFrame, reach: int) -> DataFrame:
+    """The held words in stretches of ``reach``, each with as many words before and after it.
+
+    Returns row, held, i (where in held a word of the stretch stands) and found (that word), so
+    a word carries its surroundings and never its whole text, however long that is.
+    """
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.size("held") - 1) / reach).cast("int")), lambda k: F.struct(
+        F.slice("held", F.greatest((k - 1) * reach, F.lit(0)) + 1,
+                F.when(k == 0, 2 * reach).otherwise(3 * reach)).alias("held"),
+        F.when(k == 0, 0).otherwise(reach).alias("before")))
+    return (listed.where(F.size("held") > 0).select("row", F.explode(cut).alias("stretch"))
+            .select("row", "stretch.*")
+            .select("row", "held", "before",
+                    F.posexplode(F.slice("held", F.col("before") + 1, F.lit(reach))).alias("i", "found"))
+            .withColumn("i", F.col("i") + F.col("before")))
+
+
 def _blocks(near: Column, length: Column) -> Column:
     """The block from each word of ``near`` on, cut after the last word that is new in it:
     start, stop, words."""
@@ -148,10 +165,11 @@ def match_notices(listed: DataFrame, notices=NOTICES, containment: float = 0.8)
                 # Rarer words of the notice are missing in a block whose rarest word this is.
                 .withColumn("later", F.expr("slice(words, place + 1, size(words))"))
                 .select("notice", "label", "needed", "length", "rarest", "later", "words"))
+    reach = max(math.ceil(len(text.split(" ")) / containment) for _, text in notices)
     around = F.expr("slice(held, greatest(i - length, 0) + 1, 2 * length + 1)")
     near = F.filter(around, lambda x: (F.abs(x["at"] - F.col("found.at")) < F.col("length"))
                     & F.array_contains("words", x["word"]))
-    return (listed.select("row", "held", F.posexplode("held").alias("i", "found"))
+    return (_stretches(listed, reach)
             .join(F.broadcast(prefixes), F.col("found.word") == F.col("rarest"))
             .select("row", "notice", "label", "needed", "length", "later", F.size("words").alias("size"),
                     near.alias("near"))

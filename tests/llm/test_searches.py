@@ -211,3 +211,10 @@ def test_license_scan_without_documents(no_documents):
     assert licenses.scan_licenses(no_documents).collect() == []
 
 
+
+
+def test_license_scan_of_a_very_long_text(spark):
+    # Made up: notices one after another, far longer than any stretch that is compared.
+    every = " ".join(text for _, text in licenses.NOTICES) + " "
+    short, long = license_labels(spark, [every * 2, every * 100])
+    assert short == long and {"mit", "bsd", "gpl", "isc"} <= set(long)
