@@ -19,8 +19,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.plans import (archive, chat, events, forecast, lineups, odds, officials, periods, players,
-                             quality, schedule, shots, similarity, teams, venues)
+from courtside.plans import (archive, chat, events, forecast, lineups, odds, officials, periods,
+                             player_markets, players, possessions, quality, schedule, shots, similarity,
+                             standings, stays, teams, venues)
 from courtside.plans import build as builder
 from courtside.plans.tables import Tables
 from courtside.sources import box_files, profile
@@ -665,3 +666,33 @@ def similar_players(spark, source_dir):
 def export_event_archive(spark, source_dir):
     t = Tables(spark, source_dir)
     return archive.export_event_archive(t.events, t.games, output_dir(spark, source_dir, "event_archive"))
+
+
+# ------------------------------------------- possessions, stays and standings
+
+def build_possessions(spark, source_dir):
+    """Write the possession table and return it as stored."""
+    t = Tables(spark, source_dir)
+    found = possessions.build_possessions(t.events_for("period", "team_id", "action_type", "shot_result"))
+    return write_snapshot(found, output_dir(spark, source_dir, "possessions"))
+
+
+def win_probability_added(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return events.win_probability_added(
+        t.events_for("seconds_elapsed", "score_home", "score_away", "team_id", "person_id"), t.games)
+
+
+def player_team_stays(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return stays.player_team_stays(t.player_games, t.games)
+
+
+def daily_standings(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return standings.daily_standings(t.games, t.raw("team_conferences"))
+
+
+def settle_player_markets(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return player_markets.settle_player_markets(t.market_odds, t.team_current, t.games, t.player_games, t.players)

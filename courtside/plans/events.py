@@ -78,29 +78,62 @@ def scoring_runs(events: DataFrame, min_points: int = 8) -> DataFrame:
         "game_id", "start_action", "end_action", "side", "points", "events")
 
 
-def empirical_win_probability(events: DataFrame, games: DataFrame) -> DataFrame:
-    """How often the home side won, by score margin and elapsed-time bucket."""
+def _in_buckets(events: DataFrame, games: DataFrame) -> DataFrame:
+    """Events of decided games with a known score and time, in buckets of time and margin."""
     finals = games.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
                          & (F.col("home_score") != F.col("away_score"))).select(
-        "game_id", (F.col("home_score") > F.col("away_score")).alias("home_won"))
+        *games.columns, (F.col("home_score") > F.col("away_score")).alias("home_won")).drop(
+        "home_score", "away_score")
     margin = F.col("score_home") - F.col("score_away")
-    rows = events.select("game_id", margin.alias("margin"), "seconds_elapsed").where(
-        F.col("margin").isNotNull() & F.col("seconds_elapsed").isNotNull())
-    rows = rows.join(finals, "game_id")
-    bucketed = rows.select(
-        "game_id", "home_won",
-        F.floor(F.col("seconds_elapsed") / TIME_BUCKET_SECONDS).alias("time_bucket"),
-        F.greatest(F.lit(-MARGIN_CLAMP), F.least(F.lit(MARGIN_CLAMP), F.col("margin")))
-        .cast("int").alias("margin_bucket"))
+    rows = events.where(margin.isNotNull() & F.col("seconds_elapsed").isNotNull()).select(
+        "*", F.floor(F.col("seconds_elapsed") / TIME_BUCKET_SECONDS).alias("time_bucket"),
+        F.greatest(F.lit(-MARGIN_CLAMP), F.least(F.lit(MARGIN_CLAMP), margin)).cast("int").alias("margin_bucket"))
+    return rows.join(finals, "game_id")
+
+
+def _bucket_results(bucketed: DataFrame) -> DataFrame:
+    """Events, games and events of home wins (won) per bucket of time and margin."""
     # Events per (bucket, game) first: the distinct game count is then a plain
     # row count, and the second aggregation sees one row per game and bucket.
     per_game = bucketed.groupBy("time_bucket", "margin_bucket", "game_id", "home_won").agg(
         F.count(F.lit(1)).alias("n"))
-    agg = per_game.groupBy("time_bucket", "margin_bucket").agg(
+    return per_game.groupBy("time_bucket", "margin_bucket").agg(
         F.sum("n").alias("events"), F.count(F.lit(1)).alias("games"),
         F.sum(F.when(F.col("home_won"), F.col("n")).otherwise(0)).alias("won"))
-    return agg.select("time_bucket", "margin_bucket", "events", "games",
-                      rounded(F.col("won") / F.col("events"), 4).alias("home_win_prob"))
+
+
+def empirical_win_probability(events: DataFrame, games: DataFrame) -> DataFrame:
+    """How often the home side won, by score margin and elapsed-time bucket."""
+    results = _bucket_results(_in_buckets(events, games.select("game_id", "home_score", "away_score")))
+    return results.select("time_bucket", "margin_bucket", "events", "games",
+                          rounded(F.col("won") / F.col("events"), 4).alias("home_win_prob"))
+
+
+# Chances are added up as decimals, so that a sum does not depend on the order of events.
+CHANCE = "decimal(20,15)"
+
+
+def win_probability_added(events: DataFrame, games: DataFrame) -> DataFrame:
+    """How much each player's events moved their team's chance of winning, per season.
+
+    An event moves the chance from that of the game's event before it to its own; a game's
+    first event moves nothing.  The table of chances has at most one row for each margin
+    and time slice of the longest game, so it is sent to every task.
+    """
+    rows = _in_buckets(events, games.select("game_id", "season_year", "home_team_id", "away_team_id",
+                                            "home_score", "away_score"))
+    chances = _bucket_results(rows).select("time_bucket", "margin_bucket",
+                                           (F.col("won") / F.col("events")).cast(CHANCE).alias("chance"))
+    rows = rows.join(F.broadcast(chances), ["time_bucket", "margin_bucket"])
+    change = F.col("chance") - F.lag("chance").over(_by_game())
+    moved = rows.select("season_year", "person_id", "team_id", "home_team_id", "away_team_id",
+                        F.coalesce(change, F.lit(0)).alias("change"))
+    credit = (F.when(F.col("team_id") == F.col("home_team_id"), F.col("change"))
+              .when(F.col("team_id") == F.col("away_team_id"), -F.col("change")))
+    return (moved.select("season_year", "person_id", credit.alias("credit"))
+            .where(F.col("person_id").isNotNull() & F.col("credit").isNotNull())
+            .groupBy("season_year", "person_id")
+            .agg(F.count(F.lit(1)).alias("events"), rounded(F.sum("credit"), 6).alias("wpa")))
 
 
 def clutch_events(events: DataFrame, seconds_left: int = CLUTCH_SECONDS_LEFT,

@@ -1235,3 +1235,94 @@ FROM (SELECT season_year, over_total, unnest([
             QUALIFY row_number() OVER (PARTITION BY game_link ORDER BY game_date, game_id) = 1)
       WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND season_year IS NOT NULL)
 GROUP BY season_year, team_id""", "main_lines_b", "games_b")
+
+BUILD_POSSESSIONS_SQL = with_events("""
+SELECT game_id, CAST(dense_rank() OVER (PARTITION BY game_id ORDER BY start_action) AS INTEGER) AS possession,
+       period, team_id, start_action, end_action, shots, points, ended_by
+FROM (SELECT game_id, period, team_id, min(action_number) AS start_action, max(action_number) AS end_action,
+             count(*) FILTER (WHERE action_type IN ('2pt', '3pt')) AS shots,
+             CAST(coalesce(sum(CASE action_type WHEN '3pt' THEN 3 WHEN '2pt' THEN 2 WHEN 'freethrow' THEN 1 END)
+                           FILTER (WHERE shot_result = 'Made'), 0) AS BIGINT) AS points,
+             arg_max(action_type, action_number) AS ended_by
+      FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY action_number)
+                      - row_number() OVER (PARTITION BY game_id, period, team_id ORDER BY action_number) AS island
+            FROM events_b WHERE team_id IS NOT NULL
+             AND action_type IN ('2pt', '3pt', 'freethrow', 'rebound', 'turnover'))
+      GROUP BY game_id, period, team_id, island)""", ("period", "team_id", "action_type", "shot_result"))
+
+WIN_PROBABILITY_ADDED_SQL = with_events("""
+SELECT season_year, person_id, count(*) AS events, round(CAST(sum(credit) AS DOUBLE), 6) AS wpa
+FROM (SELECT season_year, person_id,
+             CASE team_id WHEN home_team_id THEN 1 WHEN away_team_id THEN -1 END
+             * coalesce(chance - lag(chance) OVER (PARTITION BY game_id ORDER BY action_number), 0) AS credit
+      FROM (SELECT *, CAST(avg(home_won) OVER (PARTITION BY floor(seconds_elapsed / 240),
+                                               greatest(-20, least(20, margin))) AS DECIMAL(20, 15)) AS chance
+            FROM (SELECT e.*, e.score_home - e.score_away AS margin, season_year, home_team_id, away_team_id,
+                         CASE WHEN g.home_score > g.away_score THEN 1.0 ELSE 0.0 END AS home_won
+                  FROM events_b e JOIN games_b g USING (game_id)
+                  WHERE g.home_score <> g.away_score AND e.score_home - e.score_away IS NOT NULL
+                    AND seconds_elapsed IS NOT NULL)))
+WHERE person_id IS NOT NULL AND credit IS NOT NULL
+GROUP BY ALL""", ("seconds_elapsed", "score_home", "score_away", "team_id", "person_id"), "games_b")
+
+PLAYER_TEAM_STAYS_SQL = with_tables("""
+SELECT person_id, CAST(row_number() OVER (PARTITION BY person_id ORDER BY first_place) AS INTEGER) AS stay,
+       team_id, first_date, last_date, games, played
+FROM (SELECT person_id, team_id, min(place) AS first_place, min(game_date) AS first_date,
+             max(game_date) AS last_date, count(*) AS games, count(*) FILTER (WHERE num_minutes > 0) AS played
+      FROM (SELECT *, place - row_number() OVER (PARTITION BY person_id, team_id ORDER BY place) AS island
+            FROM (SELECT p.person_id, p.team_id, p.num_minutes, g.game_date, row_number() OVER (
+                             PARTITION BY p.person_id ORDER BY g.game_date, game_id) AS place
+                  FROM player_games_b p JOIN games_b g USING (game_id) WHERE g.game_date IS NOT NULL))
+      GROUP BY person_id, team_id, island)""", "player_games_b", "games_b")
+
+DAILY_STANDINGS_SQL = with_tables("""
+SELECT season_year, standings_date, team_id, conference, wins, losses,
+       CAST(rank() OVER (PARTITION BY season_year, standings_date, conference
+                         ORDER BY CASE WHEN wins + losses = 0 THEN 0 ELSE wins / (wins + losses) END DESC)
+            AS INTEGER) AS place,
+       (max(wins - losses) OVER (PARTITION BY season_year, standings_date, conference) - (wins - losses)) / 2
+       AS games_behind
+FROM (SELECT d.season_year, d.game_date AS standings_date, t.team_id, trim(c.conference) AS conference,
+             count(*) FILTER (WHERE r.game_date <= d.game_date AND r.won) AS wins,
+             count(*) FILTER (WHERE r.game_date <= d.game_date AND NOT r.won) AS losses
+      FROM (SELECT DISTINCT season_year, game_date FROM results) d
+      JOIN (SELECT DISTINCT season_year, team_id FROM results) t USING (season_year)
+      JOIN results r ON r.season_year = d.season_year AND r.team_id = t.team_id
+      LEFT JOIN team_conferences c ON c.team_id = t.team_id
+      GROUP BY ALL)""", "games_b", extra="""
+results AS (SELECT season_year, game_date, unnest([
+                     {'team_id': home_team_id, 'won': home_score > away_score},
+                     {'team_id': away_team_id, 'won': home_score < away_score}], recursive := true)
+            FROM games_b WHERE season_type = 'Regular' AND season_year IS NOT NULL AND game_date IS NOT NULL
+                           AND home_score <> away_score)""")
+
+SETTLE_PLAYER_MARKETS_SQL = with_tables("""
+SELECT market, selection, matchup, snapshot_ts, odds, game_id, person_id, actual, outcome,
+       CASE WHEN odds IS NULL OR outcome = 'unmatched' THEN NULL WHEN outcome = 'won' THEN odds - 1
+            WHEN outcome = 'lost' THEN -1 ELSE 0 END AS profit
+FROM (SELECT *, CASE WHEN person_id IS NULL THEN 'unmatched'
+                     WHEN actual IS NULL OR actual = line THEN 'void'
+                     WHEN (actual > line) = (side = 'Over') THEN 'won' ELSE 'lost' END AS outcome
+      FROM (SELECT q.*, p.person_id, CAST(CASE market WHEN 'Player Points' THEN points WHEN 'Player Rebounds' THEN reb
+                                                      ELSE assists END AS INTEGER) AS actual
+            FROM placed q LEFT JOIN (
+                SELECT b.game_id, name, any_value(b.person_id) AS person_id, max(points) AS points, max(reb) AS reb,
+                       max(assists) AS assists
+                FROM player_games_b b JOIN (
+                    SELECT person_id, lower(trim(regexp_replace(first_name || ' ' || last_name, '\\s+', ' ', 'g'))) AS name
+                    FROM players_b) USING (person_id)
+                GROUP BY b.game_id, name HAVING count(DISTINCT b.person_id) = 1) p
+            ON p.game_id = q.game_id AND p.name = q.name))""",
+    "market_odds_b", "team_current_b", "games_b", "player_games_b", "players_b", extra="""
+teams AS (SELECT team_city || ' ' || team_name AS full_name, min(team_id) AS team_id FROM team_current_b GROUP BY 1),
+quotes AS (SELECT *, lower(trim(regexp_replace(regexp_extract(selection, '^(.*) (Over|Under) ', 1), '\\s+', ' ', 'g'))) AS name,
+                  regexp_extract(selection, ' (Over|Under) [^ ]+$', 1) AS side,
+                  CAST(regexp_extract(selection, '([^ ]+)$', 1) AS DOUBLE) AS line
+           FROM market_odds_b WHERE market IN ('Player Points', 'Player Rebounds', 'Player Assists')
+             AND regexp_matches(selection, ' (Over|Under) [0-9.]+$')),
+placed AS (SELECT *, (SELECT arg_min(g.game_id, (g.game_date, g.game_id))
+                      FROM games_b g JOIN teams a ON a.team_id = g.away_team_id JOIN teams h ON h.team_id = g.home_team_id
+                      WHERE a.full_name || ' @ ' || h.full_name = q.matchup
+                        AND g.game_date BETWEEN CAST(q.snapshot_ts AS DATE) AND CAST(q.snapshot_ts AS DATE) + 7) AS game_id
+           FROM quotes q)""")

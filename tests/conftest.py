@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from courtside.sources.raw import RAW_TABLES
 
-SAMPLE_TABLES = tuple(RAW_TABLES) + ("conversations",)
+SAMPLE_TABLES = tuple(RAW_TABLES) + ("conversations", "team_conferences")
 
 
 def data_dir(name: str) -> str:

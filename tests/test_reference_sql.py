@@ -14,7 +14,8 @@ QUERIES = sorted(oracle_queries())
 ODD_QUERIES = [q for q in QUERIES if q.startswith("build_") or q in (
     "team_current", "player_bio", "duplicate_player_names", "integrity_report", "source_coverage",
     "mojibake_report", "game_header", "team_game_log", "shot_summary", "scoring_runs",
-    "closing_line_value", "line_movement", "common_crews", "comeback_wins")]
+    "closing_line_value", "line_movement", "common_crews", "comeback_wins", "win_probability_added",
+    "player_team_stays", "daily_standings", "settle_player_markets")]
 
 
 def check(spark, duck, sample: str, name: str) -> None:
