@@ -55,6 +55,24 @@ def test_repeated_spans_match_brute_force(documents, texts):
     assert removed_any > 20
 
 
+def test_compaction_joins_pieces_that_always_occur_together(spark):
+    # Document 1 is the source of pieces at 0, 10, 15 and 20; 2 and 3 repeat them, 3 without the last two.
+    log = [(2, 100, 10, 0), (2, 110, 5, 10), (2, 115, 5, 15), (2, 120, 1, 20), (3, 7, 10, 0), (3, 17, 5, 10), (4, 0, 5, 15),
+           (4, 5, 1, 20), (5, 0, 5, 10)]
+    pieces = spark.createDataFrame([(d, at, n, (1, source, n)) for d, at, n, source in log],
+                                   "doc_id long, start int, size int, piece struct<doc_id:long,start:int,size:int>")
+    found = repeated_spans.compact(pieces)
+    # The piece at 10 occurs alone in document 5, so only the last two are one path.
+    assert sorted(map(tuple, found.collect())) == [
+        (2, 100, 10, 1, 0), (2, 110, 5, 1, 10), (2, 115, 6, 1, 15), (3, 7, 10, 1, 0), (3, 17, 5, 1, 10), (4, 0, 6, 1, 15), (5, 0, 5, 1, 10)]
+
+
+def test_path_heads_of_long_paths(spark):
+    links = spark.createDataFrame([(i, i - 1) for i in range(1, 40) if i % 13], "piece long, head long")
+    assert {r["piece"]: r["head"] for r in repeated_spans.path_heads(links).collect()} == {
+        i: i - i % 13 for i in range(1, 40) if i % 13}
+
+
 def test_repeated_spans_without_documents(no_documents):
     assert repeated_spans.remove_repeated_spans(no_documents).collect() == []
 
