@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.plans import (archive, chat, events, forecast, lineups, odds, officials, periods,
-                             player_markets, players, possessions, quality, schedule, shots, similarity,
+                             player_markets, players, possessions, projection, quality, schedule, shots, similarity,
                              standings, stays, teams, venues)
 from courtside.plans import build as builder
 from courtside.plans.tables import Tables
@@ -696,3 +696,8 @@ def daily_standings(spark, source_dir):
 def settle_player_markets(spark, source_dir):
     t = Tables(spark, source_dir)
     return player_markets.settle_player_markets(t.market_odds, t.team_current, t.games, t.player_games, t.players)
+
+
+def season_projection(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return projection.season_projection(t.scheduled_games, t.games, t.raw("team_conferences"))
