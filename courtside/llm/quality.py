@@ -1,10 +1,10 @@
 """Document quality from rule statistics and an isolation forest.
 
 Fixed rules catch texts that are too short or repeat themselves.  For the rest,
-an isolation forest is grown from the rule statistics of good documents: each tree
+an isolation forest is grown from the rule statistics of all good documents: each tree
 cuts the space of all labelled documents at random, and documents unlike the good
 ones end in cells that few or no good documents reach, after a short path.  The
-path length from which to keep a document is set on labelled documents.
+path length from which to keep a document is set on all good documents.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.storage import stored
 from courtside.llm.words import document_bytes, spaced_words
 
 SYMBOLS = b"#*$%&|<>"
@@ -65,55 +66,64 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class IsolationForest:
-    """Trees as complete binary heaps: the cut of each node, the path length of each end."""
+    """Complete trees of random cuts: the feature and value cut at each node, by level, and
+    the path length of every cell at the bottom."""
     feature: np.ndarray
     cut: np.ndarray
     path: np.ndarray
     least_path: float = 0.0
 
     @classmethod
-    def grow(cls, good: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 100,
-             sample: int = 256, depth: int = 10, seed: int = 1) -> IsolationForest:
-        """Grow trees over the box ``low`` to ``high``, each from a sample of ``good`` rows."""
+    def cut_box(cls, low: np.ndarray, high: np.ndarray, trees: int = 100, depth: int = 10,
+                seed: int = 1) -> IsolationForest:
+        """Cut the box ``low`` to ``high`` into 2 ** ``depth`` cells in every tree."""
         random = np.random.default_rng(seed)
-        nodes = (1 << depth) - 1
-        forest = cls(random.integers(0, good.shape[1], (trees, nodes)),
-                     np.zeros((trees, nodes)), np.zeros((trees, nodes + (1 << depth))))
-        for tree in range(trees):
-            rows = good[random.integers(0, len(good), sample)]
-            waiting = [(0, 0, rows, low.copy(), high.copy())]
-            while waiting:
-                node, level, rows, low_, high_ = waiting.pop()
-                if level == depth or len(rows) <= 1:
-                    forest.path[tree, node] = level + _average_path(len(rows))
-                    continue
-                at = forest.feature[tree, node]
-                cut = forest.cut[tree, node] = random.uniform(low_[at], high_[at])
-                under = rows[:, at] < cut
-                for side, part in ((1, rows[under]), (2, rows[~under])):
-                    lo, hi = low_.copy(), high_.copy()
-                    (hi if side == 1 else lo)[at] = cut
-                    waiting.append((2 * node + side, level + 1, part, lo, hi))
-        return forest
-
-    def paths(self, rows: np.ndarray) -> np.ndarray:
-        """Mean path length of every row; short ones are anomalous."""
-        total = np.zeros(len(rows))
+        size = len(low)
+        low, high = (np.broadcast_to(side, (trees, 1, size)) for side in (low, high))
+        features, cuts = [], []
+        for _ in range(depth):
+            at = random.integers(0, size, low.shape[:2])
+            chosen = np.arange(size) == at[..., None]
+            cut = random.uniform(low[chosen], high[chosen]).reshape(at.shape)
+            features.append(at)
+            cuts.append(cut)
+            under, over = (np.where(chosen, cut[..., None], side) for side in (high, low))
+            low = np.stack([low, over], axis=2).reshape(trees, -1, size)
+            high = np.stack([under, high], axis=2).reshape(trees, -1, size)
+        return cls(np.concatenate(features, axis=1), np.concatenate(cuts, axis=1),
+                   np.zeros((trees, 1 << depth)))
+
+    def cells(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree in turn, the cell of every row."""
         at = np.arange(len(rows))
-        for feature, cut, path in zip(self.feature, self.cut, self.path):
+        nodes = self.cut.shape[1]
+        for feature, cut in zip(self.feature, self.cut):
             node = np.zeros(len(rows), int)
-            for _ in range(int(np.log2(len(cut) + 1))):
-                inner = path[node] == 0
-                step = 2 * node + 1 + (rows[at, feature[np.minimum(node, len(cut) - 1)]]
-                                       >= cut[np.minimum(node, len(cut) - 1)])
-                node = np.where(inner, step, node)
-            total += path[node]
-        return total / len(self.feature)
+            while len(node) and node[0] < nodes:  # all rows are on the same level
+                node = 2 * node + 1 + (rows[at, feature[node]] >= cut[node])
+            yield node - nodes
+
+    def set_paths(self, reached: np.ndarray) -> None:
+        """Set the path lengths from the number of good rows in each cell of each tree.
+
+        A path ends at the first node with at most one good row.  At the bottom it grows by
+        the mean depth of a random search tree over the cell's rows.
+        """
+        trees, cells = reached.shape
+        depth = cells.bit_length() - 1
+        many = np.maximum(reached, 2)
+        self.path = depth + np.where(reached > 1, 2 * (np.log(many) + 0.5772 - 1 + 1 / many), 0)
+        for level in reversed(range(depth)):
+            below = reached.reshape(trees, 1 << level, -1)
+            alone = np.broadcast_to(below.sum(axis=2, keepdims=True) <= 1, below.shape)
+            self.path[alone.reshape(trees, cells)] = level
 
-
-def _average_path(rows: int) -> float:
-    """Mean depth of a random search tree over so many rows."""
-    return 0.0 if rows < 2 else 2 * (np.log(rows) + 0.5772 - 1 + 1 / rows)
+    def paths(self, rows: np.ndarray) -> np.ndarray:
+        """Mean path length of every row in thousandths; short ones are anomalous."""
+        total = np.zeros(len(rows))
+        for path, cell in zip(self.path, self.cells(rows)):
+            total += path[cell]
+        return np.rint(total / len(self.path) * 1000).astype(int)
 
 
 def _counted(docs: DataFrame, *kept: str) -> DataFrame:
@@ -129,27 +139,62 @@ def _counted(docs: DataFrame, *kept: str) -> DataFrame:
         [f"{c} {types[c]}" for c in kept] + [f"{c} long" for c in COUNTS]))
 
 
+def _points(rows: pd.DataFrame) -> np.ndarray:
+    return features(rows[list(COUNTS)].to_numpy(float))
+
+
 def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "quality", sample: int = 10_000, false_drops: float = 0.002
-        ) -> IsolationForest | None:
-    """Grow a forest from labelled documents (1 good, 0 bad), at most ``sample`` of them,
-    chosen by a hash of their id.
+        label_col: str = "quality", false_drops: float = 0.002) -> IsolationForest | None:
+    """Grow a forest from all labelled documents (1 good, 0 bad).
 
-    The least path length kept is the one that ``false_drops`` of the good documents
-    fall short of.  Without good documents there is no forest.
+    The cuts need only the range of each feature, so every tree counts all good documents
+    in its cells where the documents are.  The least path length kept is the one that
+    ``false_drops`` of the good documents fall short of.  Without good documents there is
+    no forest.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-              .select(F.col(id_col).alias("doc_id"), (F.col(label_col) == 1).alias("good"))
-              .distinct().orderBy(F.xxhash64("doc_id"), "good").limit(sample))
-    docs = document_bytes(documents, id_col, text_col).join(F.broadcast(chosen), "doc_id")
-    rows = _counted(docs, "good").toPandas()
-    good = rows["good"].to_numpy(bool)
-    if not good.any():
+              .select(F.col(id_col).alias("doc_id"), (F.col(label_col) == 1).alias("good")).distinct())
+    # Counts are much smaller than texts, so they are what meets the labels.
+    counted = _counted(document_bytes(documents, id_col, text_col), "doc_id")
+    labelled = stored(counted.join(chosen, "doc_id").select("good", *COUNTS), "quality-counts")
+    good = labelled.where("good")
+
+    def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for points in map(_points, batches):
+            if len(points):
+                yield pd.DataFrame({"feature": range(points.shape[1]), "low": points.min(axis=0),
+                                    "high": points.max(axis=0)})
+
+    box = (labelled.mapInPandas(ranges, "feature int, low double, high double").groupBy("feature")
+           .agg(F.min("low").alias("low"), F.max("high").alias("high")).orderBy("feature").toPandas())
+    if good.isEmpty():
         return None
-    points = features(rows[list(COUNTS)].to_numpy(float))
-    forest = IsolationForest.grow(points[good], points.min(axis=0),
-                                  np.nextafter(points.max(axis=0), np.inf))
-    forest.least_path = float(np.quantile(forest.paths(points[good]), false_drops, method="lower"))
+    forest = IsolationForest.cut_box(box["low"].to_numpy(), np.nextafter(box["high"].to_numpy(), np.inf))
+
+    def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reached = np.zeros(forest.path.shape, int)
+        for points in map(_points, batches):
+            for tree, cell in zip(reached, forest.cells(points)):
+                tree += np.bincount(cell, minlength=len(tree))
+        cells = np.flatnonzero(reached)
+        yield pd.DataFrame({"cell": cells, "documents": reached.flat[cells]})
+
+    cells = (good.mapInPandas(reach, "cell long, documents long").groupBy("cell")
+             .agg(F.sum("documents").alias("documents")).toPandas())
+    reached = np.zeros(forest.path.shape, int)
+    reached.flat[cells["cell"].to_numpy()] = cells["documents"].to_numpy()
+    forest.set_paths(reached)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for points in map(_points, batches):
+            yield pd.DataFrame({"path": forest.paths(points)})
+
+    # Few different lengths, however many documents.
+    lengths = (good.mapInPandas(measure, "path long").groupBy("path").agg(F.count(F.lit(1)).alias("documents"))
+               .orderBy("path").toPandas())
+    up_to = lengths["documents"].cumsum().to_numpy()
+    at = np.searchsorted(up_to, int(false_drops * (up_to[-1] - 1)), side="right")
+    forest.least_path = lengths["path"].iloc[at] / 1000
     return forest
 
 
@@ -170,7 +215,7 @@ def judge_quality(documents: DataFrame, forest: IsolationForest | None, id_col:
     def path_length(*counts: pd.Series) -> pd.Series:
         if shared.value is None:
             return pd.Series(np.full(len(counts[0]), np.nan))
-        return pd.Series(shared.value.paths(features(np.stack(counts, axis=1).astype(float))))
+        return pd.Series(shared.value.paths(features(np.stack(counts, axis=1).astype(float))) / 1000)
 
     least = forest.least_path if forest else 0.0
     failed = ((F.col("n_words") < least_words)

@@ -121,6 +121,21 @@ def test_quality_counts_and_verdicts(spark, corpus, documents, no_documents, tex
     assert quality.fit(no_documents, labels) is None
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    ids = spark.range(12_000).withColumn("quality", F.lit(1))
+    # Made-up texts; the sixth of them with the highest hashes is in capitals and symbols.
+    last = [r["id"] for r in ids.orderBy(F.xxhash64("id").desc()).limit(2_000).collect()]
+    words = [f"{'w' * (i % 7 + 1)}{i}" for i in range(60)]
+    plain = {i: " ".join(words[i % 40:i % 40 + 12 + i % 9]) for i in range(12_000)}
+    texts = plain | {i: plain[i].upper().replace(" ", " # ") for i in last}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    forest = quality.fit(docs, ids.withColumnRenamed("id", "doc_id"))
+    found = quality.judge_quality(docs, forest).cache()
+    assert found.where("base_failed").count() == 0
+    # At most two in a thousand fall short, and the next longer path would drop more.
+    assert found.where("not kept").count() <= 24 < found.where(F.col("path_length") <= forest.least_path).count()
+
+
 # Made-up personal data.
 PERSONAL = {
     1: "mail a.b@c-d.example.org, x@y@z.de or @no.ne and q@local", 2: "1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8",
