@@ -26,7 +26,7 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     """All rows of the complete batches; ``schema`` is that of the rows that were added."""
     paths = [f"{table}/{name}" for name in matching_folders(spark, f"{table}/batch=*")]
     if not paths:
-        return spark.createDataFrame([], schema)
+        return spark.range(0).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
     stored = StructType([*schema.fields, StructField("batch", StringType())])
     return spark.read.schema(stored).option("basePath", table).parquet(*paths).select(*schema.names)
 

@@ -3,7 +3,7 @@
 ``ingest_events`` types the play-by-play feed as it arrives and appends each (game, action
 number) once to the event table.  ``count_hourly_actions`` keeps the number of distinct
 events for each wall-clock hour and action type.  Both compare a micro-batch with what is
-stored for its own seasons or days, so late events are kept, their repeats drop, and
+stored for its own seasons or months, so late events are kept, their repeats drop, and
 restarts neither lose nor repeat anything.
 """
 
@@ -58,7 +58,7 @@ def _hourly_actions(raw: DataFrame) -> DataFrame:
             .groupBy(hour.alias("hour"), "action_type", "game_id")
             .agg(F.collect_set("action_number").alias("actions"))
             .withColumn("events", F.size("actions").cast("bigint"))
-            .withColumn(PERIOD, F.date_format("hour", "'d'yyyy-MM-dd")))
+            .withColumn(PERIOD, F.date_format("hour", "'m'yyyy-MM")))
 
 
 def count_hourly_actions(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -73,8 +73,10 @@ def count_hourly_actions(raw_stream: DataFrame, table_dir: str, checkpoint_dir:
     def new(found: DataFrame, stored: DataFrame) -> DataFrame:
         known = stored.groupBy(*keys).agg(F.flatten(F.collect_list("actions")).alias("known"))
         actions = F.array_except("actions", F.coalesce("known", F.array().cast("array<int>")))
-        return (found.join(known, keys, "left").withColumn("actions", actions).drop("known")
-                .withColumn("events", F.size("actions").cast("bigint")).where("events > 0").select(*found.columns))
+        added = (found.join(known, keys, "left").withColumn("actions", actions).drop("known")
+                 .withColumn("events", F.size("actions").cast("bigint")).where("events > 0").select(*found.columns))
+        # Months come together, so that not every task writes a file for each of them.
+        return added.hint("rebalance", PERIOD)
 
     return add_batches(raw_stream, table_dir, checkpoint_dir, _hourly_actions, new, available_now)
 

@@ -161,3 +161,15 @@ def test_stream_hourly_counts_resume_without_double_counting(spark):
     expected = typed.groupBy(F.date_trunc("hour", "time_actual").alias("w"), "action_type").agg(
         F.countDistinct("game_id", "action_number").alias("n"))
     assert rows(got.select("window_start", "action_type", "events")) == rows(expected)
+
+
+def test_a_batch_of_many_days_is_written_in_few_files(spark):
+    out = scratch()
+    raw = read_raw(spark, data_dir("sf0.1"), "play_by_play").where("action_number < 40")
+    raw.repartition(8).write.parquet(f"{out}/feed")
+    source = stream.event_stream(spark, f"{out}/feed")
+    stream.count_hourly_actions(source, f"{out}/hours", f"{out}/state2").awaitTermination()
+    for table, period in (("hours", F.date_format("time_actual", "yyyy-MM")),):
+        periods = raw.select(period.alias("p")).where("p is not null").distinct().count()
+        files = [f for _, _, names in os.walk(f"{out}/{table}") for f in names if f.endswith(".parquet")]
+        assert len(files) <= periods + 8
