@@ -9,11 +9,11 @@ restarts neither lose nor repeat anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.operators.dedup import keep_best
+from courtside.operators.dedup import descending, keep_best
 from courtside.plans.warehouse import EVENT_COLUMNS, type_events
 from courtside.streaming.batches import PERIOD, add_batches, read_batches
 
@@ -32,16 +32,27 @@ def event_stream(spark: SparkSession, feed: str, max_files_per_trigger: int | No
     return reader.parquet(f"{feed[:-1]}[{feed[-1]}]")
 
 
+def _season() -> Column:
+    """Never null, so that a table sorted by it can be written without another sort."""
+    return F.concat(F.lit("s"), F.coalesce(F.substring("game_id", 1, SEASON_CHARACTERS), F.lit("")))
+
+
 def _keyed_events(raw: DataFrame) -> DataFrame:
-    season = F.concat(F.lit("s"), F.substring("game_id", 1, SEASON_CHARACTERS))
-    return type_events(raw).where(F.col("game_id").isNotNull()).withColumn(PERIOD, season)
+    return type_events(raw).where(F.col("game_id").isNotNull()).withColumn(PERIOD, _season())
 
 
 def ingest_events(raw_stream: DataFrame, table_dir: str, checkpoint_dir: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Start appending events, each (game, action number) once, to the table at ``table_dir``."""
+    """Start appending events, each (game, action number) once, to the table at ``table_dir``.
+
+    Events travel once, by ranges of their keys: repeats and stored events meet there, and
+    each task writes few seasons, in the order in which it has them.
+    """
     def new(events: DataFrame, stored: DataFrame) -> DataFrame:
-        return keep_best(events, EVENT_KEYS, []).join(stored.select(*EVENT_KEYS), EVENT_KEYS, "left_anti")
+        known = stored.select(_season().alias(PERIOD), *EVENT_KEYS, F.lit(True).alias("known"))
+        ranged = (events.withColumn("known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+                  .repartitionByRange(*EVENT_KEYS))
+        return keep_best(ranged, [PERIOD, *EVENT_KEYS], [descending("known")]).where("not known").drop("known")
 
     return add_batches(raw_stream, table_dir, checkpoint_dir, _keyed_events, new, available_now)
 

@@ -168,8 +168,10 @@ def test_a_batch_of_many_days_is_written_in_few_files(spark):
     raw = read_raw(spark, data_dir("sf0.1"), "play_by_play").where("action_number < 40")
     raw.repartition(8).write.parquet(f"{out}/feed")
     source = stream.event_stream(spark, f"{out}/feed")
+    stream.ingest_events(source, f"{out}/events", f"{out}/state1").awaitTermination()
     stream.count_hourly_actions(source, f"{out}/hours", f"{out}/state2").awaitTermination()
-    for table, period in (("hours", F.date_format("time_actual", "yyyy-MM")),):
+    for table, period in (("events", F.substring(F.lpad(F.trim("game_id"), 10, "0"), 1, 5)),
+                          ("hours", F.date_format("time_actual", "yyyy-MM"))):
         periods = raw.select(period.alias("p")).where("p is not null").distinct().count()
         files = [f for _, _, names in os.walk(f"{out}/{table}") for f in names if f.endswith(".parquet")]
         assert len(files) <= periods + 8
