@@ -34,7 +34,8 @@ def game_digests(play_by_play: DataFrame) -> DataFrame:
     events = type_events(play_by_play).where(F.col("game_id").isNotNull())
     # A null leaves a hash as it is, so where the nulls are is hashed as well.
     row = F.xxhash64(*EVENT_COLUMNS, *[F.isnull(c) for c in EVENT_COLUMNS])
-    different = events.select("game_id", "action_number", row.alias("row")).distinct()
+    # Distributed by game once, which serves all three steps.
+    different = events.select("game_id", "action_number", row.alias("row")).repartition("game_id").distinct()
     return (different.groupBy("game_id", "action_number").agg(F.bit_xor("row").alias("row"))
             .groupBy("game_id").agg(F.count(F.lit(1)).alias("events"), F.bit_xor("row").alias("digest")))
 
@@ -77,7 +78,8 @@ def refresh_events(play_by_play: DataFrame, table: str) -> DataFrame:
     if not replaced.isEmpty():
         load = f"r{uuid.uuid4().hex}"
         new = replaced.where("events is not null")
-        events = play_by_play.join(new.select(F.col("game_id").alias("new_game")),
+        # The list of games is small beside their events, which stay where they are.
+        events = play_by_play.join(F.broadcast(new.select(F.col("game_id").alias("new_game"))),
                                    game_key("game_id") == F.col("new_game"), "left_semi")
         build_play_by_play(events).write.parquet(f"{table}/events/load={load}")
         others = before.join(replaced.select("game_id", "replaced"), "game_id", "left").withColumn(

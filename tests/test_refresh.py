@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans import archive
 from courtside.plans import warehouse as wh
-from courtside.plans.refresh import refresh_events, stored_events
+from courtside.plans.refresh import game_digests, refresh_events, stored_events
 from courtside.sources.raw import read_raw
 from courtside.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 from tests.conftest import data_dir
@@ -63,6 +63,11 @@ def test_refresh_replaces_only_games_that_differ(spark, feed):
     assert files(f"{table}/events") | files(f"{table}/games") == written
 
 
+def test_game_digests_move_events_once(spark, feed):
+    plan = game_digests(feed[0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_refresh_recovers_from_a_failed_one(spark, feed, monkeypatch):
     events, games = feed
     table = tempfile.mkdtemp(prefix="courtside-events-")
