@@ -165,7 +165,7 @@ def test_stream_hourly_counts_resume_without_double_counting(spark):
 
 def test_a_batch_of_many_days_is_written_in_few_files(spark):
     out = scratch()
-    raw = read_raw(spark, data_dir("sf0.1"), "play_by_play").where("action_number < 40")
+    raw = read_raw(spark, data_dir("sf0.1"), "play_by_play")
     raw.repartition(8).write.parquet(f"{out}/feed")
     source = stream.event_stream(spark, f"{out}/feed")
     stream.ingest_events(source, f"{out}/events", f"{out}/state1").awaitTermination()
