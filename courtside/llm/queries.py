@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from courtside.llm import (byte_bpe, contamination, language_id, language_model, licenses, near_duplicates,
                            piece_encoding, quality, repeated_spans, sanitize, token_files,
@@ -61,17 +60,12 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"), "score")
 
 
-@F.pandas_udf(LongType())
-def _crc32(data: pd.Series) -> pd.Series:
-    return data.map(zlib.crc32).astype("int64")
-
-
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, read them back and describe what they hold."""
     index = token_files.write_token_files(_table(spark, folder, "documents"),
                                           _tokenizer("byte_bpe_50k.json"))
     return token_files.read_token_files(index).select(
-        "doc_id", "start", "n_tokens", _crc32("ids").alias("ids_crc32"))
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,16 +52,33 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.dtype = dtype
+        self.dtype = np.dtype(dtype)
+        # Bytes of text that each id stands for: the vocabulary writes a byte as one character.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size() + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.sizes[number] = len(token.content.encode())
         self.memory = ChunkMemory(self._encode)
 
     def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(found.ids, self.dtype).tobytes()
-                for found in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        """Ids of chunks that follow a cut: encoded as one text, whose ids are dealt out by the
+        bytes they stand for."""
+        if not chunks:
+            return []
+        ids = self._ids(" " + " ".join(chunks))
+        ends = np.cumsum([len(chunk.encode()) + 1 for chunk in chunks])
+        stops = np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right") * self.dtype.itemsize
+        data, stops = ids.tobytes(), stops.tolist()
+        return [data[start:stop] for start, stop in zip([0, *stops], stops)]
+
+    def _ids(self, text: str) -> np.ndarray:
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.dtype)
 
     def encode(self, text: str) -> np.ndarray:
         first, *rest = CHUNK.split(text)
-        return np.frombuffer(self.memory([first, *(" " + chunk for chunk in rest)]), self.dtype)
+        return np.frombuffer(self._ids(first).tobytes() + self.memory(rest), self.dtype)
 
 
 @cache
@@ -189,18 +206,25 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, id_col: str = "
         "doc_id", "file", "position", (F.col("offset") + F.col("position")).alias("start"), "n_tokens")
 
 
+def with_ids(batches: Iterator[pd.DataFrame], most: int = 4 << 20) -> Iterator[pd.DataFrame]:
+    """Rows of an index with their ids, handed on whenever these take ``most`` bytes."""
+    path = reader = None
+    for batch in batches:
+        ids, held, first = [], 0, 0
+        for file, position, count in zip(batch["file"], batch["position"], batch["n_tokens"]):
+            if file != path:
+                path, reader = file, SequenceReader(file)
+            ids.append(reader.ids(position, position + count).astype("<u4").tobytes())
+            held += len(ids[-1])
+            if held >= most:
+                yield batch.iloc[first:first + len(ids)].assign(ids=ids)
+                ids, held, first = [], 0, first + len(ids)
+        if ids:
+            yield batch.iloc[first:].assign(ids=ids)
+
+
 def read_token_files(index: DataFrame) -> DataFrame:
     """The ids of every indexed document, read back from the files: the index's
     columns and ids (binary, unsigned 32-bit little-endian integers)."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        path = reader = None
-        for batch in batches:
-            ids = []
-            for file, position, count in zip(batch["file"], batch["position"], batch["n_tokens"]):
-                if file != path:
-                    path, reader = file, SequenceReader(file)
-                ids.append(reader.ids(position, position + count).astype("<u4").tobytes())
-            yield batch.assign(ids=ids)
-
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in index.schema)
-    return index.mapInPandas(read, f"{columns}, ids binary")
+    return index.mapInPandas(with_ids, f"{columns}, ids binary")

@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -57,6 +58,36 @@ def test_token_files_hold_all_ids_in_order(documents, no_documents, texts):
     assert token_files.write_token_files(no_documents, path).collect() == []
 
 
+def test_token_files_are_read_in_small_portions(tmp_path):
+    path = f"{tmp_path}/part.arrow"
+    writer = token_files.SequenceWriter(path, 64, "<u2")
+    writer.append(np.arange(1000, dtype="<u2"))
+    writer.close()
+    index = pd.DataFrame({"file": path, "position": np.arange(0, 1000, 10), "n_tokens": 10})
+    parts = list(token_files.with_ids(iter([index]), most=400))
+    assert [len(part) for part in parts] == [10] * 10
+    assert np.frombuffer(b"".join(pd.concat(parts)["ids"]), "<u4").tolist() == list(range(1000))
+
+
+def test_new_chunks_are_encoded_together(texts):
+    path = vocabulary("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.ChunkEncoder(file.read(), "<u2")
+    known, calls = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, found, **options):
+            calls.extend(found)
+            return known.encode_batch_fast(found, **options)
+
+    encoder.tokenizer = Counted()
+    for text in [*filter(None, texts.values()), "a  b\n c <|endoftext|> 's é\u3000 \u3000x \x1c y \x85 z  "]:
+        calls.clear()
+        assert encoder.encode(text).tolist() == known.encode(text, add_special_tokens=False).ids
+        # The start of the text, and every stretch of ten thousand chunks.
+        assert len(calls) <= 2 + text.count(" ") // 10_000
+
+
 def test_languages_of_held_out_documents(corpus, documents, no_documents):
     held_out = in_fold("doc_id", 3, 1)
     model = language_id.train(corpus.where(~held_out))
