@@ -39,6 +39,8 @@ from courtside.llm.words import document_bytes, mixed, plain_words, window_hashe
 BANDS, BAND_ROWS = 25, 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 8
+# Bits in one bitmap of Spark's bitmap functions.
+_PAGE = 32768
 
 
 def shingle_counts(words: list[bytes], size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +113,21 @@ def _signed(docs: DataFrame) -> DataFrame:
         sign, f"doc_id {id_type}, content binary, bands array<long>")
 
 
+def possible_matches(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ids are wanted, and about one in nine of the others.
+
+    Every wanted id sets one of about eight bits that are kept for each.  The bits are small
+    enough to be sent to all tasks, so the texts of other documents are dropped where they lie.
+    """
+    pages = wanted.count() * 8 // _PAGE + 1
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(pages * _PAGE))
+    page, bit = F.floor(place / _PAGE).alias("page"), place % _PAGE
+    bits = wanted.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (docs.select("*", page, bit.alias("bit")).join(F.broadcast(bits), "page")
+            .where(F.getbit(byte.cast("int"), (F.col("bit") % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def _multisets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Sorted shingle hashes of the wanted documents; further copies of a shingle count as
     shingles of their own, so that sets of them overlap as the multisets do."""
@@ -125,7 +142,9 @@ def _multisets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(wanted, "doc_id", "left_semi").mapInPandas(
+    # An inner join, as Spark would move a semi-join below the one with the bits.
+    ids = wanted.select("doc_id").distinct()
+    return possible_matches(docs, wanted).join(ids, "doc_id").select("doc_id", "text").mapInPandas(
         collect, f"doc_id {id_type}, shingles binary").dropDuplicates(["doc_id"])
 
 

@@ -149,6 +149,16 @@ def test_components_follow_long_chains(spark):
         {i: 0 for i in range(51)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200})
 
 
+def test_texts_of_unwanted_documents_are_dropped_where_they_lie(spark):
+    docs = spark.range(100_000).selectExpr("id % 99000 as doc_id", "'x' as text")
+    wanted = docs.where("doc_id % 9 = 0").select("doc_id").distinct()
+    found = near_duplicates.possible_matches(docs, wanted)
+    assert found.columns == docs.columns
+    assert found.where("doc_id % 9 = 0").count() == docs.where("doc_id % 9 = 0").count()
+    assert found.where("doc_id % 9 > 0").count() < 20_000
+    assert near_duplicates.possible_matches(docs, wanted.limit(0)).count() == 0
+
+
 def test_near_duplicates_without_documents(no_documents):
     assert near_duplicates.near_duplicate_groups(no_documents).collect() == []
 
